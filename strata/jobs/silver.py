@@ -134,8 +134,13 @@ def use_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows whose date_added is exactly noIns."""
-    return filter_equals(silver_of_bronze(spark, data_dir), "date_added", NO_DATE_SENTINEL)
+    """Silver rows whose date_added is exactly noIns, filtered on the written silver table.
+
+    Filtering the stored table lets the predicate reach the Parquet scan; a
+    filter on freshly parsed rows would re-run the parser inside the filter.
+    """
+    silver = silver_clean(spark, data_dir)
+    return filter_equals(silver, "date_added", NO_DATE_SENTINEL)
 
 
 def distinct_clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,11 +153,12 @@ def date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw date_added texts that cleaning turned into noIns, with their row counts."""
     bronze = bronze_rows(spark, data_dir).select("date_added")
     parsed = with_parsed_date(bronze, "date_added", "parsed")
-    return (
-        parsed.where(F.col("parsed").isNull())
-        .groupBy(F.col("date_added").alias("raw_date_added"))
-        .agg(F.count(F.lit(1)).alias("rows"))
+    # Rejections are counted per raw value and filtered after the aggregate, so
+    # the parser runs once per row instead of again inside a pushed-down filter.
+    per_raw = parsed.groupBy(F.col("date_added").alias("raw_date_added")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("parsed").isNull()).alias("rejected")
     )
+    return per_raw.where(F.col("rejected") > 0).select("raw_date_added", "rows")
 
 
 def date_shape_census(spark: SparkSession, data_dir: str) -> DataFrame:
