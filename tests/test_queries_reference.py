@@ -1,0 +1,207 @@
+"""Jobs without reference SQL of their own, checked against DuckDB plus a Python date reading.
+
+The silver reference is built in DuckDB with the plain-Python date parser
+registered as a function, so no Spark code is involved in the expected rows.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from strata.jobs import arrivals, bronze, gold, profiles, silver
+from tests import python_dates
+from tests.compare import assert_same_rows
+from tests.conftest import duck_over
+
+COLUMNS = ["id", "title", "date_added", "release_year", "type", "rating", "director",
+           "cast_members", "country", "duration", "listed_in", "description"]
+BRONZE = "SELECT * FROM title_batch_a UNION ALL BY NAME SELECT * FROM title_batch_b"
+
+
+def _fill(c: str) -> str:
+    text = f"CAST({c} AS VARCHAR)"
+    return f"CASE WHEN {c} IS NULL OR trim({text}, ' ') = '' THEN 'notIns' ELSE {text} END AS {c}"
+
+
+SILVER = "SELECT " + ", ".join(
+    "coalesce(CAST(py_date(date_added) AS VARCHAR), 'noIns') AS date_added" if c == "date_added" else _fill(c)
+    for c in COLUMNS
+) + f" FROM ({BRONZE})"
+
+
+def _duck(folder):
+    con = duck_over(folder)
+    con.create_function("py_date", python_dates.parse, ["VARCHAR"], "DATE", null_handling="special")
+    con.create_function("py_strip", lambda s: None if s is None else s.strip(), ["VARCHAR"], "VARCHAR",
+                        null_handling="special")
+    con.execute(f"CREATE VIEW silver AS {SILVER}")
+    con.execute(f"CREATE VIEW bronze AS {BRONZE}")
+    return con
+
+
+EXPECTED = {
+    "silver_clean": "SELECT * FROM silver",
+    "bronze_to_silver": "SELECT * FROM silver",
+    "silver_incremental": "SELECT * FROM silver",
+    "use_layer": "SELECT * FROM silver",
+    "filter_sentinel": "SELECT * FROM silver WHERE date_added = 'noIns'",
+    "distinct_clean_dates": "SELECT date_added, count(*) AS rows FROM silver GROUP BY 1",
+    "date_rejects": "SELECT date_added AS raw_date_added, count(*) AS rows FROM bronze "
+                    "WHERE py_date(date_added) IS NULL GROUP BY 1",
+    "date_added_monthly_counts": "SELECT CASE WHEN date_added = 'noIns' THEN 'noIns' ELSE left(date_added, 7) END "
+                                 "AS month, count(*) AS rows, count(DISTINCT id) AS distinct_ids FROM silver GROUP BY 1",
+    "titles_by_type_and_rating": "SELECT type, rating, count(*) AS rows, count(DISTINCT id) AS distinct_ids "
+                                 "FROM silver GROUP BY 1, 2",
+    "parse_mixed_dates": "SELECT id, date_added, py_date(date_added) AS parsed FROM title_batch_a",
+    "format_dates": "SELECT id, py_date(date_added) AS parsed, "
+                    "coalesce(CAST(py_date(date_added) AS VARCHAR), 'noIns') AS date_text FROM title_batch_a",
+    "strip_text": "SELECT id, date_added, py_strip(date_added) AS stripped FROM title_batch_a",
+    "replace_null_tokens": "SELECT id, date_added, CASE WHEN py_strip(date_added) IS NULL "
+                           "OR py_strip(date_added) IN ('', 'None', 'nan', 'NaT') THEN 'noIns' "
+                           "ELSE py_strip(date_added) END AS token_free FROM title_batch_a",
+    "silver_profile": " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST({i} AS INTEGER) AS position, "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+        f"count(*) FILTER (WHERE {c} = '{'noIns' if c == 'date_added' else 'notIns'}') AS sentinel_count, "
+        f"count(DISTINCT {c}) AS distinct_count, count(*) AS row_count FROM silver"
+        for i, c in enumerate(COLUMNS, start=1)),
+    "cleaning_impact": " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, (SELECT count(*) FILTER (WHERE {c} IS NULL) FROM bronze) AS null_before, "
+        f"(SELECT count(*) FILTER (WHERE {c} = '{'noIns' if c == 'date_added' else 'notIns'}') FROM silver) "
+        f"AS sentinel_after, (SELECT count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) "
+        f"FROM bronze) AS distinct_before, (SELECT count(DISTINCT {c}) FROM silver) AS distinct_after"
+        for c in COLUMNS),
+    "column_profile": " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, "
+        f"count(*) FILTER (WHERE {c} IS NULL OR trim(CAST({c} AS VARCHAR), ' ') = '') AS missing_count, "
+        f"count(*) FILTER (WHERE {c} IS NOT NULL AND py_strip(CAST({c} AS VARCHAR)) <> CAST({c} AS VARCHAR)) "
+        f"AS padded_count, CAST(min(length(CAST({c} AS VARCHAR))) AS INTEGER) AS min_length, "
+        f"CAST(max(length(CAST({c} AS VARCHAR))) AS INTEGER) AS max_length FROM title_batch_a"
+        for c in COLUMNS),
+    "stream_bronze_ingest": "SELECT * FROM title_arrivals",
+    "stream_latest_per_title": "SELECT * FROM title_arrivals QUALIFY row_number() OVER "
+                               "(PARTITION BY id ORDER BY arrived_at DESC, arrival_id DESC) = 1",
+    "stream_arrivals_per_hour": "SELECT CAST(time_bucket(INTERVAL 1 HOUR, arrived_at::TIMESTAMP) AS TIMESTAMP) "
+                                "AS window_start, count(*) AS rows, count(DISTINCT id) AS distinct_ids "
+                                "FROM title_arrivals GROUP BY 1",
+}
+
+JOBS = {
+    "silver_clean": silver.silver_clean, "bronze_to_silver": silver.bronze_to_silver,
+    "silver_incremental": silver.silver_incremental, "use_layer": silver.use_layer,
+    "filter_sentinel": silver.filter_sentinel, "distinct_clean_dates": silver.distinct_clean_dates,
+    "date_rejects": silver.date_rejects, "date_added_monthly_counts": silver.date_added_monthly_counts,
+    "titles_by_type_and_rating": silver.titles_by_type_and_rating,
+    "parse_mixed_dates": silver.parse_mixed_dates, "format_dates": silver.format_dates,
+    "strip_text": silver.strip_text, "replace_null_tokens": silver.replace_null_tokens,
+    "silver_profile": profiles.silver_profile, "cleaning_impact": profiles.cleaning_impact,
+    "column_profile": profiles.column_profile, "stream_bronze_ingest": arrivals.stream_bronze_ingest,
+    "stream_latest_per_title": arrivals.stream_latest_per_title,
+    "stream_arrivals_per_hour": arrivals.stream_arrivals_per_hour,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", list(JOBS))
+def test_job_matches_reference(spark, data_root, folder, name):
+    path = f"{data_root}/{folder}"
+    df = JOBS[name](spark, path)
+    res = _duck(path).execute(EXPECTED[name])
+    assert df.columns == [d[0] for d in res.description]
+    assert_same_rows([tuple(r) for r in df.collect()], res.fetchall(), name)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_approx_distinct_within_five_percent(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    got = {r.column_name: r.distinct_estimate for r in profiles.approx_distinct_per_column(spark, path).collect()}
+    con = _duck(path)
+    for c in COLUMNS:
+        exact = con.execute(f"SELECT count(DISTINCT CAST({c} AS VARCHAR)) FROM bronze").fetchone()[0]
+        assert abs(got[c] - exact) <= 0.05 * exact, (c, got[c], exact)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_release_year_quartiles_have_allowed_ranks(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    out = {r.type: r for r in profiles.release_year_quantiles(spark, path).collect()}
+    con = _duck(path)
+    groups = con.execute("SELECT type, list(release_year ORDER BY release_year) FILTER "
+                         "(WHERE release_year IS NOT NULL) FROM bronze GROUP BY type").fetchall()
+    assert set(out) == {g[0] for g in groups}
+    for t, values in groups:
+        values = values or []
+        n = len(values)
+        for q, got in ((0.25, out[t].q25), (0.5, out[t].q50), (0.75, out[t].q75)):
+            if n == 0:
+                assert got is None
+                continue
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            slack = max(1, 0.01 * n)
+            assert ranks and any(abs(r - q * n) <= slack for r in ranks), (t, q, got, n)
+
+
+def test_stream_distinct_titles_per_day(spark, odd_dir):
+    got = {r.day: r.distinct_ids_estimate for r in arrivals.stream_distinct_titles_per_day(spark, odd_dir).collect()}
+    exact = dict(_duck(odd_dir).execute(
+        "SELECT CAST(arrived_at AT TIME ZONE 'UTC' AS DATE), count(DISTINCT id) FROM title_arrivals GROUP BY 1"
+    ).fetchall())
+    assert set(got) == set(exact)
+    assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+
+def test_stream_null_counts(spark, odd_dir):
+    out = arrivals.stream_null_counts(spark, odd_dir)
+    con = _duck(odd_dir)
+    cols = [c[0] for c in con.execute("DESCRIBE title_arrivals").fetchall()]
+    assert sorted(r.column_name for r in out.collect()) == sorted(cols)
+    sql = " UNION ALL ".join(
+        f"SELECT '{c}', count(*) FILTER (WHERE {c} IS NULL), count(*) FROM title_arrivals" for c in cols)
+    assert_same_rows([tuple(r) for r in out.collect()], con.execute(sql).fetchall(), "nulls")
+
+
+def test_stream_silver_clean(spark, odd_dir):
+    out = arrivals.stream_silver_clean(spark, odd_dir)
+    con = _duck(odd_dir)
+    cols = ["id", "title", "release_year", "type", "rating", "duration"]
+    sql = ("SELECT arrival_id, file_name, CAST(arrived_at AS TIMESTAMP) AS arrived_at, "
+           + ", ".join(_fill(c) for c in cols[:2]) + ", "
+           "coalesce(CAST(py_date(date_added) AS VARCHAR), 'noIns') AS date_added, "
+           + ", ".join(_fill(c) for c in cols[2:]) + " FROM title_arrivals")
+    res = con.execute(sql)
+    assert out.columns == [d[0] for d in res.description]
+    assert_same_rows([tuple(r) for r in out.collect()], res.fetchall(), "stream_silver_clean")
+
+
+def _whole_number(text):
+    text = None if text is None else text.strip()
+    try:
+        value = float(text)
+    except (TypeError, ValueError):
+        return None
+    return int(value) if value.is_integer() else None
+
+
+def test_drift_batch_conform(spark, odd_dir):
+    out = bronze.drift_batch_conform(spark, odd_dir)
+    a = spark.read.parquet(f"{odd_dir}/title_batch_a.parquet")
+    assert out.schema == a.schema
+    drift = spark.read.parquet(f"{odd_dir}/title_batch_drift.parquet").collect()
+    got = sorted((tuple(r) for r in out.collect()), key=str)
+    want = sorted(((r.id, r.Title, r.date_added, _whole_number(r.release_year), r.type, r.rating, r.director,
+                    r.cast_members, r.country_code, r.duration, None, r.description) for r in drift), key=str)
+    assert got == want
+
+
+def test_gold_refresh_counts_every_silver_row(spark, small_dir):
+    out = gold.gold_refresh(spark, small_dir)
+    total = _duck(small_dir).execute("SELECT count(*) FROM silver").fetchone()[0]
+    assert sum(r.rows for r in out.collect()) == total
+
+
+def test_date_shape_census_covers_every_row(spark, odd_dir):
+    out = silver.date_shape_census(spark, odd_dir).collect()
+    con = _duck(odd_dir)
+    assert sum(r.rows for r in out) == con.execute("SELECT count(*) FROM bronze").fetchone()[0]
+    assert sum(r.parsed_rows for r in out) == con.execute(
+        "SELECT count(*) FROM bronze WHERE py_date(date_added) IS NOT NULL").fetchone()[0]
