@@ -14,7 +14,7 @@ It works in three steps, each a chain of built-in string functions:
 2. :func:`mark_month` replaces a month name by ``M<number>``, and
    :func:`canonical_date_text` rewrites text of an accepted shape into
    zero-padded ``yyyy-MM-dd`` with one anchored regular expression per shape.
-3. :func:`date_from_canonical` builds the date with ``try_make_timestamp_ntz``,
+3. :func:`date_from_canonical` checks the range and casts with ``try_cast``,
    so an impossible day or month gives null instead of an error under ANSI.
 
 Every step reads the previous one once, so the expression grows linearly
@@ -118,15 +118,24 @@ def normalise_date_text(c: Column | str) -> Column:
     return F.trim(F.regexp_replace(s, _SEPARATORS, " "))
 
 
-def mark_month(norm: Column | str) -> Column:
-    """Normalised text with each whole-word month name replaced by ``M<number>``."""
-    s = col_of(norm)
-    by_number: dict[int, list[str]] = {}
+def _month_map() -> Column:
+    pairs = []
     for name, number in MONTH_NUMBERS.items():
-        by_number.setdefault(number, []).append(name)
-    for number, names in by_number.items():
-        s = F.regexp_replace(s, r"\b(?:" + "|".join(names) + r")\b", f"M{number}")
-    return s
+        pairs += [F.lit(name), F.lit(number)]
+    return F.create_map(*pairs)
+
+
+def mark_month(norm: Column | str) -> Column:
+    """Normalised text with its month name replaced by ``M<number>``.
+
+    Only the first run of letters is looked up; every run of letters is then
+    replaced by its marker, so text with a second word fits no shape.  Text
+    whose first word is not a month keeps its letters and fits no shape either.
+    """
+    norm = col_of(norm)
+    number = F.try_element_at(_month_map(), F.regexp_extract(norm, r"[a-z]+", 0))
+    marked = F.regexp_replace(norm, r"[a-z]+", F.concat(F.lit("M"), number.cast("string")))
+    return F.when(number.isNotNull(), marked).otherwise(norm)
 
 
 def canonical_date_text(marked: Column | str) -> Column:
@@ -152,18 +161,18 @@ def date_shape(marked: Column | str) -> Column:
 
 
 def date_from_canonical(canonical: Column | str) -> Column:
-    """Date of zero-padded ``yyyy-MM-dd`` text; null for any other text.
+    """Date of zero-padded ``yyyy-MM-dd`` text inside the accepted range; null otherwise.
 
     Zero-padded ISO text sorts like the dates it names, so the range check is
-    a string comparison; ``try_make_timestamp_ntz`` then rejects impossible
-    days such as February 29 of a common year.
+    a string comparison.  ``try_cast`` to DATE reads the text without the
+    datetime formatter (so neither the parser policy nor the session time zone
+    matters) and gives null for impossible days such as 2021-02-29.
     """
     canonical = col_of(canonical)
-    in_range = canonical.between(F.lit(EARLIEST_DATE.isoformat()), F.lit(LATEST_DATE.isoformat()))
-    parts = (F.substring(canonical, 1, 4), F.substring(canonical, 6, 2), F.substring(canonical, 9, 2))
-    made = F.try_make_timestamp_ntz(*(p.try_cast("int") for p in parts),
-                                    F.lit(0), F.lit(0), F.lit(0)).cast("date")
-    return F.when(in_range & (F.length(canonical) == 10), made)
+    valid = canonical.rlike(r"^\d{4}-\d{2}-\d{2}$") & canonical.between(
+        F.lit(EARLIEST_DATE.isoformat()), F.lit(LATEST_DATE.isoformat())
+    )
+    return F.when(valid, canonical).try_cast("date")
 
 
 def parse_mixed_dates(c: Column | str) -> Column:

@@ -35,12 +35,11 @@ BRONZE_SQL = "SELECT * FROM title_batch_a UNION ALL BY NAME SELECT * FROM title_
 
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load batches a and b into a fresh project's bronze table; run twice to show it replaces."""
+    """Load batches a and b into the bronze table of a fresh project."""
     project = run_project()
     create_layer(spark, project, "bronze", "Batches as delivered")
     target = table_name(project, "bronze", "titles")
     paths = [path_of(data_dir, BATCH_A), path_of(data_dir, BATCH_B)]
-    bronze_plan.load_bronze(spark, paths, target)
     return bronze_plan.load_bronze(spark, paths, target)
 
 
@@ -113,9 +112,8 @@ def landing_folder(root: str, project: str, layer: str, batch: str) -> str:
 
 
 def raw_landing_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy batch a into the raw landing folder twice (the second copy replaces the first)."""
+    """Copy batch a into the raw landing folder and read the copy back."""
     folder = landing_folder(run_dir(spark, "landing"), "titles", "raw", BATCH_A)
-    land_parquet(read(spark, data_dir, BATCH_A), folder)
     return land_parquet(read(spark, data_dir, BATCH_A), folder)
 
 
@@ -129,12 +127,11 @@ FROM title_batch_b
 
 
 def upsert_batch_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze holding batch a, then batch b merged by id (twice, to show it is idempotent)."""
+    """Bronze holding batch a, then batch b merged into it by id."""
     project = run_project()
     create_layer(spark, project, "bronze")
     target = table_name(project, "bronze", "titles")
     bronze_plan.load_bronze(spark, [path_of(data_dir, BATCH_A)], target)
-    bronze_plan.upsert_bronze(spark, path_of(data_dir, BATCH_B), target)
     return bronze_plan.upsert_bronze(spark, path_of(data_dir, BATCH_B), target)
 
 
@@ -142,12 +139,11 @@ BRONZE_APPEND_BATCH_SQL = BRONZE_SQL
 
 
 def bronze_append_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze of batch a; append b; a rejected drifted append; append b again (adds nothing)."""
+    """Bronze of batch a, then batch b appended; the drifted batch is refused by the column check."""
     project = run_project()
     create_layer(spark, project, "bronze")
     target = table_name(project, "bronze", "titles")
     bronze_plan.load_bronze(spark, [path_of(data_dir, BATCH_A)], target)
-    bronze_plan.append_bronze(spark, path_of(data_dir, BATCH_B), target)
     try:
         bronze_plan.append_bronze(spark, path_of(data_dir, BATCH_DRIFT), target)
     except ValueError:

@@ -37,10 +37,8 @@ GROUP BY project, layer
 
 
 def layer_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the valid requested layers (twice: the second run changes nothing) and list them."""
-    plan = read(spark, data_dir, LAYER_PLAN)
-    layout.setup_from_plan(spark, plan)
-    return layout.setup_from_plan(spark, plan)
+    """Create the valid requested layers and list the layers of the requested projects."""
+    return layout.setup_from_plan(spark, read(spark, data_dir, LAYER_PLAN))
 
 
 LAYER_LISTING_SQL = f"SELECT DISTINCT project, layer FROM layer_plan WHERE {_VALID}"
@@ -69,12 +67,11 @@ SELECT DISTINCT project, layer FROM layer_plan WHERE {_VALID} AND project <> 'sh
 
 
 def layer_teardown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up the plan's layers, write a bronze table into shop, then drop project shop twice."""
+    """Set up the plan's layers, write a bronze table into shop, then drop project shop."""
     plan = read(spark, data_dir, LAYER_PLAN)
     layout.setup_from_plan(spark, plan)
     overwrite_table(read(spark, data_dir, BATCH_A), table_name("shop", "bronze", "titles"))
     layout.drop_project(spark, "shop")
-    layout.drop_project(spark, "shop")
     if layout.project_exists(spark, "shop"):
         raise RuntimeError("project shop should be gone")
     return layout.list_layers(spark, _plan_projects(spark, plan))

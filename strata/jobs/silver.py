@@ -87,19 +87,18 @@ def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batches to bronze to silver, run twice in one session; the second run replaces the first."""
+    """Batches to bronze to silver in one call; returns silver as read back."""
     project = run_project()
     create_layer(spark, project, "bronze")
     create_layer(spark, project, "silver")
     paths = [path_of(data_dir, BATCH_A), path_of(data_dir, BATCH_B)]
     bronze = table_name(project, "bronze", "titles")
     silver = table_name(project, "silver", "titles")
-    silver_plan.bronze_to_silver(spark, paths, bronze, silver)
     return silver_plan.bronze_to_silver(spark, paths, bronze, silver)
 
 
 def silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver built from batch a; batch b appended to bronze; silver refreshed (twice)."""
+    """Silver built from batch a; batch b appended to bronze; silver brought up to date."""
     project = run_project()
     create_layer(spark, project, "bronze")
     create_layer(spark, project, "silver")
@@ -108,7 +107,6 @@ def silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze_plan.load_bronze(spark, [path_of(data_dir, BATCH_A)], bronze)
     silver_plan.build_silver(spark, bronze, silver)
     bronze_plan.append_bronze(spark, path_of(data_dir, BATCH_B), bronze)
-    silver_plan.refresh_silver(spark, bronze, silver)
     return silver_plan.refresh_silver(spark, bronze, silver)
 
 
@@ -116,8 +114,8 @@ def use_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the unqualified name ``titles`` with the silver layer selected.
 
     Both layers of one project hold a ``titles`` table; the previous current
-    schema is restored afterwards.  The rows are read eagerly into a new
-    table-independent plan by resolving the name while the layer is current.
+    schema is restored afterwards.  The name is resolved when the DataFrame is
+    created, so the result keeps reading the silver table after the switch back.
     """
     project = run_project()
     create_layer(spark, project, "bronze")
@@ -134,13 +132,11 @@ def use_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows whose date_added is exactly noIns, filtered on the written silver table.
+    """Silver rows whose date_added is exactly noIns.
 
-    Filtering the stored table lets the predicate reach the Parquet scan; a
-    filter on freshly parsed rows would re-run the parser inside the filter.
+    On a stored silver table the same filter reaches the Parquet scan.
     """
-    silver = silver_clean(spark, data_dir)
-    return filter_equals(silver, "date_added", NO_DATE_SENTINEL)
+    return filter_equals(silver_of_bronze(spark, data_dir), "date_added", NO_DATE_SENTINEL)
 
 
 def distinct_clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
