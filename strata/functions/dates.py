@@ -82,12 +82,13 @@ LATEST_DATE = _dt.date(2262, 4, 11)
 # gmt or a +hh[:mm] offset).  Out-of-range times do not match, so the text
 # keeps them and then fits no accepted shape.
 _TIME_SUFFIX = (
-    r"(?:\s+|(?<=\d)t)(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:[.,]\d{1,9})?)?"
-    r"(?:\s*(?:z|utc|gmt|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?))?$"
+    r"(?:[\t\n\x0B\f\r ]+|(?<=\d)t)(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:[.,]\d{1,9})?)?"
+    r"(?:[\t\n\x0B\f\r ]*(?:z|utc|gmt|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?))?$"
 )
-_WEEKDAY_PREFIX = r"^(?:" + "|".join(WEEKDAY_NAMES) + r")(?:[-/.,\s]+|$)"
+_WEEKDAY_PREFIX = r"^(?:" + "|".join(WEEKDAY_NAMES) + r")(?:[-/.,\t\n\x0B\f\r ]+|$)"
 _ORDINAL = r"(\d)(?:st|nd|rd|th)\b"
-_SEPARATORS = r"[-/.,\s]+"
+# Separators: - / . , and ASCII whitespace.
+_SEPARATORS = r"[-/.,\t\n\x0B\f\r ]+"
 
 # Accepted shapes of normalised text, in the order they are tried, each with
 # the rewrite into canonical "year-month-day".  "M<n>" marks a month given by
@@ -160,19 +161,27 @@ def date_shape(marked: Column | str) -> Column:
     return shape
 
 
+# Zero-padded yyyy-MM-dd text between EARLIEST_DATE and LATEST_DATE (whether
+# the day exists in its month is left to the cast): whole years 1678-2261,
+# then the tail of 1677 from September 22 and the head of 2262 to April 11.
+IN_RANGE_PATTERN = (
+    r"^(?:(?:16(?:7[89]|[89]\d)|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])-\d{2}-\d{2}"
+    r"|1677-(?:1[0-2]-\d{2}|09-(?:2[2-9]|3\d))"
+    r"|2262-(?:0[1-3]-\d{2}|04-(?:0\d|1[01])))$"
+)
+
+
 def date_from_canonical(canonical: Column | str) -> Column:
     """Date of zero-padded ``yyyy-MM-dd`` text inside the accepted range; null otherwise.
 
-    Zero-padded ISO text sorts like the dates it names, so the range check is
-    a string comparison.  ``try_cast`` to DATE reads the text without the
-    datetime formatter (so neither the parser policy nor the session time zone
-    matters) and gives null for impossible days such as 2021-02-29.
+    Text outside :data:`IN_RANGE_PATTERN` is blanked, and ``try_cast`` to DATE
+    reads the rest without the datetime formatter (so neither the parser
+    policy nor the session time zone matters), giving null for impossible
+    days such as 2021-02-29.  The text is read once, so the expression stays
+    small wherever the optimizer copies it.
     """
-    canonical = col_of(canonical)
-    valid = canonical.rlike(r"^\d{4}-\d{2}-\d{2}$") & canonical.between(
-        F.lit(EARLIEST_DATE.isoformat()), F.lit(LATEST_DATE.isoformat())
-    )
-    return F.when(valid, canonical).try_cast("date")
+    kept = F.regexp_replace(col_of(canonical), "(?s)^(?!" + IN_RANGE_PATTERN + ").*", "")
+    return kept.try_cast("date")
 
 
 def parse_mixed_dates(c: Column | str) -> Column:
@@ -191,21 +200,22 @@ def format_dates(c: Column | str, sentinel: str = NO_DATE_SENTINEL) -> Column:
 
 
 _NORM = "__strata_date_norm"
-_CANONICAL = "__strata_date_canonical"
+_MARKED = "__strata_date_marked"
 
 
 def with_parsed_date(df: DataFrame, source: str, target: str, *, as_text: bool = False,
                      sentinel: str = NO_DATE_SENTINEL) -> DataFrame:
     """Add (or replace, in place) column ``target`` with the date parsed from ``source``.
 
-    The normalised text and its canonical form are each computed in their own
-    projection, so the regular expressions run once per row; the helper
-    columns are dropped again.  With ``as_text`` the result is ISO text, with
-    ``sentinel`` where no date was found.
+    The normalised text and its month-marked form are each computed in their
+    own projection (the marking reads the normalised text several times), so
+    every regular expression runs once per row; the helper columns are
+    dropped again.  With ``as_text`` the result is ISO text, with ``sentinel``
+    where no date was found.
     """
-    staged = df.withColumn(_NORM, mark_month(normalise_date_text(source)))
-    staged = staged.withColumn(_CANONICAL, canonical_date_text(_NORM))
-    value = date_from_canonical(_CANONICAL)
+    staged = df.withColumn(_NORM, normalise_date_text(source))
+    staged = staged.withColumn(_MARKED, mark_month(_NORM))
+    value = date_from_canonical(canonical_date_text(_MARKED))
     if as_text:
         value = format_dates(value, sentinel)
-    return staged.withColumn(target, value).drop(_NORM, _CANONICAL)
+    return staged.withColumn(target, value).drop(_NORM, _MARKED)

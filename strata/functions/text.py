@@ -42,7 +42,7 @@ def strip_unicode(c: Column | str) -> Column:
 
     Null stays null (never the text ``None``); inner whitespace is kept.
     """
-    return F.trim(col_of(c).cast("string"), F.lit(UNICODE_WHITESPACE))
+    return F.btrim(col_of(c).cast("string"), F.lit(UNICODE_WHITESPACE))
 
 
 def replace_null_tokens(c: Column | str, sentinel: str = NO_DATE_SENTINEL) -> Column:

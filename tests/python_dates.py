@@ -19,7 +19,8 @@ WEEKDAYS = {"mon", "monday", "tue", "tuesday", "wed", "wednesday", "thu", "thurs
 LO, HI = datetime.date(1677, 9, 22), datetime.date(2262, 4, 11)
 TIME = re.compile(
     r"(?:\s+|(?<=\d)t)(\d{1,2}):(\d{2})(?::(\d{2})(?:[.,]\d{1,9})?)?"
-    r"(?:\s*(?:z|utc|gmt|[+-]\d{2}(?::?\d{2})?))?$"
+    r"(?:\s*(?:z|utc|gmt|[+-]\d{2}(?::?\d{2})?))?$",
+    re.ASCII,
 )
 
 
@@ -40,14 +41,14 @@ def parse(raw: str | None) -> datetime.date | None:
         hh, mm, ss = int(t.group(1)), int(t.group(2)), int(t.group(3) or 0)
         if hh > 23 or mm > 59 or ss > 59 or (t.group(1)[0] not in "012" and len(t.group(1)) == 2):
             return None
-        offset = re.search(r"[+-](\d{2})(?::?(\d{2}))?$", t.group(0))
+        offset = re.search(r"[+-](\d{2})(?::?(\d{2}))?$", t.group(0), re.ASCII)
         if offset and (int(offset.group(1)) > 23 or int(offset.group(2) or 0) > 59):
             return None
         s = s[: t.start()]
-    tokens = [x for x in re.split(r"[-/.,\s]+", s) if x]
+    tokens = [x for x in re.split(r"[-/.,\s]+", s, flags=re.ASCII) if x]
     if tokens and tokens[0] in WEEKDAYS:
         tokens = tokens[1:]
-    tokens = [re.sub(r"^(\d+)(st|nd|rd|th)$", r"\1", x) for x in tokens]
+    tokens = [re.sub(r"^(\d+)(st|nd|rd|th)$", r"\1", x, flags=re.ASCII) for x in tokens]
     digits = [x.isascii() and x.isdigit() for x in tokens]
     n = len(tokens)
     if n == 3:
