@@ -263,6 +263,16 @@ def top_resent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_keys(bronze_rows(spark, data_dir), "id", 20)
 
 
+DRIFT_BATCH_CONFORM_SQL = """
+SELECT id, Title AS title, date_added,
+       CASE WHEN TRY_CAST(trim(release_year) AS DOUBLE) = floor(TRY_CAST(trim(release_year) AS DOUBLE))
+            THEN CAST(TRY_CAST(trim(release_year) AS DOUBLE) AS BIGINT) END AS release_year,
+       type, rating, director, cast_members, country_code AS country, duration,
+       CAST(NULL AS VARCHAR) AS listed_in, description
+FROM title_batch_drift
+"""
+
+
 def drift_batch_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drifted batch mapped onto batch a's schema, checked to load with batch a.
 

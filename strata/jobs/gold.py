@@ -4,12 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.jobs import duck_sql
 from strata.jobs.common import BATCH_A, BATCH_B, path_of, run_project
 from strata.plans import gold as gold_plan
 from strata.plans import silver as silver_plan
 from strata.plans.layout import create_layer, table_name
 
 
+GOLD_REFRESH_SQL = f"""
+SELECT CASE WHEN date_added <> 'noIns' THEN CAST(left(date_added, 4) AS INTEGER) END AS year_added,
+       CASE WHEN date_added <> 'noIns' THEN CAST(substr(date_added, 6, 2) AS INTEGER) END AS month_added,
+       type, rating, count(*) AS rows, count(DISTINCT id) AS titles,
+       min(TRY_CAST(release_year AS INTEGER)) AS first_release_year,
+       max(TRY_CAST(release_year AS INTEGER)) AS last_release_year
+FROM ({duck_sql.SILVER}) GROUP BY ALL
+"""
+
+
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches to bronze to silver, then the gold report table built from silver."""
     project = run_project()

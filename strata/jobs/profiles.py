@@ -14,6 +14,7 @@ from strata.jobs.common import (
     read,
     silver_of_bronze,
 )
+from strata.jobs import duck_sql
 from strata.operators import profile
 
 TABLE_SHAPE_SQL = """
@@ -90,17 +91,50 @@ def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.column_nulls_and_distincts(bronze_rows(spark, data_dir))
 
 
+def _sentinel(c: str) -> str:
+    return "noIns" if c == "date_added" else "notIns"
+
+
+SILVER_PROFILE_SQL = f"WITH silver AS ({duck_sql.SILVER}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({i} AS INTEGER) AS position, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"count(*) FILTER (WHERE {c} = '{_sentinel(c)}') AS sentinel_count, "
+    f"count(DISTINCT {c}) AS distinct_count, count(*) AS row_count FROM silver"
+    for i, c in enumerate(_A_COLUMNS, start=1)
+)
+
+
 def silver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per silver column: position, nulls, sentinel values, distinct values, row count."""
     silver = silver_of_bronze(spark, data_dir)
     return profile.sentinel_profile(silver, {"date_added": NO_DATE_SENTINEL}, MISSING_SENTINEL)
 
 
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE {c} IS NULL OR trim(CAST({c} AS VARCHAR), ' ') = '') AS missing_count, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND {duck_sql.strip_sql(c)} <> CAST({c} AS VARCHAR)) "
+    f"AS padded_count, CAST(min(length(CAST({c} AS VARCHAR))) AS INTEGER) AS min_length, "
+    f"CAST(max(length(CAST({c} AS VARCHAR))) AS INTEGER) AS max_length FROM title_batch_a"
+    for c in _A_COLUMNS
+)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column of batch a: missing, padded, shortest and longest text."""
     return profile.column_quality(read(spark, data_dir, BATCH_A))
 
 
+CLEANING_IMPACT_SQL = f"WITH bronze AS ({_BRONZE}), silver AS ({duck_sql.SILVER}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, "
+    f"(SELECT count(*) FILTER (WHERE {c} IS NULL) FROM bronze) AS null_before, "
+    f"(SELECT count(*) FILTER (WHERE {c} = '{_sentinel(c)}') FROM silver) AS sentinel_after, "
+    f"(SELECT count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) FROM bronze) AS distinct_before, "
+    f"(SELECT count(DISTINCT {c}) FROM silver) AS distinct_after"
+    for c in _A_COLUMNS
+)
+
+
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column: bronze nulls, silver sentinels, distinct values before and after."""
     bronze = bronze_rows(spark, data_dir)

@@ -12,6 +12,7 @@ from strata.functions.text import (
     replace_null_tokens as token_free_text,
     strip_unicode,
 )
+from strata.jobs import duck_sql
 from strata.jobs.common import BATCH_A, BATCH_B, bronze_rows, path_of, read, run_project, silver_of_bronze
 from strata.operators.clean import fill_missing as fill_missing_rows
 from strata.operators.profile import filter_equals
@@ -20,12 +21,22 @@ from strata.plans import silver as silver_plan
 from strata.plans.layout import create_layer, table_name, use_layer as use_layer_schema
 
 
+STRIP_TEXT_SQL = f"SELECT id, date_added, {duck_sql.strip_sql('date_added')} AS stripped FROM title_batch_a"
+
+
 def strip_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row of batch a: id, raw date_added, and the text with Unicode whitespace stripped."""
     a = read(spark, data_dir, BATCH_A)
     return a.select("id", "date_added", strip_unicode("date_added").alias("stripped"))
 
 
+REPLACE_NULL_TOKENS_SQL = f"""
+SELECT id, date_added,
+       CASE WHEN s IS NULL OR s IN ('', 'None', 'nan', 'NaT') THEN 'noIns' ELSE s END AS token_free
+FROM (SELECT *, {duck_sql.strip_sql('date_added')} AS s FROM title_batch_a)
+"""
+
+
 def replace_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row of batch a: stripped date_added with null and null tokens as noIns."""
     a = read(spark, data_dir, BATCH_A)
@@ -33,12 +44,21 @@ def replace_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.select("id", "date_added", token_free.alias("token_free"))
 
 
+PARSE_MIXED_DATES_SQL = f"SELECT id, date_added, {duck_sql.date_sql('date_added')} AS parsed FROM title_batch_a"
+
+
 def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row of batch a: id, raw date_added and the calendar date found in it (or null)."""
     a = read(spark, data_dir, BATCH_A).select("id", "date_added")
     return with_parsed_date(a, "date_added", "parsed")
 
 
+FORMAT_DATES_SQL = f"""
+SELECT id, parsed, coalesce(CAST(parsed AS VARCHAR), 'noIns') AS date_text
+FROM (SELECT id, {duck_sql.date_sql('date_added')} AS parsed FROM title_batch_a)
+"""
+
+
 def format_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed dates of batch a rendered as ISO text, noIns where none was found."""
     parsed = parse_mixed_dates(spark, data_dir)
@@ -75,6 +95,9 @@ def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_missing_rows(read(spark, data_dir, BATCH_A))
 
 
+SILVER_CLEAN_SQL = duck_sql.SILVER
+
+
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze of batches a and b written, then the silver table built from it and read back."""
     project = run_project()
@@ -86,6 +109,9 @@ def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_plan.build_silver(spark, bronze, silver)
 
 
+BRONZE_TO_SILVER_SQL = duck_sql.SILVER
+
+
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches to bronze to silver in one call; returns silver as read back."""
     project = run_project()
@@ -97,6 +123,9 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_plan.bronze_to_silver(spark, paths, bronze, silver)
 
 
+SILVER_INCREMENTAL_SQL = duck_sql.SILVER
+
+
 def silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver built from batch a; batch b appended to bronze; silver brought up to date."""
     project = run_project()
@@ -110,6 +139,9 @@ def silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_plan.refresh_silver(spark, bronze, silver)
 
 
+USE_LAYER_SQL = duck_sql.SILVER
+
+
 def use_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the unqualified name ``titles`` with the silver layer selected.
 
@@ -131,6 +163,9 @@ def use_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+FILTER_SENTINEL_SQL = f"SELECT * FROM ({duck_sql.SILVER}) WHERE date_added = 'noIns'"
+
+
 def filter_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows whose date_added is exactly noIns.
 
@@ -139,12 +174,21 @@ def filter_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_equals(silver_of_bronze(spark, data_dir), "date_added", NO_DATE_SENTINEL)
 
 
+DISTINCT_CLEAN_DATES_SQL = f"SELECT date_added, count(*) AS rows FROM ({duck_sql.SILVER}) GROUP BY date_added"
+
+
 def distinct_clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct silver date_added values with their row counts."""
     silver = silver_of_bronze(spark, data_dir)
     return silver.groupBy("date_added").agg(F.count(F.lit(1)).alias("rows"))
 
 
+DATE_REJECTS_SQL = f"""
+SELECT date_added AS raw_date_added, count(*) AS rows FROM ({duck_sql.BRONZE})
+WHERE {duck_sql.date_sql('date_added')} IS NULL GROUP BY date_added
+"""
+
+
 def date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw date_added texts that cleaning turned into noIns, with their row counts."""
     bronze = bronze_rows(spark, data_dir).select("date_added")
@@ -184,7 +228,11 @@ def date_shape_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-DATE_ADDED_MONTHLY_COUNTS_COLUMNS = ("month", "rows", "distinct_ids")
+DATE_ADDED_MONTHLY_COUNTS_SQL = f"""
+SELECT CASE WHEN date_added = 'noIns' THEN 'noIns' ELSE left(date_added, 7) END AS month,
+       count(*) AS rows, count(DISTINCT id) AS distinct_ids
+FROM ({duck_sql.SILVER}) GROUP BY 1
+"""
 
 
 def date_added_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,6 +246,11 @@ def date_added_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+TITLES_BY_TYPE_AND_RATING_SQL = f"""
+SELECT type, rating, count(*) AS rows, count(DISTINCT id) AS distinct_ids FROM ({duck_sql.SILVER}) GROUP BY 1, 2
+"""
+
+
 def titles_by_type_and_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows and distinct ids per (type, rating) value pair."""
     silver = silver_of_bronze(spark, data_dir)
