@@ -121,6 +121,15 @@ def replace_with_batches(df: DataFrame, name: str, *, format: str = "parquet") -
     return spark.read.table(full_name(db, table))
 
 
+def _create_partitioned(spark: SparkSession, db: str, version: str, schema_of: DataFrame, fmt: str) -> None:
+    """Create an empty physical table with ``schema_of``'s columns plus ``_batch`` (catalog only)."""
+    columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema_of.schema.fields)
+    spark.sql(
+        f"CREATE TABLE {full_name(db, version)} ({columns}, {BATCH_COLUMN} string) "
+        f"USING {fmt} PARTITIONED BY ({BATCH_COLUMN})"
+    )
+
+
 def _align(df: DataFrame, target: DataFrame) -> DataFrame:
     """Columns of ``df`` in ``target``'s order and types (by name, never by position)."""
     cols = []
@@ -155,8 +164,7 @@ def replace_batches(spark: SparkSession, name: str, batches: Mapping[str, DataFr
     """
     db, table = split_name(spark, name)
     version = _new_version(table)
-    empty = schema_of.limit(0).withColumn(BATCH_COLUMN, F.lit(None).cast("string"))
-    _write_new(empty, db, version, format, (BATCH_COLUMN,))
+    _create_partitioned(spark, db, version, schema_of, format)
     try:
         for batch_id, df in batches.items():
             _insert_batch(spark, db, version, df, batch_id)
