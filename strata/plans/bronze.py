@@ -18,7 +18,6 @@ from strata.sources.tables import (
     append_batches,
     current_version,
     loaded_batches,
-    overwrite_table,
     physical_table,
     replace_batches,
     replace_with_batches,
@@ -83,8 +82,3 @@ def upsert_bronze(spark: SparkSession, batch_path: str, table: str, key: str = "
         current, new.withColumn(BATCH_COLUMN, F.lit(batch_id)).select(*current.columns), key
     )
     return replace_with_batches(merged, table, format=format)
-
-
-def replace_rows(df: DataFrame, table: str, *, format: str = "parquet") -> DataFrame:
-    """Replace a layer table with arbitrary rows (no batch partitions)."""
-    return overwrite_table(df, table, format=format)

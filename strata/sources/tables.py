@@ -219,6 +219,8 @@ def drop_table(spark: SparkSession, name: str) -> None:
     """Drop layer table ``name`` and its physical table, if they exist."""
     db, table = split_name(spark, name)
     version = current_version(spark, name)
+    if version is None:
+        spark.sql(f"DROP TABLE IF EXISTS {full_name(db, table)}")
+        return
     spark.sql(f"DROP VIEW IF EXISTS {full_name(db, table)}")
-    if version:
-        spark.sql(f"DROP TABLE IF EXISTS {full_name(db, version)}")
+    spark.sql(f"DROP TABLE IF EXISTS {full_name(db, version)}")

@@ -10,6 +10,7 @@ from strata.plans import silver as silver_plan
 from strata.plans.layout import create_layer, table_name
 from strata.sources.tables import (
     append_batches,
+    drop_table,
     loaded_batches,
     overwrite_table,
     replace_batches,
@@ -81,3 +82,12 @@ def test_incremental_silver_cleans_only_new_batches(spark, project, small_dir):
     full = silver_plan.silver_rows(spark.read.table(bronze))
     assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
     assert loaded_batches(spark, silver) == ["title_batch_a", "title_batch_b"]
+
+
+def test_drop_table_removes_view_and_physical_table(spark, project):
+    name = table_name(project, "bronze", "gone")
+    overwrite_table(spark.range(3), name)
+    drop_table(spark, name)
+    drop_table(spark, name)
+    left = [r.tableName for r in spark.sql(f"SHOW TABLES IN {project}__bronze").collect()]
+    assert not [t for t in left if t.startswith("gone")]
