@@ -33,10 +33,23 @@ def silver_rows(bronze: DataFrame, date_columns: tuple[str, ...] = DATE_COLUMNS)
     return clean_silver(bronze, date_columns, keep, MISSING_SENTINEL, NO_DATE_SENTINEL)
 
 
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer partitions than cores.
+
+    The cleaning is CPU work on every row; a small batch stored as one file
+    would otherwise be cleaned by a single task.  Large inputs already have
+    more splits than cores and are left exactly as they are (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _cleaned_batch(bronze_physical: DataFrame, batch_id: str,
                    date_columns: tuple[str, ...]) -> DataFrame:
     rows = bronze_physical.where(F.col(BATCH_COLUMN) == F.lit(batch_id)).drop(BATCH_COLUMN)
-    return silver_rows(rows, date_columns)
+    return silver_rows(spread_thin_input(rows), date_columns)
 
 
 def build_silver(spark: SparkSession, bronze_table: str, silver_table: str, *,
