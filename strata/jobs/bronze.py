@@ -23,6 +23,7 @@ from strata.operators.versions import distinct_rows, repeated_rows, rows_and_ver
 from strata.plans import bronze as bronze_plan
 from strata.plans.layout import create_layer, table_name
 from strata.sources.batches import scan_parquet
+from strata.sources.landing import land_parquet, landing_folder
 from strata.sources.storage import run_dir
 from strata.sources.tables import overwrite_table as overwrite_layer_table
 
@@ -100,17 +101,6 @@ def overwrite_table(spark: SparkSession, data_dir: str) -> DataFrame:
 RAW_LANDING_COPY_SQL = "SELECT * FROM title_batch_a"
 
 
-def land_parquet(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``folder``, replacing its files, and read it back."""
-    df.write.mode("overwrite").parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
-def landing_folder(root: str, project: str, layer: str, batch: str) -> str:
-    """Landing folder of one delivered batch: ``<root>/<project>/<layer>/<batch>``."""
-    return f"{root.rstrip('/')}/{project}/{layer}/{batch}"
-
-
 def raw_landing_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy batch a into the raw landing folder and read the copy back."""
     folder = landing_folder(run_dir(spark, "landing"), "titles", "raw", BATCH_A)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from strata.jobs import bronze as bronze_jobs
+from strata.sources.landing import land_parquet, landing_folder
 from strata.plans import bronze as bronze_plan
 from strata.plans import layout
 from strata.plans import silver as silver_plan
@@ -64,7 +64,7 @@ def test_layer_setup_twice(spark, small_dir):
 
 
 def test_landing_copy_twice(spark, small_dir):
-    folder = bronze_jobs.landing_folder(run_dir(spark, "landing"), "titles", "raw", "title_batch_a")
+    folder = landing_folder(run_dir(spark, "landing"), "titles", "raw", "title_batch_a")
     batch = spark.read.parquet(_paths(small_dir)[0])
-    once = rows_of(bronze_jobs.land_parquet(batch, folder))
-    assert rows_of(bronze_jobs.land_parquet(batch, folder)) == once == rows_of(batch)
+    once = rows_of(land_parquet(batch, folder))
+    assert rows_of(land_parquet(batch, folder)) == once == rows_of(batch)
