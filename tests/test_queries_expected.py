@@ -1,6 +1,6 @@
-"""Jobs without reference SQL of their own, checked against DuckDB plus a Python date reading.
+"""Jobs checked against DuckDB plus a plain-Python date reading.
 
-The silver reference is built in DuckDB with the plain-Python date parser
+The expected silver rows are built in DuckDB with the plain-Python date parser
 registered as a function, so no Spark code is involved in the expected rows.
 """
 
@@ -103,7 +103,7 @@ JOBS = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", list(JOBS))
-def test_job_matches_reference(spark, data_root, folder, name):
+def test_job_matches_expected_rows(spark, data_root, folder, name):
     path = f"{data_root}/{folder}"
     df = JOBS[name](spark, path)
     res = _duck(path).execute(EXPECTED[name])
