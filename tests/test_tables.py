@@ -91,3 +91,14 @@ def test_drop_table_removes_view_and_physical_table(spark, project):
     drop_table(spark, name)
     left = [r.tableName for r in spark.sql(f"SHOW TABLES IN {project}__bronze").collect()]
     assert not [t for t in left if t.startswith("gone")]
+
+
+def test_many_batches_are_written_in_one_job_with_the_same_result(spark, project, monkeypatch):
+    from strata.sources import tables
+
+    batches = {f"b{i}": spark.createDataFrame([(i, f"v{i}"), (i, f"v{i}")], "id bigint, v string") for i in range(4)}
+    separate = replace_batches(spark, table_name(project, "bronze", "sep"), batches, batches["b0"])
+    monkeypatch.setattr(tables, "MAX_SEPARATE_INSERTS", 2)
+    together = replace_batches(spark, table_name(project, "bronze", "tog"), batches, batches["b0"])
+    assert sorted(map(tuple, separate.collect())) == sorted(map(tuple, together.collect()))
+    assert loaded_batches(spark, table_name(project, "bronze", "tog")) == ["b0", "b1", "b2", "b3"]
