@@ -92,3 +92,27 @@ def test_rendered_dates_parse_back(spark, d):
     df = spark.createDataFrame([(t,) for t in texts], "raw string")
     got = {r.raw: r.parsed for r in with_parsed_date(df, "raw", "parsed").collect()}
     assert all(v == d for v in got.values()), got
+
+
+# Made-up fragments that combine into date-like and junk texts.
+_TEXT = st.lists(
+    st.sampled_from(list("0123456789-/.,: tTZz+\t\n\xa0　") + ["aug", "August", "SEPT", "jan", "Mon", "th",
+                                                             "st", "2017", "13", "29", "02", "12:30", "+05:30"]),
+    max_size=8,
+).map("".join)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.none(), _TEXT), min_size=1, max_size=40))
+def test_arbitrary_text_never_raises_and_cleaning_is_idempotent(spark, values):
+    from strata.operators.clean import clean_silver
+
+    df = spark.createDataFrame([(i, v, v) for i, v in enumerate(values)], "id bigint, date_added string, title string")
+    once = clean_silver(df)
+    twice = clean_silver(once)
+    rows = once.collect()
+    assert len(rows) == len(values)
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, twice.collect()))
+    for r, v in zip(sorted(rows, key=lambda r: int(r.id)), values):
+        expected = python_dates.parse(v)
+        assert r.date_added == (expected.isoformat() if expected else "noIns")
