@@ -15,6 +15,7 @@ from strata.operators.combine import (
     merge_outer as merge_outer_rows,
     rows_in_both,
     schema_mismatch_frame,
+    schema_mismatches,
     union_strict as union_strict_rows,
 )
 from strata.operators.conform import conform
@@ -64,10 +65,28 @@ WHERE a.t IS NULL OR b.t IS NULL
 
 
 def batch_schema_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns of batch a and the drifted batch that would make a bronze load fail."""
+    """Columns of batch a and the drifted batch that make a bronze load of the pair fail.
+
+    The load itself is attempted too: it must raise naming those columns and
+    leave no bronze table behind.  Only schemas are read.
+    """
     first = read(spark, data_dir, BATCH_A).schema
     second = read(spark, data_dir, BATCH_DRIFT).schema
-    return schema_mismatch_frame(spark, first, second)
+    mismatches = schema_mismatch_frame(spark, first, second)
+    project = run_project()
+    create_layer(spark, project, "bronze")
+    target = table_name(project, "bronze", "titles")
+    try:
+        bronze_plan.load_bronze(spark, [path_of(data_dir, BATCH_A), path_of(data_dir, BATCH_DRIFT)], target)
+    except ValueError as error:
+        named = [row[0] for row in schema_mismatches(first, second)]
+        if not all(name in str(error) for name in named):
+            raise
+    else:
+        raise AssertionError("a load of mismatched batches must fail")
+    if spark.catalog.tableExists(target):
+        raise AssertionError("a rejected load must not create the bronze table")
+    return mismatches
 
 
 SCAN_PARQUET_SQL = "SELECT * FROM title_batch_b"
