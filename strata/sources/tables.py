@@ -75,8 +75,9 @@ def _publish(spark: SparkSession, db: str, table: str, version: str) -> None:
     previous = current_version(spark, f"{db}.{table}")
     target = full_name(db, table)
     if previous is None and spark.catalog.tableExists(full_name(db, table)):
-        # A plain table of that name is being replaced by this layer table.
-        spark.sql(f"DROP TABLE IF EXISTS {target}")
+        # A plain table or view of that name is being replaced by this layer table.
+        kind = "VIEW" if spark.catalog.getTable(full_name(db, table)).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} IF EXISTS {target}")
     physical = spark.read.table(full_name(db, version))
     columns = ", ".join(quote(c) for c in physical.columns if c != BATCH_COLUMN)
     spark.sql(

@@ -102,3 +102,12 @@ def test_many_batches_are_written_in_one_job_with_the_same_result(spark, project
     together = replace_batches(spark, table_name(project, "bronze", "tog"), batches, batches["b0"])
     assert sorted(map(tuple, separate.collect())) == sorted(map(tuple, together.collect()))
     assert loaded_batches(spark, table_name(project, "bronze", "tog")) == ["b0", "b1", "b2", "b3"]
+
+
+def test_replacing_a_plain_table_or_view(spark, project):
+    plain = table_name(project, "bronze", "plain")
+    spark.range(2).write.saveAsTable(plain)
+    assert overwrite_table(spark.range(5), plain).count() == 5
+    view = table_name(project, "bronze", "someview")
+    spark.sql(f"CREATE VIEW {view} AS SELECT 1 AS id")
+    assert overwrite_table(spark.range(3), view).count() == 3
