@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +10,27 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 2_000_000
 
 
+def range_buckets(df: DataFrame, order_column: str, rows_per_bucket: int = ROWS_PER_BUCKET,
+                  bucket_column: str = "_bucket") -> DataFrame:
+    """Add ``bucket_column``: consecutive ranges of ``order_column`` of about ``rows_per_bucket`` rows.
+
+    Cut points are approximate quantiles (one small aggregate pass; at most
+    ``rows / rows_per_bucket`` values reach the driver), so ranges stay balanced
+    however the values are spread.  Bucket numbers increase with the value.
+    """
+    n = df.count()
+    buckets = max(1, -(-n // rows_per_bucket))
+    if buckets == 1:
+        return df.withColumn(bucket_column, F.lit(0.0))
+    fractions = [i / buckets for i in range(1, buckets)]
+    accuracy = max(10_000, 20 * buckets)
+    cuts = df.agg(F.percentile_approx(F.col(order_column).cast("double"), fractions, accuracy)).first()[0]
+    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
+    staged = df.withColumn("_order_value", F.col(order_column).cast("double"))
+    bucketizer = Bucketizer(splits=splits, inputCol="_order_value", outputCol=bucket_column, handleInvalid="keep")
+    return bucketizer.transform(staged).drop("_order_value")
+
+
 def late_rows(df: DataFrame, order_column: str = "arrival_id", time_column: str = "arrived_at",
               threshold_us: int = 3_600_000_000, rows_per_bucket: int = ROWS_PER_BUCKET,
               label_column: str = "file_name") -> DataFrame:
@@ -18,24 +40,17 @@ def late_rows(df: DataFrame, order_column: str = "arrival_id", time_column: str
     ``label_column``, ``time_column`` and ``lag_us`` (latest earlier time minus
     this row's time, in microseconds) for each late row.  The running maximum is
     computed in two levels so no single task orders the whole table: rows are
-    cut into ranges of the order column, each range computes its own running
-    maximum, and the per-range maxima (one row per range) are combined with a
-    small window and joined back.
+    cut into ranges of the order column (:func:`range_buckets`), each range
+    computes its own running maximum, and the per-range maxima (one row per
+    range) are combined with a small window and joined back.
     """
-    stats = df.agg(F.min(order_column).alias("lo"), F.max(order_column).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).collect()[0]
-    if stats["n"] == 0:
-        return df.select(order_column, label_column, time_column, F.lit(None).cast("bigint").alias("lag_us")).limit(0)
-    buckets = max(1, -(-stats["n"] // rows_per_bucket))
-    width = max(1, -(-(stats["hi"] - stats["lo"] + 1) // buckets))
-    us = F.unix_micros(F.col(time_column))
-    staged = df.select(order_column, label_column, time_column,
-                       ((F.col(order_column) - F.lit(stats["lo"])) / F.lit(width)).cast("long").alias("_bucket"),
-                       us.alias("_us"))
+    picked = df.select(order_column, label_column, time_column,
+                       F.unix_micros(F.col(time_column)).alias("_us"))
+    staged = range_buckets(picked, order_column, rows_per_bucket)
     within = Window.partitionBy("_bucket").orderBy(order_column).rowsBetween(Window.unboundedPreceding, -1)
     staged = staged.withColumn("_seen_in_bucket", F.max("_us").over(within))
     per_bucket = staged.groupBy("_bucket").agg(F.max("_us").alias("_bucket_max"))
-    # One row per bucket: at most ``buckets`` rows, ordered in a single small window.
+    # One row per range: a bounded number of rows, ordered in a single small window.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("_bucket", F.max("_bucket_max").over(before).alias("_seen_before"))
     joined = staged.join(F.broadcast(prefix), "_bucket")
