@@ -196,3 +196,27 @@ def release_year_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("q")[1].cast("bigint").alias("q50"),
         F.col("q")[2].cast("bigint").alias("q75"),
     )
+
+
+# A rating that is really a running time or a season count.
+DURATION_PATTERN = r"^\s*\d+\s*(?:min|mins|minutes|seasons?)\s*$"
+
+MISPLACED_RATINGS_SQL = f"""
+SELECT rating, count(*) AS rows, count(DISTINCT id) AS distinct_ids
+FROM ({_BRONZE})
+WHERE regexp_matches(lower(rating), '{DURATION_PATTERN}')
+GROUP BY rating
+"""
+
+
+def misplaced_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rating values that hold a duration (``74 min``, ``2 Seasons``), with row and id counts.
+
+    Such values usually mean the provider shifted a field; they pass the
+    silver rules untouched, so this report is how they are found.
+    """
+    bronze = bronze_rows(spark, data_dir)
+    looks_like_duration = F.lower(F.col("rating")).rlike(DURATION_PATTERN)
+    return bronze.where(looks_like_duration).groupBy("rating").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("distinct_ids")
+    )
