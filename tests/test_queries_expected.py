@@ -49,7 +49,8 @@ EXPECTED = {
     "date_rejects": "SELECT date_added AS raw_date_added, count(*) AS rows FROM bronze "
                     "WHERE py_date(date_added) IS NULL GROUP BY 1",
     "date_added_monthly_counts": "SELECT CASE WHEN date_added = 'noIns' THEN 'noIns' ELSE left(date_added, 7) END "
-                                 "AS month, count(*) AS rows, count(DISTINCT id) AS distinct_ids FROM silver GROUP BY 1",
+                                 "AS month, count(*) AS rows, count(DISTINCT id) AS distinct_ids "
+                                 "FROM silver GROUP BY 1",
     "titles_by_type_and_rating": "SELECT type, rating, count(*) AS rows, count(DISTINCT id) AS distinct_ids "
                                  "FROM silver GROUP BY 1, 2",
     "parse_mixed_dates": "SELECT id, date_added, py_date(date_added) AS parsed FROM title_batch_a",

@@ -15,7 +15,8 @@ def test_ranges_stay_balanced_for_clustered_ids(spark):
     buckets = range_buckets(ids, "id", rows_per_bucket=500)
     sizes = [r[1] for r in buckets.groupBy("_bucket").count().collect()]
     assert max(sizes) <= 700 and len(sizes) >= 10
-    order = buckets.groupBy("_bucket").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).orderBy("_bucket").collect()
+    spans = buckets.groupBy("_bucket").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
+    order = spans.orderBy("_bucket").collect()
     assert all(a.hi < b.lo for a, b in zip(order, order[1:]))
 
 
@@ -24,7 +25,11 @@ def test_late_rows_agree_with_a_plain_scan(spark):
     # Made-up arrivals: mostly in order, with some rows arriving hours or days behind.
     rows = []
     for i in range(2000):
-        lag = datetime.timedelta(days=3) if i % 97 == 5 else datetime.timedelta(hours=2) if i % 41 == 7 else datetime.timedelta(0)
+        lag = datetime.timedelta(0)
+        if i % 97 == 5:
+            lag = datetime.timedelta(days=3)
+        elif i % 41 == 7:
+            lag = datetime.timedelta(hours=2)
         rows.append((i * 7 + (10**9 if i > 1000 else 0), f"f{i // 50}", base + datetime.timedelta(minutes=i) - lag))
     df = spark.createDataFrame(rows, "arrival_id long, file_name string, arrived_at timestamp")
     got = {r.arrival_id: r.lag_us for r in late_rows(df, rows_per_bucket=150).collect()}
