@@ -52,7 +52,7 @@ def test_column_profiles_of_an_empty_table_have_a_row_per_column(spark):
 
     empty = spark.createDataFrame([], SCHEMA)
     rows = sorted(tuple(r) for r in column_nulls_and_distincts(empty).collect())
-    assert [r[1] for r in rows] == list(range(1, 7)) or sorted(r[1] for r in rows) == list(range(1, 7))
+    assert sorted(r[1] for r in rows) == list(range(1, 7))
     assert all(r[2:] == (0, 0, 0) for r in rows)
     silver = sentinel_profile(clean_silver(empty), {"date_added": "noIns"}, "notIns").collect()
     assert len(silver) == 6 and all(r.row_count == 0 and r.distinct_count == 0 for r in silver)
