@@ -112,7 +112,7 @@ def test_job_matches_expected_rows(spark, data_root, folder, name):
     assert_same_rows([tuple(r) for r in df.collect()], res.fetchall(), name)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.1"])
 def test_approx_distinct_within_five_percent(spark, data_root, folder):
     path = f"{data_root}/{folder}"
     got = {r.column_name: r.distinct_estimate for r in profiles.approx_distinct_per_column(spark, path).collect()}
@@ -122,7 +122,7 @@ def test_approx_distinct_within_five_percent(spark, data_root, folder):
         assert abs(got[c] - exact) <= 0.05 * exact, (c, got[c], exact)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.1"])
 def test_release_year_quartiles_have_allowed_ranks(spark, data_root, folder):
     path = f"{data_root}/{folder}"
     out = {r.type: r for r in profiles.release_year_quantiles(spark, path).collect()}
