@@ -116,16 +116,20 @@ def setup_from_plan(spark: SparkSession, plan: DataFrame, location: str | None =
     return list_layers(spark, projects, with_comments=True)
 
 
-def _layer_schemas(spark: SparkSession) -> list[tuple[str, str, str]]:
+def _layer_schemas(spark: SparkSession) -> list[tuple[str, str, str, str]]:
+    """``(project, layer, schema, description)`` of every layer schema."""
     out = []
     for db in spark.catalog.listDatabases():
         project, sep, layer = db.name.partition(_SEPARATOR)
         if sep and valid_project(project) and valid_layer(layer):
-            out.append((project, layer, db.name))
+            out.append((project, layer, db.name, db.description))
     return out
 
 
-def _comment_of(spark: SparkSession, schema: str) -> str | None:
+def _comment_of(spark: SparkSession, schema: str, description: str | None) -> str | None:
+    """The schema's comment; only an empty description needs a look at whether one was given."""
+    if description:
+        return description
     info = {r["info_name"]: r["info_value"]
             for r in spark.sql("DESCRIBE SCHEMA EXTENDED IDENTIFIER(:n)", args={"n": schema}).collect()}
     if f"({_HAS_COMMENT},false)" in (info.get("Properties") or ""):
@@ -140,16 +144,16 @@ def list_layers(spark: SparkSession, projects: list[str] | str | None = None,
         projects = [projects]
     wanted = None if projects is None else set(projects)
     rows = []
-    for project, layer, schema in _layer_schemas(spark):
+    for project, layer, schema, description in _layer_schemas(spark):
         if wanted is not None and project not in wanted:
             continue
-        rows.append((project, layer, _comment_of(spark, schema)) if with_comments else (project, layer))
+        rows.append((project, layer, _comment_of(spark, schema, description)) if with_comments else (project, layer))
     return spark.createDataFrame(rows, LAYER_COMMENT_SCHEMA if with_comments else LAYER_SCHEMA)
 
 
 def project_exists(spark: SparkSession, project: str) -> bool:
     """A project exists while it has at least one layer schema."""
-    return any(p == project for p, _, _ in _layer_schemas(spark))
+    return any(p == project for p, _, _, _ in _layer_schemas(spark))
 
 
 def drop_project(spark: SparkSession, project: str) -> None:
@@ -157,7 +161,7 @@ def drop_project(spark: SparkSession, project: str) -> None:
 
     Layers are matched by exact project name, so ``shop_eu`` survives dropping ``shop``.
     """
-    for p, _, schema in _layer_schemas(spark):
+    for p, _, schema, _ in _layer_schemas(spark):
         if p == project:
             spark.sql("DROP SCHEMA IF EXISTS IDENTIFIER(:n) CASCADE", args={"n": schema})
 
