@@ -1,0 +1 @@
+"""Column expressions: text cleaning, missing-value tests and the mixed-format date parser."""

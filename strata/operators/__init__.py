@@ -1,0 +1 @@
+"""DataFrame operators: combining batches, cleaning, profiling, versions, running maxima and schema conform."""

@@ -1,0 +1 @@
+"""Structured Streaming over landed files: ingestion, cleaning and live monitors."""
