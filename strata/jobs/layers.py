@@ -49,16 +49,16 @@ def _plan_projects(spark: SparkSession, plan: DataFrame) -> list[str]:
 
 
 def layer_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Layers that exist for the projects of valid requests, listed project by project."""
+    """Layers that exist for the projects of valid requests (one catalog listing)."""
     plan = read(spark, data_dir, LAYER_PLAN)
     layout.setup_from_plan(spark, plan)
-    listed = None
-    for project in _plan_projects(spark, plan):
-        if not layout.project_exists(spark, project):
-            raise RuntimeError(f"project {project} should exist")
-        one = layout.list_layers(spark, project)
-        listed = one if listed is None else listed.unionByName(one)
-    return listed if listed is not None else layout.list_layers(spark, [])
+    projects = _plan_projects(spark, plan)
+    listed = layout.list_layers(spark, projects)
+    present = {r["project"] for r in listed.collect()}
+    missing = [p for p in projects if p not in present]
+    if missing:
+        raise RuntimeError(f"projects without layers after setup: {missing}")
+    return listed
 
 
 LAYER_TEARDOWN_SQL = f"""
