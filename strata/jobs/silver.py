@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.dates import date_shape, mark_month, normalise_date_text, with_parsed_date
+from strata.functions.dates import (
+    canonical_date_text,
+    date_from_canonical,
+    date_shape,
+    mark_month,
+    normalise_date_text,
+    with_parsed_date,
+)
 from strata.functions.text import (
     NO_DATE_SENTINEL,
     is_missing,
@@ -211,9 +218,12 @@ def date_shape_census(spark: SparkSession, data_dir: str) -> DataFrame:
     whitespace and ``distinct_values`` the distinct raw texts.
     """
     bronze = bronze_rows(spark, data_dir).select("date_added")
-    staged = bronze.withColumn("_norm", mark_month(normalise_date_text("date_added")))
-    staged = staged.withColumn("_shape", date_shape("_norm"))
-    parsed = with_parsed_date(staged, "date_added", "_parsed")
+    staged = bronze.withColumn("_norm", normalise_date_text("date_added"))
+    staged = staged.withColumn("_marked", mark_month("_norm"))
+    parsed = staged.select(
+        "date_added", date_shape("_marked").alias("_shape"),
+        date_from_canonical(canonical_date_text("_marked")).alias("_parsed"),
+    )
     stripped = strip_unicode("date_added")
     shape = (
         F.when(F.col("_shape").isNotNull(), F.col("_shape"))
