@@ -23,7 +23,7 @@ BATCH_DRIFT = "title_batch_drift"
 ARRIVALS = "title_arrivals"
 LAYER_PLAN = "layer_plan"
 
-# Columns that the notebook profiles.
+# Columns whose values the profiling reports list: the date, the release year, the type and the rating.
 PROFILED_COLUMNS = ["date_added", "release_year", "type", "rating"]
 
 

@@ -1,4 +1,4 @@
-"""Profiling jobs: what the notebook prints about bronze and silver, as DataFrames."""
+"""Profiling jobs: shape, nulls, distinct and frequent values and data-quality figures of bronze and silver, as DataFrames."""
 
 from __future__ import annotations
 
