@@ -139,14 +139,43 @@ def mark_month(norm: Column | str) -> Column:
     return F.when(number.isNotNull(), marked).otherwise(norm)
 
 
+def _one_pass_rewrite() -> tuple[str, str]:
+    """All of SHAPE_REWRITES as one pattern and one replacement.
+
+    The shape patterns become alternatives, tried in order, with their groups
+    renamed per shape; the replacement lists every shape's year, month and day
+    groups, and groups of shapes that did not match expand to nothing.  A
+    month or day the shape does not give is left empty here (a literal in
+    SHAPE_REWRITES) and filled with 1 afterwards.
+    """
+    alternatives, parts = [], ([], [], [])
+    for index, (_, pattern, replacement) in enumerate(SHAPE_REWRITES):
+        body, group = [], 0
+        for i, ch in enumerate(pattern[1:-1]):
+            if ch == "(" and not pattern[1:-1].startswith("(?", i):
+                group += 1
+                body.append(f"(?<s{index}g{group}>")
+            else:
+                body.append(ch)
+        alternatives.append("".join(body))
+        for slot, piece in zip(parts, replacement.split("-")):
+            if piece.startswith("$"):
+                slot.append(f"${{s{index}g{piece[1:]}}}")
+    return "^(?:" + "|".join(alternatives) + ")$", "-".join("".join(slot) for slot in parts)
+
+
+_SHAPES_PATTERN, _SHAPES_REPLACEMENT = _one_pass_rewrite()
+
+
 def canonical_date_text(marked: Column | str) -> Column:
     """Zero-padded ``yyyy-MM-dd`` text of month-marked text that fits a shape.
 
-    Text that fits no shape comes back without the ``yyyy-MM-dd`` form.
+    Text that fits no shape comes back without the ``yyyy-MM-dd`` form.  All
+    shapes are rewritten in one regular-expression pass.
     """
-    s = col_of(marked)
-    for _, pattern, replacement in SHAPE_REWRITES:
-        s = F.regexp_replace(s, pattern, replacement)
+    s = F.regexp_replace(col_of(marked), _SHAPES_PATTERN, _SHAPES_REPLACEMENT)
+    # A shape without a day (or month) leaves that part empty: 2017-08- becomes 2017-08-1.
+    s = F.regexp_replace(s, r"-(?=-|$)", "-1")
     # Pad one-digit months and days: 2017-8-4 becomes 2017-08-04.
     return F.regexp_replace(s, r"-(\d)(?!\d)", "-0$1")
 
