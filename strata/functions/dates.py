@@ -113,7 +113,9 @@ SHAPES = tuple(shape for shape, _, _ in SHAPE_REWRITES)
 def normalise_date_text(c: Column | str) -> Column:
     """Lower-cased, single-space token text of a free-text date (null stays null)."""
     s = F.lower(strip_unicode(c))
-    s = F.regexp_replace(s, _TIME_SUFFIX, "")
+    # Only text with a colon can end in a time of day; the check spares the
+    # regular expression on every other value.
+    s = F.when(F.instr(s, ":") > 0, F.regexp_replace(s, _TIME_SUFFIX, "")).otherwise(s)
     s = F.regexp_replace(s, _WEEKDAY_PREFIX, "")
     s = F.regexp_replace(s, _ORDINAL, "$1")
     return F.trim(F.regexp_replace(s, _SEPARATORS, " "))
@@ -173,11 +175,16 @@ def canonical_date_text(marked: Column | str) -> Column:
     Text that fits no shape comes back without the ``yyyy-MM-dd`` form.  All
     shapes are rewritten in one regular-expression pass.
     """
-    s = F.regexp_replace(col_of(marked), _SHAPES_PATTERN, _SHAPES_REPLACEMENT)
+    marked = col_of(marked)
+    # Every shape is made of digits, spaces and the month marker only; other
+    # text skips the regular expressions.
+    candidate = F.translate(marked, "0123456789M ", "") == F.lit("")
+    s = F.regexp_replace(marked, _SHAPES_PATTERN, _SHAPES_REPLACEMENT)
     # A shape without a day (or month) leaves that part empty: 2017-08- becomes 2017-08-1.
     s = F.regexp_replace(s, r"-(?=-|$)", "-1")
     # Pad one-digit months and days: 2017-8-4 becomes 2017-08-04.
-    return F.regexp_replace(s, r"-(\d)(?!\d)", "-0$1")
+    s = F.regexp_replace(s, r"-(\d)(?!\d)", "-0$1")
+    return F.when(candidate, s).otherwise(marked)
 
 
 def date_shape(marked: Column | str) -> Column:
