@@ -18,14 +18,22 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def table_folder(data_root: str, name: str) -> str:
+    """``<TEST_DATA_DIR>/<name>``; tests needing a folder that is not there are skipped."""
+    path = os.path.join(data_root, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"test tables {name} are not under TEST_DATA_DIR")
+    return path
+
+
 @pytest.fixture(scope="session")
 def small_dir(data_root: str) -> str:
-    return os.path.join(data_root, "sf0.001")
+    return table_folder(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root: str) -> str:
-    return os.path.join(data_root, "odd")
+    return table_folder(data_root, "odd")
 
 
 @pytest.fixture(scope="session")

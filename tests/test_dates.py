@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from strata.functions.dates import parse_mixed_dates, with_parsed_date
 from strata.jobs import silver
 from tests import python_dates
+from tests.conftest import table_folder
 
 # Made-up date texts covering each accepted shape and the rejected ones.
 CASES = [
@@ -52,7 +53,7 @@ def test_python_reading_agrees_on_cases():
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_every_delivered_value_matches_python_reading(spark, data_root, folder):
-    parsed = silver.parse_mixed_dates(spark, f"{data_root}/{folder}")
+    parsed = silver.parse_mixed_dates(spark, table_folder(data_root, folder))
     distinct = parsed.select("date_added", "parsed").distinct().collect()
     bad = [(r.date_added, r.parsed, python_dates.parse(r.date_added))
            for r in distinct if python_dates.parse(r.date_added) != r.parsed]

@@ -11,7 +11,7 @@ import pytest
 from strata.jobs import arrivals, bronze, gold, profiles, silver
 from tests import python_dates
 from tests.compare import assert_same_rows
-from tests.conftest import duck_over
+from tests.conftest import duck_over, table_folder
 
 COLUMNS = ["id", "title", "date_added", "release_year", "type", "rating", "director",
            "cast_members", "country", "duration", "listed_in", "description"]
@@ -105,7 +105,7 @@ JOBS = {
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", list(JOBS))
 def test_job_matches_expected_rows(spark, data_root, folder, name):
-    path = f"{data_root}/{folder}"
+    path = table_folder(data_root, folder)
     df = JOBS[name](spark, path)
     res = _duck(path).execute(EXPECTED[name])
     assert df.columns == [d[0] for d in res.description]
@@ -114,7 +114,7 @@ def test_job_matches_expected_rows(spark, data_root, folder, name):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.1"])
 def test_approx_distinct_within_five_percent(spark, data_root, folder):
-    path = f"{data_root}/{folder}"
+    path = table_folder(data_root, folder)
     got = {r.column_name: r.distinct_estimate for r in profiles.approx_distinct_per_column(spark, path).collect()}
     con = _duck(path)
     for c in COLUMNS:
@@ -124,7 +124,7 @@ def test_approx_distinct_within_five_percent(spark, data_root, folder):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.1"])
 def test_release_year_quartiles_have_allowed_ranks(spark, data_root, folder):
-    path = f"{data_root}/{folder}"
+    path = table_folder(data_root, folder)
     out = {r.type: r for r in profiles.release_year_quantiles(spark, path).collect()}
     con = _duck(path)
     groups = con.execute("SELECT type, list(release_year ORDER BY release_year) FILTER "
