@@ -117,3 +117,19 @@ def test_arbitrary_text_never_raises_and_cleaning_is_idempotent(spark, values):
     for r, v in zip(sorted(rows, key=lambda r: int(r.id)), values):
         expected = python_dates.parse(v)
         assert r.date_added == (expected.isoformat() if expected else "noIns")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sql_function_agrees_with_the_dataframe_parser(spark, data_root, folder):
+    from strata.functions.sql import register_sql_functions
+
+    register_sql_functions(spark)
+    parsed = silver.parse_mixed_dates(spark, table_folder(data_root, folder)).select("date_added", "parsed")
+    parsed.distinct().createOrReplaceTempView("parsed_dates")
+    bad = spark.sql("SELECT date_added FROM parsed_dates "
+                    "WHERE NOT (parsed <=> parse_title_date(date_added))").collect()
+    assert bad == []
+    cases = spark.createDataFrame(CASES, "raw string, want string")
+    cases.createOrReplaceTempView("date_cases")
+    got = spark.sql("SELECT raw, CAST(parse_title_date(raw) AS STRING) AS got, want FROM date_cases").collect()
+    assert [(r.raw, r.got) for r in got if r.got != r.want] == []
