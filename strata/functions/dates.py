@@ -107,6 +107,9 @@ SHAPE_REWRITES = (
     ("year", r"^(\d{4})$", "$1-1-1"),
 )
 
+# The first word made of letters alone, in text normalised to single spaces.
+FIRST_WORD_PATTERN = "(?:^| )([a-z]+)(?: |$)"
+
 SHAPES = tuple(shape for shape, _, _ in SHAPE_REWRITES)
 
 
@@ -131,12 +134,13 @@ def _month_map() -> Column:
 def mark_month(norm: Column | str) -> Column:
     """Normalised text with its month name replaced by ``M<number>``.
 
-    Only the first run of letters is looked up; every run of letters is then
-    replaced by its marker, so text with a second word fits no shape.  Text
-    whose first word is not a month keeps its letters and fits no shape either.
+    Only the first word of letters alone is looked up (``jan2`` is none); every
+    run of letters is then replaced by its marker, so text with a second word fits
+    no shape.  Text whose first word is not a month keeps its letters and fits no
+    shape either.
     """
     norm = col_of(norm)
-    number = F.try_element_at(_month_map(), F.regexp_extract(norm, r"[a-z]+", 0))
+    number = F.try_element_at(_month_map(), F.regexp_extract(norm, FIRST_WORD_PATTERN, 1))
     marked = F.regexp_replace(norm, r"[a-z]+", F.concat(F.lit("M"), number.cast("string")))
     return F.when(number.isNotNull(), marked).otherwise(norm)
 

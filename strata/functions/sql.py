@@ -45,7 +45,7 @@ def parse_title_date_sql(arg: str = "text") -> str:
     s = f"regexp_replace({s}, {_raw(D._ORDINAL)}, '$1')"
     norm = f"trim(regexp_replace({s}, {_raw(D._SEPARATORS)}, ' '))"
     months = ", ".join(f"'{name}', {number}" for name, number in D.MONTH_NUMBERS.items())
-    number = f"try_element_at(map({months}), regexp_extract(n, '[a-z]+', 0))"
+    number = f"try_element_at(map({months}), regexp_extract(n, '{D.FIRST_WORD_PATTERN}', 1))"
     marked = (f"CASE WHEN {number} IS NOT NULL "
               f"THEN regexp_replace(n, '[a-z]+', concat('M', CAST({number} AS STRING))) ELSE n END")
     shapes, rewrite = _numbered_shapes()

@@ -8,7 +8,7 @@ Views ``title_batch_a``, ``title_batch_b`` and ``title_arrivals`` are assumed.
 
 from __future__ import annotations
 
-from strata.functions.dates import IN_RANGE_PATTERN, MONTH_NUMBERS, SHAPE_REWRITES, WEEKDAY_NAMES
+from strata.functions.dates import FIRST_WORD_PATTERN, IN_RANGE_PATTERN, MONTH_NUMBERS, SHAPE_REWRITES, WEEKDAY_NAMES
 from strata.functions.text import UNICODE_WHITESPACE
 
 COLUMNS = ["id", "title", "date_added", "release_year", "type", "rating", "director",
@@ -40,7 +40,7 @@ def date_sql(expr: str) -> str:
     s = f"regexp_replace({s}, {_lit(weekday)}, '')"
     s = f"regexp_replace({s}, {_lit(r'(\d)(?:st|nd|rd|th)\b')}, '\\1', 'g')"
     norm = f"trim(regexp_replace({s}, {_lit(r'[-/.,\t\n\v\f\r ]+')}, ' ', 'g'), ' ')"
-    month = "CASE regexp_extract(_dn, '[a-z]+', 0) " + " ".join(
+    month = f"CASE regexp_extract(_dn, {_lit(FIRST_WORD_PATTERN)}, 1) " + " ".join(
         f"WHEN {_lit(name)} THEN {number}" for name, number in MONTH_NUMBERS.items()) + " END"
     marked = (f"CASE WHEN ({month}) IS NOT NULL "
               f"THEN regexp_replace(_dn, '[a-z]+', 'M' || CAST(({month}) AS VARCHAR), 'g') ELSE _dn END")

@@ -178,7 +178,10 @@ def filter_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
 
     On a stored silver table the same filter reaches the Parquet scan.
     """
-    return filter_equals(silver_of_bronze(spark, data_dir), "date_added", NO_DATE_SENTINEL)
+    silver = silver_of_bronze(spark, data_dir)
+    # A filter on an exploded row stays above the cleaning, which would else be repeated in it.
+    rows = silver.select(F.inline(F.array(F.struct(*silver.columns))))
+    return filter_equals(rows, "date_added", NO_DATE_SENTINEL)
 
 
 DISTINCT_CLEAN_DATES_SQL = f"SELECT date_added, count(*) AS rows FROM ({duck_sql.SILVER}) GROUP BY date_added"

@@ -2,59 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on rows that one task orders when computing running maxima.
-ROWS_PER_BUCKET = 2_000_000
+# Key values in a range; a unique whole-number key has at most as many rows there.
+ROWS_PER_RANGE = 2_000_000
+# Ranges of ranges of ranges: so many steps bring all 64-bit keys down to a few.
+LEVELS = 3
 
 
-def range_buckets(df: DataFrame, order_column: str, rows_per_bucket: int = ROWS_PER_BUCKET,
-                  bucket_column: str = "_bucket") -> DataFrame:
-    """Add ``bucket_column``: consecutive ranges of ``order_column`` of about ``rows_per_bucket`` rows.
+def highest_before(df: DataFrame, key: str, value: str, rows_per_range: int = ROWS_PER_RANGE,
+                   levels: int = LEVELS) -> DataFrame:
+    """``df`` with _seen, the greatest ``value`` at smaller ``key`` values (null at the first).
 
-    Cut points are approximate quantiles (one small aggregate pass; at most
-    ``rows / rows_per_bucket`` values reach the driver), so ranges stay balanced
-    however the values are spread.  Bucket numbers increase with the value.
+    ``key`` is a unique whole number.  Each range of keys is ordered in a task of its
+    own, and what stands before a range is found from the ranges' maxima in the same
+    way, so neither many rows nor sparse keys overload a task.
     """
-    n = df.count()
-    buckets = max(1, -(-n // rows_per_bucket))
-    if buckets == 1:
-        return df.withColumn(bucket_column, F.lit(0.0))
-    fractions = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10_000, 20 * buckets)
-    cuts = df.agg(F.percentile_approx(F.col(order_column).cast("double"), fractions, accuracy)).first()[0]
-    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
-    staged = df.withColumn("_order_value", F.col(order_column).cast("double"))
-    bucketizer = Bucketizer(splits=splits, inputCol="_order_value", outputCol=bucket_column, handleInvalid="keep")
-    return bucketizer.transform(staged).drop("_order_value")
+    earlier = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    if levels == 0:
+        return df.withColumn("_seen", F.max(value).over(earlier))
+    name = f"_range{levels}"
+    # Rounded down also below zero, where div alone rounds up.
+    ranged = df.withColumn(name, F.expr(f"(`{key}` - pmod(`{key}`, {rows_per_range})) div {rows_per_range}"))
+    maxima = ranged.groupBy(name).agg(F.max(value).alias("_highest"))
+    before = highest_before(maxima, name, "_highest", rows_per_range, levels - 1)
+    within = Window.partitionBy(name).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    inside = ranged.withColumn("_inside", F.max(value).over(within))
+    joined = inside.join(before.select(name, F.col("_seen").alias("_before")), name)
+    return joined.select(*df.columns, F.greatest("_inside", "_before").alias("_seen"))
 
 
 def late_rows(df: DataFrame, order_column: str = "arrival_id", time_column: str = "arrived_at",
-              threshold_us: int = 3_600_000_000, rows_per_bucket: int = ROWS_PER_BUCKET,
+              threshold_us: int = 3_600_000_000, rows_per_range: int = ROWS_PER_RANGE,
               label_column: str = "file_name") -> DataFrame:
     """Rows whose time is more than ``threshold_us`` before the latest time seen earlier.
 
     "Earlier" means a smaller ``order_column`` (unique).  Returns ``order_column``,
     ``label_column``, ``time_column`` and ``lag_us`` (latest earlier time minus
-    this row's time, in microseconds) for each late row.  The running maximum is
-    computed in two levels so no single task orders the whole table: rows are
-    cut into ranges of the order column (:func:`range_buckets`), each range
-    computes its own running maximum, and the per-range maxima (one row per
-    range) are combined with a small window and joined back.
+    this row's time, in microseconds) for each late row.
     """
     picked = df.select(order_column, label_column, time_column,
                        F.unix_micros(F.col(time_column)).alias("_us"))
-    staged = range_buckets(picked, order_column, rows_per_bucket)
-    within = Window.partitionBy("_bucket").orderBy(order_column).rowsBetween(Window.unboundedPreceding, -1)
-    staged = staged.withColumn("_seen_in_bucket", F.max("_us").over(within))
-    per_bucket = staged.groupBy("_bucket").agg(F.max("_us").alias("_bucket_max"))
-    # One row per range: a bounded number of rows, ordered in a single small window.
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("_bucket", F.max("_bucket_max").over(before).alias("_seen_before"))
-    joined = staged.join(F.broadcast(prefix), "_bucket")
-    seen = F.greatest("_seen_in_bucket", "_seen_before")
-    lag = (seen - F.col("_us")).alias("lag_us")
-    out = joined.select(order_column, label_column, time_column, lag)
-    return out.where(F.col("lag_us") > F.lit(threshold_us))
+    lag = (F.col("_seen") - F.col("_us")).alias("lag_us")
+    seen = highest_before(picked, order_column, "_us", rows_per_range)
+    return seen.select(order_column, label_column, time_column, lag).where(F.col("lag_us") > threshold_us)

@@ -51,14 +51,18 @@ def append_bronze(spark: SparkSession, batch_path: str, table: str, *,
                   format: str = "parquet") -> DataFrame:
     """Append one delivery batch to bronze without rewriting earlier batches.
 
-    The batch's columns are checked against the table first.  A batch that is
+    The batch's columns are checked against the table first, and a type that the
+    table's cannot hold is refused, so no value changes.  A batch that is
     already loaded adds nothing; an append that was stopped half-way is
     redone in full by a rerun, because the batch's partition is overwritten.
     """
     new = scan_parquet(spark, batch_path)
     batch_id = batch_id_of(batch_path)
     if current_version(spark, table) is not None:
-        check_union([spark.read.table(table), new])
+        held = spark.read.table(table)
+        wider = [f.name for f in union_strict(held, new).schema if f.dataType != held.schema[f.name].dataType]
+        if wider:
+            raise ValueError(f"the batch has wider types than {table} in columns: {', '.join(wider)}")
         if batch_id in loaded_batches(spark, table):
             return spark.read.table(table)
     return append_batches(spark, table, {batch_id: new}, format=format)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,11 +26,15 @@ def scan_batches(spark: SparkSession, paths: list[str] | tuple[str, ...]) -> lis
 
 
 def batch_id_of(path: str) -> str:
-    """Stable name of a delivered batch: its file or folder name without extension."""
-    stem = os.path.basename(path.rstrip("/"))
+    """Stable name of a delivered batch: its file or folder name and a checksum of its whole path.
+
+    Deliveries often repeat a file name in dated folders; those are different batches.
+    """
+    path = path.rstrip("/")
+    stem = os.path.basename(path)
     if stem.endswith(".parquet"):
         stem = stem[: -len(".parquet")]
-    return check_batch_id(stem)
+    return check_batch_id(f"{stem}-{zlib.crc32(path.encode()):08x}")
 
 
 def check_batch_id(batch_id: str) -> str:

@@ -23,7 +23,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +30,6 @@ from pyspark.sql import functions as F
 from strata.sources.batches import check_batch_id
 
 BATCH_COLUMN = "_batch"
-# Up to this many batches are written one static-partition insert each (no
-# sort, no shuffle); more are tagged and written by a single partitioned job,
-# so thousands of small deliveries do not become thousands of jobs.
-MAX_SEPARATE_INSERTS = 16
 VERSION_PROPERTY = "strata.version"
 _VERSION_MARK = "__v"
 
@@ -44,7 +39,11 @@ def quote(identifier: str) -> str:
 
 
 def split_name(spark: SparkSession, name: str) -> tuple[str, str]:
-    """``db.table`` parts of a table name; a bare name uses the current database."""
+    """``db.table`` parts of a table name; a bare name uses the current database.
+
+    The name of the session catalog may stand before both.
+    """
+    name = name.replace("`", "").removeprefix("spark_catalog.")
     if "." in name:
         db, table = name.rsplit(".", 1)
     else:
@@ -166,17 +165,10 @@ def replace_batches(spark: SparkSession, name: str, batches: Mapping[str, DataFr
 
     ``schema_of`` fixes the table's columns and types (for example the checked
     union of the batches).  Each batch is inserted into its own static
-    partition, so the write needs no sort or shuffle by batch; beyond
-    :data:`MAX_SEPARATE_INSERTS` batches one partitioned write takes them all.
+    partition, so the write needs no sort or shuffle by batch.
     """
     db, table = split_name(spark, name)
     version = _new_version(table)
-    if len(batches) > MAX_SEPARATE_INSERTS:
-        tagged = [_align(df, schema_of).withColumn(BATCH_COLUMN, F.lit(check_batch_id(b)))
-                  for b, df in batches.items()]
-        _write_new(reduce(DataFrame.unionByName, tagged), db, version, format, (BATCH_COLUMN,))
-        _publish(spark, db, table, version)
-        return spark.read.table(full_name(db, table))
     _create_partitioned(spark, db, version, schema_of, format)
     try:
         for batch_id, df in batches.items():

@@ -76,3 +76,11 @@ def test_rejected_dates_account_for_every_sentinel(spark, odd_dir):
     sentinels = clean_silver(bronze_rows(spark, odd_dir)).where(F.col("date_added") == "noIns").count()
     assert total == sentinels
     assert not math.isnan(total)
+
+
+def test_long_text_ids_stay_exact(spark):
+    from strata.operators.conform import whole_number
+
+    texts = [("9007199254740993", 9007199254740993), (" 2019.0 ", 2019), ("2019.5", None), ("-7", -7), ("x", None), (None, None)]
+    rows = spark.createDataFrame(texts, "raw string, want bigint").select("want", whole_number("raw").alias("got")).collect()
+    assert [r.got for r in rows] == [r.want for r in rows]

@@ -15,6 +15,7 @@ from tests.conftest import table_folder
 
 # Made-up date texts covering each accepted shape and the rejected ones.
 CASES = [
+    ("Jan2 2017", None), ("Jan1 4 2017", None), ("2Jan 2017", None),
     ("august 4, 2017", "2017-08-04"), (" August 4, 2017 ", "2017-08-04"),
     ("\tAugust 4, 2017\n", "2017-08-04"), ("\xa0August 4, 2017\xa0", "2017-08-04"),
     ("Sep 9, 2019", "2019-09-09"), ("Sept 9, 2019", "2019-09-09"), ("9 September 2019", "2019-09-09"),

@@ -56,11 +56,6 @@ def test_union_of_batches_needs_no_shuffle(spark, small_dir):
     assert "Exchange" not in _plan(bronze_rows(spark, small_dir))
 
 
-def test_thin_inputs_are_spread_and_large_ones_left_alone(spark):
-    from strata.plans.silver import spread_thin_input
-
-    cores = spark.sparkContext.defaultParallelism
-    thin = spark.range(0, 1000, numPartitions=1)
-    assert spread_thin_input(thin).rdd.getNumPartitions() == cores
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_thin_input(wide) is wide
+def test_a_filter_on_cleaned_dates_does_not_repeat_the_parser(spark, small_dir):
+    parses = _plan(silver_jobs.distinct_clean_dates(spark, small_dir)).count("regexp_replace")
+    assert _plan(silver_jobs.filter_sentinel(spark, small_dir)).count("regexp_replace") <= parses

@@ -4,20 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import functions as F
-
-from strata.operators.running import late_rows, range_buckets
-
-
-def test_ranges_stay_balanced_for_clustered_ids(spark):
-    # Made-up ids in two clusters far apart, the shape that breaks equal-width ranges.
-    ids = spark.range(0, 3000).union(spark.range(10**12, 10**12 + 3000))
-    buckets = range_buckets(ids, "id", rows_per_bucket=500)
-    sizes = [r[1] for r in buckets.groupBy("_bucket").count().collect()]
-    assert max(sizes) <= 700 and len(sizes) >= 10
-    spans = buckets.groupBy("_bucket").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
-    order = spans.orderBy("_bucket").collect()
-    assert all(a.hi < b.lo for a, b in zip(order, order[1:]))
+from strata.operators.running import late_rows
 
 
 def test_late_rows_agree_with_a_plain_scan(spark):
@@ -32,7 +19,7 @@ def test_late_rows_agree_with_a_plain_scan(spark):
             lag = datetime.timedelta(hours=2)
         rows.append((i * 7 + (10**9 if i > 1000 else 0), f"f{i // 50}", base + datetime.timedelta(minutes=i) - lag))
     df = spark.createDataFrame(rows, "arrival_id long, file_name string, arrived_at timestamp")
-    got = {r.arrival_id: r.lag_us for r in late_rows(df, rows_per_bucket=150).collect()}
+    got = {r.arrival_id: r.lag_us for r in late_rows(df, rows_per_range=150).collect()}
     expected, seen = {}, None
     for aid, _, at in sorted(rows):
         if seen is not None and (seen - at) > datetime.timedelta(hours=1):

@@ -82,7 +82,7 @@ def test_incremental_silver_cleans_only_new_batches(spark, project, small_dir):
     refreshed = silver_plan.refresh_silver(spark, bronze, silver)
     full = silver_plan.silver_rows(spark.read.table(bronze))
     assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
-    assert loaded_batches(spark, silver) == ["title_batch_a", "title_batch_b"]
+    assert [b.rsplit("-", 1)[0] for b in loaded_batches(spark, silver)] == ["title_batch_a", "title_batch_b"]
 
 
 def test_drop_table_removes_view_and_physical_table(spark, project):
@@ -94,15 +94,25 @@ def test_drop_table_removes_view_and_physical_table(spark, project):
     assert not [t for t in left if t.startswith("gone")]
 
 
-def test_many_batches_are_written_in_one_job_with_the_same_result(spark, project, monkeypatch):
-    from strata.sources import tables
-
-    batches = {f"b{i}": spark.createDataFrame([(i, f"v{i}"), (i, f"v{i}")], "id bigint, v string") for i in range(4)}
-    separate = replace_batches(spark, table_name(project, "bronze", "sep"), batches, batches["b0"])
-    monkeypatch.setattr(tables, "MAX_SEPARATE_INSERTS", 2)
-    together = replace_batches(spark, table_name(project, "bronze", "tog"), batches, batches["b0"])
-    assert sorted(map(tuple, separate.collect())) == sorted(map(tuple, together.collect()))
-    assert loaded_batches(spark, table_name(project, "bronze", "tog")) == ["b0", "b1", "b2", "b3"]
+def test_deliveries_that_share_a_file_name_are_both_loaded(spark, project, tmp_path):
+    table = table_name(project, "bronze", "titles")
+    for month, value in (("2024-01", 1), ("2024-02", 2)):
+        path = str(tmp_path / month / "titles.parquet")
+        spark.createDataFrame([(value,)], "id bigint").write.parquet(path)
+        bronze_plan.append_bronze(spark, path, table)
+        bronze_plan.append_bronze(spark, path, table)
+    assert sorted(r.id for r in spark.read.table(table).collect()) == [1, 2]
+
+
+def test_an_append_never_narrows_values(spark, project, tmp_path):
+    table = table_name(project, "bronze", "years")
+    whole, broken = str(tmp_path / "whole.parquet"), str(tmp_path / "broken.parquet")
+    spark.createDataFrame([(2019,)], "year bigint").write.parquet(whole)
+    spark.createDataFrame([(2019.75,)], "year double").write.parquet(broken)
+    bronze_plan.append_bronze(spark, whole, table)
+    with pytest.raises(ValueError, match="year"):
+        bronze_plan.append_bronze(spark, broken, table)
+    assert [r.year for r in spark.read.table(f"spark_catalog.{table}").collect()] == [2019]
 
 
 def test_replacing_a_plain_table_or_view(spark, project):
