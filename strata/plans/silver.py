@@ -18,9 +18,11 @@ from strata.plans.bronze import load_bronze
 from strata.sources.tables import (
     BATCH_COLUMN,
     append_batches,
+    built_from_current,
     loaded_batches,
     overwrite_table,
     physical_table,
+    record_source,
     replace_batches,
 )
 
@@ -47,27 +49,30 @@ def build_silver(spark: SparkSession, bronze_table: str, silver_table: str, *,
     """
     batches = loaded_batches(spark, bronze_table)
     if not batches:
-        return overwrite_table(silver_rows(spark.read.table(bronze_table), date_columns),
+        rows = overwrite_table(silver_rows(spark.read.table(bronze_table), date_columns),
                                silver_table, format=format)
-    bronze = physical_table(spark, bronze_table)
-    cleaned = {b: _cleaned_batch(bronze, b, date_columns) for b in batches}
-    schema_of = silver_rows(bronze.drop(BATCH_COLUMN), date_columns)
-    return replace_batches(spark, silver_table, cleaned, schema_of, format=format)
+    else:
+        bronze = physical_table(spark, bronze_table)
+        cleaned = {b: _cleaned_batch(bronze, b, date_columns) for b in batches}
+        schema_of = silver_rows(bronze.drop(BATCH_COLUMN), date_columns)
+        rows = replace_batches(spark, silver_table, cleaned, schema_of, format=format)
+    record_source(spark, silver_table, bronze_table)
+    return rows
 
 
 def refresh_silver(spark: SparkSession, bronze_table: str, silver_table: str, *,
                    date_columns: tuple[str, ...] = DATE_COLUMNS, format: str = "parquet") -> DataFrame:
-    """Bring silver up to date after batches were appended to bronze.
+    """Bring silver up to date with bronze.
 
-    Only bronze batches that silver does not hold yet are read and cleaned;
-    progress is the set of batch partitions in silver, so a stopped refresh is
-    simply rerun and adds nothing twice.  (After an upsert rewrote earlier
-    bronze batches, use :func:`build_silver`.)
+    After appends, only the bronze batches that silver does not hold yet are read
+    and cleaned; progress is the set of batch partitions in silver, so a stopped
+    refresh is simply rerun and adds nothing twice.  After a reload or an upsert,
+    which replace bronze's rows, silver is rebuilt.
     """
     done = set(loaded_batches(spark, silver_table))
-    todo = [b for b in loaded_batches(spark, bronze_table) if b not in done]
-    if not done:
+    if not done or not built_from_current(spark, silver_table, bronze_table):
         return build_silver(spark, bronze_table, silver_table, date_columns=date_columns, format=format)
+    todo = [b for b in loaded_batches(spark, bronze_table) if b not in done]
     if todo:
         bronze = physical_table(spark, bronze_table)
         append_batches(spark, silver_table, {b: _cleaned_batch(bronze, b, date_columns) for b in todo},

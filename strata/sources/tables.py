@@ -31,6 +31,7 @@ from strata.sources.batches import check_batch_id
 
 BATCH_COLUMN = "_batch"
 VERSION_PROPERTY = "strata.version"
+SOURCE_PROPERTY = "strata.source_version"
 _VERSION_MARK = "__v"
 
 
@@ -55,14 +56,31 @@ def full_name(db: str, table: str) -> str:
     return f"{quote(db)}.{quote(table)}"
 
 
-def current_version(spark: SparkSession, name: str) -> str | None:
-    """Physical table behind layer table ``name``, or None when there is none."""
+def _property(spark: SparkSession, name: str, key: str) -> str | None:
     db, table = split_name(spark, name)
     if not spark.catalog.tableExists(full_name(db, table)):
         return None
     rows = spark.sql(f"SHOW TBLPROPERTIES {full_name(db, table)}").collect()
-    props = {r["key"]: r["value"] for r in rows}
-    return props.get(VERSION_PROPERTY)
+    return {r["key"]: r["value"] for r in rows}.get(key)
+
+
+def current_version(spark: SparkSession, name: str) -> str | None:
+    """Physical table behind layer table ``name``, or None when there is none."""
+    return _property(spark, name, VERSION_PROPERTY)
+
+
+def record_source(spark: SparkSession, name: str, source: str) -> None:
+    """Note on layer table ``name`` which version of layer table ``source`` it was built from."""
+    version = current_version(spark, source)
+    if version:
+        db, table = split_name(spark, name)
+        spark.sql(f"ALTER VIEW {full_name(db, table)} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{version}')")
+
+
+def built_from_current(spark: SparkSession, name: str, source: str) -> bool:
+    """Whether ``source`` was at most appended to since ``name`` was built from it."""
+    recorded = _property(spark, name, SOURCE_PROPERTY)
+    return recorded is not None and recorded == current_version(spark, source)
 
 
 def _new_version(table: str) -> str:
@@ -201,9 +219,9 @@ def append_batches(spark: SparkSession, name: str, batches: Mapping[str, DataFra
 
 
 def loaded_batches(spark: SparkSession, name: str) -> list[str]:
-    """Ids of the batches held by layer table ``name`` (catalog metadata only)."""
+    """Ids of the batches held by layer table ``name`` (catalog metadata only); none if it was not written by batch."""
     version = current_version(spark, name)
-    if version is None:
+    if version is None or BATCH_COLUMN not in physical_table(spark, name).columns:
         return []
     db, _ = split_name(spark, name)
     rows = spark.sql(f"SHOW PARTITIONS {full_name(db, version)}").collect()

@@ -104,6 +104,22 @@ def test_deliveries_that_share_a_file_name_are_both_loaded(spark, project, tmp_p
     assert sorted(r.id for r in spark.read.table(table).collect()) == [1, 2]
 
 
+def test_silver_follows_an_upsert_and_a_plain_table(spark, project, tmp_path):
+    bronze, silver = table_name(project, "bronze", "t"), table_name(project, "silver", "t")
+    old, new = str(tmp_path / "old.parquet"), str(tmp_path / "new.parquet")
+    schema = "id bigint, date_added string"
+    spark.createDataFrame([(1, "2017"), (2, "2018")], schema).write.parquet(old)
+    spark.createDataFrame([(2, "2019")], schema).write.parquet(new)
+    bronze_plan.load_bronze(spark, [old], bronze)
+    silver_plan.refresh_silver(spark, bronze, silver)
+    bronze_plan.upsert_bronze(spark, new, bronze)
+    rows = silver_plan.refresh_silver(spark, bronze, silver).collect()
+    assert sorted(tuple(r) for r in rows) == [("1", "2017-01-01"), ("2", "2019-01-01")]
+    overwrite_table(spark.createDataFrame([(3, "2020")], schema), bronze)
+    for _ in range(2):
+        assert [r.id for r in silver_plan.refresh_silver(spark, bronze, silver).collect()] == ["3"]
+
+
 def test_an_append_never_narrows_values(spark, project, tmp_path):
     table = table_name(project, "bronze", "years")
     whole, broken = str(tmp_path / "whole.parquet"), str(tmp_path / "broken.parquet")
