@@ -59,9 +59,24 @@ def _finds(words: Column) -> Column:
     return F.flatten(F.transform(tried, places))
 
 
-def _outranked(find: Column, finds: Column) -> Column:
-    """Whether a find lies within one of a signature that comes before its own."""
-    return F.exists(finds, lambda o: (o["priority"] < find["priority"]) & (o["first"] <= find["first"]) & (o["last"] >= find["last"]))
+def _not_outranked(finds: Column) -> Column:
+    """``finds`` without those that lie within one of a signature that comes before their own.
+
+    In order of place, the wider first, whatever can cover a find stands before it
+    and has not ended yet, so each find is compared with a few others only.
+    """
+    ordered = F.array_sort(F.transform(finds, lambda f: F.struct(
+        f["first"].alias("first"), (-f["last"]).alias("back"), f["priority"].alias("priority"), f.alias("find"))))
+
+    def step(acc: Column, x: Column) -> Column:
+        find = x["find"]
+        still_open = F.filter(acc["open"], lambda o: o["last"] > find["first"])
+        covered = F.exists(still_open, lambda o: (o["priority"] < find["priority"]) & (o["last"] >= find["last"]))
+        kept = F.when(covered, acc["kept"]).otherwise(F.concat(acc["kept"], F.array(find)))
+        return F.struct(F.concat(still_open, F.array(find)).cast(_FOUND).alias("open"), kept.cast(_FOUND).alias("kept"))
+
+    none = F.array().cast(_FOUND)
+    return F.aggregate(ordered, F.struct(none.alias("open"), none.alias("kept")), step, lambda acc: acc["kept"])
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -96,7 +111,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
                 F.when(named, F.regexp_extract_all(words, phrase, F.lit(0))).alias("named"),
                 F.when(named, F.split(words, phrase, -1)).alias("between"),
                 F.when(anchored, _finds(words)).alias("all_finds"))
-        .withColumn("finds", F.filter("all_finds", lambda f: ~_outranked(f, F.col("all_finds"))))
+        .withColumn("finds", _not_outranked(F.col("all_finds")))
         .withColumn("base", F.coalesce(_labels(F.transform("named", lambda n: short[n])), no_labels))
         .select(
             "doc_id",

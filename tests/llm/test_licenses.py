@@ -49,3 +49,8 @@ def test_odd_rows_and_empty_table(documents, odd_rows):
     assert len(rows) == len(odd_rows) and all(r.labels == "" and r.score == 0 for r in rows)
     assert {r.n_words for r in rows if r.doc_id in (3, 4, 5)} == {0}
     assert find_licenses(documents([])).count() == 0
+
+
+def test_a_long_text_full_of_notices(documents):
+    row = find_licenses(documents([(1, "Licensed under the Apache License, Version 2.0.\n" * 5000)])).first()
+    assert (row.n_base, row.labels, len(row.finds)) == (5000, "apache,apache-2.0", 5000)
