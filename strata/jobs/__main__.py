@@ -5,7 +5,8 @@
 
 ``<module>.<job>`` names a function of ``strata.jobs.<module>`` taking a Spark
 session and the folder of delivered tables.  The result is shown, or written
-as Parquet with ``--out`` (replacing that folder's contents).
+as Parquet with ``--out`` to a folder that does not exist yet.  Jobs that write
+tables keep them in their default project, or in the one named by ``--project``.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", help="<module>.<function>, e.g. silver.bronze_to_silver")
     parser.add_argument("data_dir", help="folder holding the delivered tables")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
-    parser.add_argument("--out", help="write the result as Parquet to this folder")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
+    parser.add_argument("--project", help="project whose tables the job writes")
     args = parser.parse_args(argv)
 
     module_name, _, function_name = args.job.rpartition(".")
@@ -29,9 +31,9 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("job must look like <module>.<function>")
     job = getattr(importlib.import_module(f"strata.jobs.{module_name}"), function_name)
     spark = SparkSession.builder.appName(f"strata {args.job}").getOrCreate()
-    result = job(spark, args.data_dir)
+    result = job(spark, args.data_dir, **({"project": args.project} if args.project else {}))
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

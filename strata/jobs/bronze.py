@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.jobs.common import BATCH_A, BATCH_B, BATCH_DRIFT, bronze_rows, path_of, read, run_project
+from strata.jobs.common import BATCH_A, BATCH_B, BATCH_DRIFT, PROJECT, bronze_rows, path_of, read, titles_in
 from strata.operators.combine import (
     merge_outer as merge_outer_rows,
     rows_in_both,
@@ -22,10 +22,9 @@ from strata.operators.conform import conform
 from strata.operators.profile import top_keys
 from strata.operators.versions import distinct_rows, repeated_rows, rows_and_versions, shared_versions
 from strata.plans import bronze as bronze_plan
-from strata.plans.layout import create_layer, table_name
+from strata.plans.layout import create_layer
 from strata.sources.batches import scan_parquet
-from strata.sources.landing import land_parquet, landing_folder
-from strata.sources.storage import run_dir
+from strata.sources.landing import land_parquet
 from strata.sources.tables import overwrite_table as overwrite_layer_table
 
 BRONZE_COLUMNS = (
@@ -36,11 +35,10 @@ BRONZE_COLUMNS = (
 BRONZE_SQL = "SELECT * FROM title_batch_a UNION ALL BY NAME SELECT * FROM title_batch_b"
 
 
-def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load batches a and b into the bronze table of a fresh project."""
-    project = run_project()
+def bronze_load(spark: SparkSession, data_dir: str, project: str = PROJECT) -> DataFrame:
+    """Load batches a and b into the bronze table of ``project``, replacing its earlier rows."""
     create_layer(spark, project, "bronze", "Batches as delivered")
-    target = table_name(project, "bronze", "titles")
+    (target,) = titles_in(spark, project, "bronze")
     paths = [path_of(data_dir, BATCH_A), path_of(data_dir, BATCH_B)]
     return bronze_plan.load_bronze(spark, paths, target)
 
@@ -64,7 +62,7 @@ WHERE a.t IS NULL OR b.t IS NULL
 """
 
 
-def batch_schema_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_schema_mismatch(spark: SparkSession, data_dir: str, project: str = f"{PROJECT}_rejected") -> DataFrame:
     """Columns of batch a and the drifted batch that make a bronze load of the pair fail.
 
     The load itself is attempted too: it must raise naming those columns and
@@ -73,9 +71,7 @@ def batch_schema_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     first = read(spark, data_dir, BATCH_A).schema
     second = read(spark, data_dir, BATCH_DRIFT).schema
     mismatches = schema_mismatch_frame(spark, first, second)
-    project = run_project()
-    create_layer(spark, project, "bronze")
-    target = table_name(project, "bronze", "titles")
+    (target,) = titles_in(spark, project, "bronze")
     try:
         bronze_plan.load_bronze(spark, [path_of(data_dir, BATCH_A), path_of(data_dir, BATCH_DRIFT)], target)
     except ValueError as error:
@@ -108,11 +104,9 @@ def union_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 OVERWRITE_TABLE_SQL = "SELECT * FROM title_batch_a"
 
 
-def overwrite_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def overwrite_table(spark: SparkSession, data_dir: str, project: str = f"{PROJECT}_replaced") -> DataFrame:
     """Write the drifted batch to a table, then replace it (rows and schema) with batch a."""
-    project = run_project()
-    create_layer(spark, project, "bronze")
-    target = table_name(project, "bronze", "titles")
+    (target,) = titles_in(spark, project, "bronze")
     overwrite_layer_table(read(spark, data_dir, BATCH_DRIFT), target)
     return overwrite_layer_table(read(spark, data_dir, BATCH_A), target)
 
@@ -120,10 +114,9 @@ def overwrite_table(spark: SparkSession, data_dir: str) -> DataFrame:
 RAW_LANDING_COPY_SQL = "SELECT * FROM title_batch_a"
 
 
-def raw_landing_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy batch a into the raw landing folder and read the copy back."""
-    folder = landing_folder(run_dir(spark, "landing"), "titles", "raw", BATCH_A)
-    return land_parquet(read(spark, data_dir, BATCH_A), folder)
+def raw_landing_copy(spark: SparkSession, data_dir: str, project: str = PROJECT) -> DataFrame:
+    """Copy batch a into the raw layer of ``project`` and read the copy back."""
+    return land_parquet(read(spark, data_dir, BATCH_A), project, BATCH_A)
 
 
 UPSERT_BATCH_BY_ID_SQL = f"""
@@ -135,11 +128,9 @@ FROM title_batch_b
 """
 
 
-def upsert_batch_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_batch_by_id(spark: SparkSession, data_dir: str, project: str = f"{PROJECT}_merged") -> DataFrame:
     """Bronze holding batch a, then batch b merged into it by id."""
-    project = run_project()
-    create_layer(spark, project, "bronze")
-    target = table_name(project, "bronze", "titles")
+    (target,) = titles_in(spark, project, "bronze")
     bronze_plan.load_bronze(spark, [path_of(data_dir, BATCH_A)], target)
     return bronze_plan.upsert_bronze(spark, path_of(data_dir, BATCH_B), target)
 
@@ -147,11 +138,9 @@ def upsert_batch_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 BRONZE_APPEND_BATCH_SQL = BRONZE_SQL
 
 
-def bronze_append_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_append_batch(spark: SparkSession, data_dir: str, project: str = f"{PROJECT}_appended") -> DataFrame:
     """Bronze of batch a, then batch b appended; the drifted batch is refused by the column check."""
-    project = run_project()
-    create_layer(spark, project, "bronze")
-    target = table_name(project, "bronze", "titles")
+    (target,) = titles_in(spark, project, "bronze")
     bronze_plan.load_bronze(spark, [path_of(data_dir, BATCH_A)], target)
     try:
         bronze_plan.append_bronze(spark, path_of(data_dir, BATCH_DRIFT), target)

@@ -3,17 +3,16 @@
 A job takes a Spark session and a folder holding the delivered tables
 (``title_batch_a.parquet``, ``title_batch_b.parquet``, ``title_batch_drift.parquet``,
 ``title_arrivals.parquet``, ``layer_plan.parquet``) and returns a DataFrame.
-Jobs that write tables do so in a project of their own, named per run, so
-reruns and concurrent jobs never collide.
+Jobs that write tables take the name of a project to keep them in; a rerun replaces
+the tables of the run before.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.combine import union_strict
+from strata.plans.layout import create_layer, table_name
 from strata.plans.silver import silver_rows
 from strata.sources.batches import scan_parquet, table_path
 
@@ -23,6 +22,9 @@ BATCH_DRIFT = "title_batch_drift"
 ARRIVALS = "title_arrivals"
 LAYER_PLAN = "layer_plan"
 
+# Project of the scheduled jobs.  Jobs that show one step of a load use one of their own.
+PROJECT = "title_catalogue"
+
 # Columns whose values the profiling reports list: the date, the release year, the type and the rating.
 PROFILED_COLUMNS = ["date_added", "release_year", "type", "rating"]
 
@@ -45,6 +47,8 @@ def silver_of_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_rows(bronze_rows(spark, data_dir))
 
 
-def run_project(prefix: str = "titles") -> str:
-    """A project name unique to this run, valid as a layer project name."""
-    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+def titles_in(spark: SparkSession, project: str, *layers: str) -> list[str]:
+    """Name of the ``titles`` table in each of these layers, which are created if absent."""
+    for layer in layers:
+        create_layer(spark, project, layer)
+    return [table_name(project, layer, "titles") for layer in layers]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs import duck_sql
-from strata.jobs.common import BATCH_A, BATCH_B, path_of, run_project
+from strata.jobs.common import BATCH_A, BATCH_B, PROJECT, path_of, titles_in
 from strata.plans import gold as gold_plan
 from strata.plans import silver as silver_plan
 from strata.plans.layout import create_layer, table_name
@@ -21,13 +21,9 @@ FROM ({duck_sql.SILVER}) GROUP BY ALL
 """
 
 
-def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_refresh(spark: SparkSession, data_dir: str, project: str = PROJECT) -> DataFrame:
     """Batches to bronze to silver, then the gold report table built from silver."""
-    project = run_project()
-    for layer in ("bronze", "silver", "gold"):
-        create_layer(spark, project, layer)
-    silver = silver_plan.bronze_to_silver(
-        spark, [path_of(data_dir, BATCH_A), path_of(data_dir, BATCH_B)],
-        table_name(project, "bronze", "titles"), table_name(project, "silver", "titles"),
-    )
+    create_layer(spark, project, "gold")
+    paths = [path_of(data_dir, BATCH_A), path_of(data_dir, BATCH_B)]
+    silver = silver_plan.bronze_to_silver(spark, paths, *titles_in(spark, project, "bronze", "silver"))
     return gold_plan.refresh_gold(silver, table_name(project, "gold", "titles_added"))

@@ -20,12 +20,12 @@ from strata.functions.text import (
     strip_unicode,
 )
 from strata.jobs import duck_sql
-from strata.jobs.common import BATCH_A, BATCH_B, bronze_rows, path_of, read, run_project, silver_of_bronze
+from strata.jobs.common import BATCH_A, BATCH_B, PROJECT, bronze_rows, path_of, read, silver_of_bronze, titles_in
 from strata.operators.clean import fill_missing as fill_missing_rows
 from strata.operators.profile import filter_equals
 from strata.plans import bronze as bronze_plan
 from strata.plans import silver as silver_plan
-from strata.plans.layout import create_layer, table_name, use_layer as use_layer_schema
+from strata.plans.layout import use_layer as use_layer_schema
 
 
 STRIP_TEXT_SQL = f"SELECT id, date_added, {duck_sql.strip_sql('date_added')} AS stripped FROM title_batch_a"
@@ -105,13 +105,9 @@ def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 SILVER_CLEAN_SQL = duck_sql.SILVER
 
 
-def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_clean(spark: SparkSession, data_dir: str, project: str = PROJECT) -> DataFrame:
     """Bronze of batches a and b written, then the silver table built from it and read back."""
-    project = run_project()
-    create_layer(spark, project, "bronze")
-    create_layer(spark, project, "silver")
-    bronze = table_name(project, "bronze", "titles")
-    silver = table_name(project, "silver", "titles")
+    bronze, silver = titles_in(spark, project, "bronze", "silver")
     bronze_plan.load_bronze(spark, [path_of(data_dir, BATCH_A), path_of(data_dir, BATCH_B)], bronze)
     return silver_plan.build_silver(spark, bronze, silver)
 
@@ -119,49 +115,66 @@ def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 BRONZE_TO_SILVER_SQL = duck_sql.SILVER
 
 
-def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_to_silver(spark: SparkSession, data_dir: str, project: str = PROJECT) -> DataFrame:
     """Batches to bronze to silver in one call; returns silver as read back."""
-    project = run_project()
-    create_layer(spark, project, "bronze")
-    create_layer(spark, project, "silver")
+    bronze, silver = titles_in(spark, project, "bronze", "silver")
     paths = [path_of(data_dir, BATCH_A), path_of(data_dir, BATCH_B)]
-    bronze = table_name(project, "bronze", "titles")
-    silver = table_name(project, "silver", "titles")
     return silver_plan.bronze_to_silver(spark, paths, bronze, silver)
 
 
 SILVER_INCREMENTAL_SQL = duck_sql.SILVER
 
 
-def silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_incremental(spark: SparkSession, data_dir: str, project: str = f"{PROJECT}_appended") -> DataFrame:
     """Silver built from batch a; batch b appended to bronze; silver brought up to date."""
-    project = run_project()
-    create_layer(spark, project, "bronze")
-    create_layer(spark, project, "silver")
-    bronze = table_name(project, "bronze", "titles")
-    silver = table_name(project, "silver", "titles")
+    bronze, silver = titles_in(spark, project, "bronze", "silver")
     bronze_plan.load_bronze(spark, [path_of(data_dir, BATCH_A)], bronze)
     silver_plan.build_silver(spark, bronze, silver)
     bronze_plan.append_bronze(spark, path_of(data_dir, BATCH_B), bronze)
     return silver_plan.refresh_silver(spark, bronze, silver)
 
 
+WITHDRAW_BATCH_SQL = f"SELECT {duck_sql.silver_select(duck_sql.COLUMNS)} FROM title_batch_a"
+
+
+def withdraw_batch(spark: SparkSession, data_dir: str, project: str = f"{PROJECT}_withdrawn") -> DataFrame:
+    """Silver of batches a and b after batch b was taken back out of both layers."""
+    bronze, silver = titles_in(spark, project, "bronze", "silver")
+    paths = [path_of(data_dir, BATCH_A), path_of(data_dir, BATCH_B)]
+    silver_plan.bronze_to_silver(spark, paths, bronze, silver)
+    return bronze_plan.withdraw_delivery(spark, paths[1], bronze, silver)
+
+
+CONFIGURED_REFRESH_SQL = duck_sql.SILVER
+
+
+def configured_refresh(spark: SparkSession, data_dir: str, bronze_table: str | None = None,
+                       silver_table: str | None = None) -> DataFrame:
+    """Two scheduled runs into tables under full names (catalog.schema.table), the second with one more batch.
+
+    The schemas must exist; without names, the tables lie in a project of this job.
+    """
+    if not (bronze_table and silver_table):
+        names = titles_in(spark, f"{PROJECT}_scheduled", "bronze", "silver")
+        bronze_table, silver_table = (f"spark_catalog.{name}" for name in names)
+    paths = [path_of(data_dir, BATCH_A), path_of(data_dir, BATCH_B)]
+    for delivered in (paths[:1], paths):
+        silver_plan.bronze_to_silver(spark, delivered, bronze_table, silver_table)
+    return spark.read.table(silver_table)
+
+
 USE_LAYER_SQL = duck_sql.SILVER
 
 
-def use_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def use_layer(spark: SparkSession, data_dir: str, project: str = PROJECT) -> DataFrame:
     """Read the unqualified name ``titles`` with the silver layer selected.
 
     Both layers of one project hold a ``titles`` table; the previous current
     schema is restored afterwards.  The name is resolved when the DataFrame is
     created, so the result keeps reading the silver table after the switch back.
     """
-    project = run_project()
-    create_layer(spark, project, "bronze")
-    create_layer(spark, project, "silver")
     paths = [path_of(data_dir, BATCH_A), path_of(data_dir, BATCH_B)]
-    silver_plan.bronze_to_silver(spark, paths, table_name(project, "bronze", "titles"),
-                                 table_name(project, "silver", "titles"))
+    silver_plan.bronze_to_silver(spark, paths, *titles_in(spark, project, "bronze", "silver"))
     before = spark.catalog.currentDatabase()
     with use_layer_schema(spark, project, "silver"):
         rows = spark.read.table("titles")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.combine import check_union, union_strict, upsert_by_key
+from strata.operators.combine import union_strict, upsert_by_key
 from strata.sources.batches import batch_id_of, scan_batches, scan_parquet
 from strata.sources.tables import (
     BATCH_COLUMN,
@@ -20,7 +20,8 @@ from strata.sources.tables import (
     loaded_batches,
     physical_table,
     replace_batches,
-    replace_with_batches,
+    rewrite_batches,
+    withdraw_batches,
 )
 
 
@@ -47,22 +48,26 @@ def load_bronze(spark: SparkSession, batch_paths: list[str], table: str, *,
     return replace_batches(spark, table, dict(zip(ids, frames)), combined, format=format)
 
 
+def _check_fits(table: str, held: DataFrame, new: DataFrame) -> None:
+    """Refuse a batch whose columns differ from the table's or hold a type that the table's cannot."""
+    wider = [f.name for f in union_strict(held, new).schema if f.dataType != held.schema[f.name].dataType]
+    if wider:
+        raise ValueError(f"the batch has wider types than {table} in columns: {', '.join(wider)}")
+
+
 def append_bronze(spark: SparkSession, batch_path: str, table: str, *,
                   format: str = "parquet") -> DataFrame:
     """Append one delivery batch to bronze without rewriting earlier batches.
 
     The batch's columns are checked against the table first, and a type that the
     table's cannot hold is refused, so no value changes.  A batch that is
-    already loaded adds nothing; an append that was stopped half-way is
-    redone in full by a rerun, because the batch's partition is overwritten.
+    already loaded adds nothing, also where an upsert has since replaced its
+    rows; an append that was stopped half-way is redone in full by a rerun.
     """
     new = scan_parquet(spark, batch_path)
     batch_id = batch_id_of(batch_path)
     if current_version(spark, table) is not None:
-        held = spark.read.table(table)
-        wider = [f.name for f in union_strict(held, new).schema if f.dataType != held.schema[f.name].dataType]
-        if wider:
-            raise ValueError(f"the batch has wider types than {table} in columns: {', '.join(wider)}")
+        _check_fits(table, spark.read.table(table), new)
         if batch_id in loaded_batches(spark, table):
             return spark.read.table(table)
     return append_batches(spark, table, {batch_id: new}, format=format)
@@ -73,16 +78,31 @@ def upsert_bronze(spark: SparkSession, batch_path: str, table: str, key: str = "
     """Merge a newer batch into bronze by ``key``.
 
     Every row of the newer batch is kept, and earlier rows survive only for
-    keys the newer batch lacks.  The merged rows are written as a new version
-    of the table, so a failure leaves the old one; merging the same batch
-    again gives the same rows.
+    keys the newer batch lacks; null keys never match.  Only batches that hold a
+    key of the newer one are rewritten.  The result is a new version of the
+    table, so a failure leaves the old one; merging the same batch again gives
+    the same rows.
     """
     new = scan_parquet(spark, batch_path)
     batch_id = batch_id_of(batch_path)
+    _check_fits(table, spark.read.table(table), new)
     current = physical_table(spark, table)
-    visible = [c for c in current.columns if c != BATCH_COLUMN]
-    check_union([current.select(*visible), new])
+    keys = new.select(key).distinct()
+    touched = {r[0] for r in current.join(keys, key, "left_semi").select(BATCH_COLUMN).distinct().collect()} | {batch_id}
     merged = upsert_by_key(
-        current, new.withColumn(BATCH_COLUMN, F.lit(batch_id)).select(*current.columns), key
+        current.where(F.col(BATCH_COLUMN).isin(*touched)),
+        new.withColumn(BATCH_COLUMN, F.lit(batch_id)).select(*current.columns), key
     )
-    return replace_with_batches(merged, table, format=format)
+    return rewrite_batches(merged, table, touched, format=format)
+
+
+def withdraw_delivery(spark: SparkSession, batch_path: str, bronze_table: str, silver_table: str) -> DataFrame:
+    """Take a faulty delivery out of bronze and silver; returns silver.
+
+    Rows leave by the batch they came with, so equal rows of other batches stay.
+    Each table changes in one catalog update and an absent batch is fine, so a
+    stopped withdrawal is simply rerun.  The batch can be appended again.
+    """
+    for table in (bronze_table, silver_table):
+        withdraw_batches(spark, table, [batch_id_of(batch_path)])
+    return spark.read.table(silver_table)

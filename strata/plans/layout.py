@@ -160,10 +160,15 @@ def drop_project(spark: SparkSession, project: str) -> None:
     """Drop every layer of ``project`` with all its tables; absent projects are fine.
 
     Layers are matched by exact project name, so ``shop_eu`` survives dropping ``shop``.
+    Layer tables leave the catalog and their files stay.  A project that holds other
+    tables, whose files would go with them, is refused.
     """
-    for p, _, schema, _ in _layer_schemas(spark):
-        if p == project:
-            spark.sql("DROP SCHEMA IF EXISTS IDENTIFIER(:n) CASCADE", args={"n": schema})
+    schemas = [schema for p, _, schema, _ in _layer_schemas(spark) if p == project]
+    owned = [f"{s}.{t.name}" for s in schemas for t in spark.catalog.listTables(s) if t.tableType == "MANAGED"]
+    if owned:
+        raise ValueError(f"drop these tables first, which would lose their files: {', '.join(owned)}")
+    for schema in schemas:
+        spark.sql("DROP SCHEMA IF EXISTS IDENTIFIER(:n) CASCADE", args={"n": schema})
 
 
 @contextmanager

@@ -24,6 +24,7 @@ from strata.sources.tables import (
     physical_table,
     record_source,
     replace_batches,
+    withdraw_batches,
 )
 
 DATE_COLUMNS = ("date_added",)
@@ -66,13 +67,16 @@ def refresh_silver(spark: SparkSession, bronze_table: str, silver_table: str, *,
 
     After appends, only the bronze batches that silver does not hold yet are read
     and cleaned; progress is the set of batch partitions in silver, so a stopped
-    refresh is simply rerun and adds nothing twice.  After a reload or an upsert,
-    which replace bronze's rows, silver is rebuilt.
+    refresh is simply rerun and adds nothing twice.  Batches withdrawn from bronze
+    leave silver too.  After a reload or an upsert, which replace bronze's rows,
+    silver is rebuilt.
     """
     done = set(loaded_batches(spark, silver_table))
     if not done or not built_from_current(spark, silver_table, bronze_table):
         return build_silver(spark, bronze_table, silver_table, date_columns=date_columns, format=format)
-    todo = [b for b in loaded_batches(spark, bronze_table) if b not in done]
+    held = loaded_batches(spark, bronze_table)
+    withdraw_batches(spark, silver_table, done - set(held))
+    todo = [b for b in held if b not in done]
     if todo:
         bronze = physical_table(spark, bronze_table)
         append_batches(spark, silver_table, {b: _cleaned_batch(bronze, b, date_columns) for b in todo},

@@ -1,19 +1,20 @@
-"""The raw landing area: delivered batches copied as Parquet folders."""
+"""The raw landing area: delivered batches copied as Parquet, one folder for each copy."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from strata.plans.layout import create_layer, table_name
+from strata.sources.tables import overwrite_table
 
-def landing_folder(root: str, project: str, layer: str, batch: str) -> str:
-    """Landing folder of one delivered batch: ``<root>/<project>/<layer>/<batch>``."""
-    return f"{root.rstrip('/')}/{project}/{layer}/{batch}"
 
+def land_parquet(df: DataFrame, project: str, batch: str) -> DataFrame:
+    """Copy a delivered batch into the raw layer of ``project``, and read the copy back.
 
-def land_parquet(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``folder``, replacing its files, and read it back.
-
-    Values, types and repeated rows are kept; a second copy replaces the first.
+    The rows go to a new folder under ``layer_data/<project>__raw/<batch>``, and the
+    layer's table ``batch`` then reads that folder alone: a second copy replaces the
+    first, whose files stay for readers still at work.  Values, types and repeated
+    rows are kept.
     """
-    df.write.mode("overwrite").parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    create_layer(df.sparkSession, project, "raw")
+    return overwrite_table(df, table_name(project, "raw", batch))

@@ -1,31 +1,35 @@
 """Layer tables that are replaced safely and appended to idempotently.
 
-A layer table ``db.name`` is a view over a physical table ``db.name__v<id>``.
-Every replacement writes a brand-new physical table first and only then
-repoints the view, so:
+A layer table ``db.name`` is a view over a version table ``db.name__v<id>``.
+All rows are written to new folders first; only then does the catalog name
+them.  So:
 
-* a write that fails (or is interrupted) never touches the rows readers see;
-  the half-written table was created by this call and is dropped again;
+* a write that fails or is stopped never touches the rows that readers see;
 * nothing is renamed or copied, which matters on object stores where a rename
-  is a full copy; the swap is one catalog update;
-* the previous physical table is dropped after the swap.
+  is a full copy; each change is one catalog update;
+* versions share the folders of batches that did not change.
 
-Physical tables written by batch are partitioned by the hidden column
-``_batch``.  Appending a batch is a static-partition ``INSERT OVERWRITE`` of
-that batch's partition, so appending the same batch twice (or rerunning an
-interrupted append) leaves its rows exactly once, and the list of loaded
-batches is the partition list.  The view never shows ``_batch``.
+A table written by batch is partitioned by the hidden column ``_batch``, with
+one folder for each batch.  Appending a batch adds its partition, so the list
+of loaded batches is the partition list.  The view never shows ``_batch``.
 
-The swap is not a transaction across tables and assumes one writer per table.
+Version tables are external: dropping one removes its catalog entry and no
+file.  The version before the current one stays in the catalog, so readers of a
+table that was just replaced can finish.  Rows lie under ``layer_data`` beside
+the schema's own folder; what no version names any more is left to the
+storage's retention rules (:func:`batch_folders` lists what is in use).
+
+The swap assumes one writer per table.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.sources.batches import check_batch_id
 
@@ -39,6 +43,10 @@ def quote(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def split_name(spark: SparkSession, name: str) -> tuple[str, str]:
     """``db.table`` parts of a table name; a bare name uses the current database.
 
@@ -49,7 +57,7 @@ def split_name(spark: SparkSession, name: str) -> tuple[str, str]:
         db, table = name.rsplit(".", 1)
     else:
         db, table = spark.catalog.currentDatabase(), name
-    return db.strip("`"), table.strip("`")
+    return db, table
 
 
 def full_name(db: str, table: str) -> str:
@@ -65,7 +73,7 @@ def _property(spark: SparkSession, name: str, key: str) -> str | None:
 
 
 def current_version(spark: SparkSession, name: str) -> str | None:
-    """Physical table behind layer table ``name``, or None when there is none."""
+    """Version table behind layer table ``name``, or None when there is none."""
     return _property(spark, name, VERSION_PROPERTY)
 
 
@@ -78,7 +86,7 @@ def record_source(spark: SparkSession, name: str, source: str) -> None:
 
 
 def built_from_current(spark: SparkSession, name: str, source: str) -> bool:
-    """Whether ``source`` was at most appended to since ``name`` was built from it."""
+    """Whether ``source`` only gained or lost whole batches since ``name`` was built from it."""
     recorded = _property(spark, name, SOURCE_PROPERTY)
     return recorded is not None and recorded == current_version(spark, source)
 
@@ -87,34 +95,39 @@ def _new_version(table: str) -> str:
     return f"{table}{_VERSION_MARK}{uuid.uuid4().hex[:16]}"
 
 
-def _publish(spark: SparkSession, db: str, table: str, version: str) -> None:
-    """Point view ``db.table`` at physical table ``version``; drop what it replaced."""
+def _new_folder(spark: SparkSession, db: str, table: str) -> str:
+    """A new folder for rows of ``db.table``, outside the schema's own folder, which goes with the schema."""
+    location = spark.catalog.getDatabase(quote(db)).locationUri.rstrip("/")
+    parent = location if db == "default" else location.rsplit("/", 1)[0]
+    return f"{parent}/layer_data/{db}/{table}/{uuid.uuid4().hex}"
+
+
+def _publish(spark: SparkSession, db: str, table: str, version: str) -> DataFrame:
+    """Point view ``db.table`` at ``version`` and read it; versions before the last one leave the catalog."""
     previous = current_version(spark, f"{db}.{table}")
     target = full_name(db, table)
-    if previous is None and spark.catalog.tableExists(full_name(db, table)):
-        # A plain table or view of that name is being replaced by this layer table.
-        kind = "VIEW" if spark.catalog.getTable(full_name(db, table)).tableType == "VIEW" else "TABLE"
-        spark.sql(f"DROP {kind} IF EXISTS {target}")
-    physical = spark.read.table(full_name(db, version))
-    columns = ", ".join(quote(c) for c in physical.columns if c != BATCH_COLUMN)
+    if previous is None and spark.catalog.tableExists(target):
+        # A plain table or view has this name.  A table keeps its rows under another one.
+        if spark.catalog.getTable(target).tableType == "VIEW":
+            spark.sql(f"DROP VIEW {target}")
+        else:
+            spark.sql(f"ALTER TABLE {target} RENAME TO {full_name(db, f'{table}__before_{uuid.uuid4().hex[:8]}')}")
+    columns = ", ".join(quote(c) for c in spark.read.table(full_name(db, version)).columns if c != BATCH_COLUMN)
     spark.sql(
         f"CREATE OR REPLACE VIEW {target} "
         f"TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version}') "
         f"AS SELECT {columns} FROM {full_name(db, version)}"
     )
-    if previous and previous != version:
-        spark.sql(f"DROP TABLE IF EXISTS {full_name(db, previous)}")
+    _forget_versions(spark, db, table, keep={version, previous})
+    return spark.read.table(target)
 
 
-def _write_new(df: DataFrame, db: str, version: str, fmt: str, partition_by: tuple[str, ...]) -> None:
-    writer = df.write.format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    try:
-        writer.saveAsTable(full_name(db, version))
-    except BaseException:
-        df.sparkSession.sql(f"DROP TABLE IF EXISTS {full_name(db, version)}")
-        raise
+def _forget_versions(spark: SparkSession, db: str, table: str, keep: set[str | None]) -> None:
+    """Drop the catalog entries of other versions of ``db.table``, half-made ones included; files stay."""
+    for row in spark.sql(f"SHOW TABLES IN {quote(db)} LIKE {_text(table + _VERSION_MARK + '*')}").collect():
+        name = full_name(db, row.tableName)
+        if row.tableName not in keep and spark.catalog.getTable(name).tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def overwrite_table(df: DataFrame, name: str, *, format: str = "parquet") -> DataFrame:
@@ -125,99 +138,104 @@ def overwrite_table(df: DataFrame, name: str, *, format: str = "parquet") -> Dat
     spark = df.sparkSession
     db, table = split_name(spark, name)
     version = _new_version(table)
-    _write_new(df, db, version, format, ())
-    _publish(spark, db, table, version)
-    return spark.read.table(full_name(db, table))
+    df.write.format(format).option("path", _new_folder(spark, db, table)).saveAsTable(full_name(db, version))
+    return _publish(spark, db, table, version)
 
 
-def replace_with_batches(df: DataFrame, name: str, *, format: str = "parquet") -> DataFrame:
-    """Replace layer table ``name`` with rows that carry their own ``_batch`` column.
+def _write_batch(df: DataFrame, schema: T.StructType, db: str, table: str, fmt: str) -> str:
+    """Write a batch with ``schema``'s columns (by name, never by position) and types; returns its folder."""
+    folder = _new_folder(df.sparkSession, db, table)
+    columns = [F.col(quote(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != BATCH_COLUMN]
+    df.select(*columns).write.format(fmt).save(folder)
+    return folder
 
-    Used when rows of several batches are rewritten together (an upsert);
-    the write is partitioned by ``_batch`` like a batch-by-batch load.
-    """
-    spark = df.sparkSession
-    db, table = split_name(spark, name)
-    version = _new_version(table)
-    _write_new(df, db, version, format, (BATCH_COLUMN,))
-    _publish(spark, db, table, version)
-    return spark.read.table(full_name(db, table))
+
+def _partition(batch_id: str) -> str:
+    return f"PARTITION ({BATCH_COLUMN} = '{check_batch_id(batch_id)}')"
 
 
-def _create_partitioned(spark: SparkSession, db: str, version: str, schema_of: DataFrame, fmt: str) -> None:
-    """Create an empty physical table with ``schema_of``'s columns plus ``_batch`` (catalog only)."""
-    columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema_of.schema.fields)
+def _publish_batches(spark: SparkSession, db: str, table: str, schema: T.StructType,
+                     folders: Mapping[str, str], fmt: str) -> DataFrame:
+    """A new version of ``db.table`` that holds the given batches where they are."""
+    version = _new_version(table)
+    columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields if f.name != BATCH_COLUMN)
     spark.sql(
-        f"CREATE TABLE {full_name(db, version)} ({columns}, {BATCH_COLUMN} string) "
-        f"USING {fmt} PARTITIONED BY ({BATCH_COLUMN})"
+        f"CREATE TABLE {full_name(db, version)} ({columns}, {BATCH_COLUMN} string) USING {fmt} "
+        f"PARTITIONED BY ({BATCH_COLUMN}) LOCATION {_text(_new_folder(spark, db, table))}"
     )
+    _add_partitions(spark, full_name(db, version), folders)
+    return _publish(spark, db, table, version)
 
 
-def _align(df: DataFrame, target: DataFrame) -> DataFrame:
-    """Columns of ``df`` in ``target``'s order and types (by name, never by position)."""
-    cols = []
-    for field in target.schema.fields:
-        if field.name == BATCH_COLUMN:
-            continue
-        cols.append(F.col(quote(field.name)).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
-
-
-def _insert_batch(spark: SparkSession, db: str, version: str, df: DataFrame, batch_id: str) -> None:
-    physical = spark.read.table(full_name(db, version))
-    view = f"strata_insert_{uuid.uuid4().hex}"
-    _align(df, physical).createOrReplaceTempView(view)
-    try:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {full_name(db, version)} "
-            f"PARTITION ({BATCH_COLUMN} = '{check_batch_id(batch_id)}') "
-            f"SELECT * FROM {quote(view)}"
-        )
-    finally:
-        spark.catalog.dropTempView(view)
+def _add_partitions(spark: SparkSession, version: str, folders: Mapping[str, str]) -> None:
+    if folders:
+        added = " ".join(f"{_partition(b)} LOCATION {_text(folder)}" for b, folder in folders.items())
+        spark.sql(f"ALTER TABLE {version} ADD {added}")
 
 
 def replace_batches(spark: SparkSession, name: str, batches: Mapping[str, DataFrame],
                     schema_of: DataFrame, *, format: str = "parquet") -> DataFrame:
-    """Replace layer table ``name`` with the given batches, one partition each.
+    """Replace layer table ``name`` with the given batches.
 
     ``schema_of`` fixes the table's columns and types (for example the checked
-    union of the batches).  Each batch is inserted into its own static
-    partition, so the write needs no sort or shuffle by batch.
+    union of the batches).  Each batch is written on its own, so the write needs
+    no sort or shuffle by batch.
     """
     db, table = split_name(spark, name)
-    version = _new_version(table)
-    _create_partitioned(spark, db, version, schema_of, format)
-    try:
-        for batch_id, df in batches.items():
-            _insert_batch(spark, db, version, df, batch_id)
-    except BaseException:
-        spark.sql(f"DROP TABLE IF EXISTS {full_name(db, version)}")
-        raise
-    _publish(spark, db, table, version)
-    return spark.read.table(full_name(db, table))
+    folders = {b: _write_batch(df, schema_of.schema, db, table, format) for b, df in batches.items()}
+    return _publish_batches(spark, db, table, schema_of.schema, folders, format)
 
 
 def append_batches(spark: SparkSession, name: str, batches: Mapping[str, DataFrame],
                    schema_of: DataFrame | None = None, *, format: str = "parquet") -> DataFrame:
     """Add batches to layer table ``name`` without rewriting its other batches.
 
-    A batch already present is overwritten with the same rows, so repeating an
-    append (or rerunning one that was stopped) adds nothing twice.  When the
-    table does not exist yet it is created from ``schema_of``.
+    A batch already present is replaced, so repeating an append adds nothing
+    twice.  A table that does not exist yet is created from ``schema_of``.
     """
     db, table = split_name(spark, name)
     version = current_version(spark, name)
     if version is None:
-        if schema_of is None:
-            schema_of = next(iter(batches.values()))
-        return replace_batches(spark, name, batches, schema_of, format=format)
-    for batch_id, df in batches.items():
-        _insert_batch(spark, db, version, df, batch_id)
-    spark.catalog.refreshTable(full_name(db, version))
+        return replace_batches(spark, name, batches, schema_of or next(iter(batches.values())), format=format)
+    held = physical_table(spark, name)
+    if BATCH_COLUMN not in held.columns:
+        raise ValueError(f"{name} was not written by batch")
+    folders = {b: _write_batch(df, held.schema, db, table, format) for b, df in batches.items()}
+    present = set(loaded_batches(spark, name))
+    target = full_name(db, version)
+    for batch_id in present & folders.keys():
+        spark.sql(f"ALTER TABLE {target} {_partition(batch_id)} SET LOCATION {_text(folders[batch_id])}")
+    _add_partitions(spark, target, {b: f for b, f in folders.items() if b not in present})
+    spark.catalog.refreshTable(target)
     return spark.read.table(full_name(db, table))
 
 
+def rewrite_batches(rows: DataFrame, name: str, batches: Iterable[str], *, format: str = "parquet") -> DataFrame:
+    """Replace some batches of layer table ``name`` with ``rows``, which carry their own ``_batch``.
+
+    A listed batch without rows stays loaded and empty.  Files of other batches are
+    shared with the version before and not read.
+    """
+    spark = rows.sparkSession
+    db, table = split_name(spark, name)
+    schema = physical_table(spark, name).schema
+    folder = _new_folder(spark, db, table)
+    columns = [F.col(quote(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields]
+    rows.select(*columns).write.format(format).partitionBy(BATCH_COLUMN).save(folder)
+    rewritten = {b: f"{folder}/{BATCH_COLUMN}={check_batch_id(b)}" for b in batches}
+    return _publish_batches(spark, db, table, schema, batch_folders(spark, name) | rewritten, format)
+
+
+def withdraw_batches(spark: SparkSession, name: str, batches: Iterable[str]) -> None:
+    """Take whole batches out of layer table ``name``; they count as not loaded.  Absent ones are fine."""
+    gone = sorted(set(batches) & set(loaded_batches(spark, name)))
+    if gone:
+        db, _ = split_name(spark, name)
+        version = full_name(db, current_version(spark, name))
+        spark.sql(f"ALTER TABLE {version} DROP IF EXISTS {', '.join(map(_partition, gone))}")
+        spark.catalog.refreshTable(version)
+
+
 def loaded_batches(spark: SparkSession, name: str) -> list[str]:
     """Ids of the batches held by layer table ``name`` (catalog metadata only); none if it was not written by batch."""
     version = current_version(spark, name)
@@ -225,12 +243,22 @@ def loaded_batches(spark: SparkSession, name: str) -> list[str]:
         return []
     db, _ = split_name(spark, name)
     rows = spark.sql(f"SHOW PARTITIONS {full_name(db, version)}").collect()
-    prefix = BATCH_COLUMN + "="
-    return sorted(r[0][len(prefix):] for r in rows if r[0].startswith(prefix))
+    return sorted(r[0].removeprefix(f"{BATCH_COLUMN}=") for r in rows)
+
+
+def batch_folders(spark: SparkSession, name: str) -> dict[str, str]:
+    """The folder of each batch of layer table ``name`` (catalog metadata only)."""
+    db, _ = split_name(spark, name)
+    folders = {}
+    for batch_id in loaded_batches(spark, name):
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {full_name(db, current_version(spark, name))} {_partition(batch_id)}")
+        # The partition's own location stands before that of its table.
+        folders[batch_id] = next(r.data_type for r in described.collect() if r.col_name == "Location")
+    return folders
 
 
 def physical_table(spark: SparkSession, name: str) -> DataFrame:
-    """The physical rows of layer table ``name``, including ``_batch``."""
+    """The rows of layer table ``name`` with ``_batch``, if it was written by batch."""
     version = current_version(spark, name)
     if version is None:
         raise ValueError(f"{name} is not a layer table")
@@ -239,11 +267,11 @@ def physical_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Drop layer table ``name`` and its physical table, if they exist."""
+    """Drop layer table ``name`` and its versions from the catalog, if they exist; files stay."""
     db, table = split_name(spark, name)
-    version = current_version(spark, name)
-    if version is None:
-        spark.sql(f"DROP TABLE IF EXISTS {full_name(db, table)}")
+    if not spark.catalog.tableExists(full_name(db, table)):
         return
-    spark.sql(f"DROP VIEW IF EXISTS {full_name(db, table)}")
-    spark.sql(f"DROP TABLE IF EXISTS {full_name(db, version)}")
+    if current_version(spark, name) is None:
+        raise ValueError(f"{name} is not a layer table")
+    spark.sql(f"DROP VIEW {full_name(db, table)}")
+    _forget_versions(spark, db, table, keep=set())

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from strata.sources.landing import land_parquet, landing_folder
+from strata.sources.landing import land_parquet
 from strata.plans import bronze as bronze_plan
 from strata.plans import layout
 from strata.plans import silver as silver_plan
-from strata.sources.storage import run_dir
 from tests.compare import rows_of
 
 
@@ -64,7 +63,9 @@ def test_layer_setup_twice(spark, small_dir):
 
 
 def test_landing_copy_twice(spark, small_dir):
-    folder = landing_folder(run_dir(spark, "landing"), "titles", "raw", "title_batch_a")
+    project = _project(spark)
     batch = spark.read.parquet(_paths(small_dir)[0])
-    once = rows_of(land_parquet(batch, folder))
-    assert rows_of(land_parquet(batch, folder)) == once == rows_of(batch)
+    first = land_parquet(batch, project, "title_batch_a")
+    once = rows_of(first)
+    assert rows_of(land_parquet(batch, project, "title_batch_a")) == once == rows_of(batch) == rows_of(first)
+    assert land_parquet(batch.limit(0), project, "title_batch_a").count() == 0

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from strata.plans import bronze as bronze_plan
 from strata.plans import silver as silver_plan
-from strata.plans.layout import create_layer, table_name
+from strata.plans.layout import create_layer, drop_project, table_name
 from strata.sources.tables import (
     append_batches,
+    batch_folders,
     drop_table,
     loaded_batches,
     overwrite_table,
@@ -37,10 +38,13 @@ def test_failed_replacement_keeps_previous_rows(spark, project):
     with pytest.raises(Exception):
         overwrite_table(_failing(spark.range(5).withColumn("w", F.lit(1))), name)
     assert [tuple(r) for r in spark.read.table(name).collect()] == [(1, "a")]
+    before = spark.read.table(name)
     replaced = overwrite_table(spark.range(2).withColumn("w", F.lit(1)), name)
     assert replaced.columns == ["id", "w"] and replaced.count() == 2
+    assert [tuple(r) for r in before.collect()] == [(1, "a")]  # readers of a replaced table can finish
+    overwrite_table(spark.range(1), name)
     tables = [r.tableName for r in spark.sql(f"SHOW TABLES IN {project}__bronze").collect()]
-    assert len([t for t in tables if t.startswith("t__v")]) == 1
+    assert len([t for t in tables if t.startswith("t__v")]) == 2  # the current version and the one before
 
 
 def test_appends_are_idempotent(spark, project):
@@ -135,6 +139,57 @@ def test_replacing_a_plain_table_or_view(spark, project):
     plain = table_name(project, "bronze", "plain")
     spark.range(2).write.saveAsTable(plain)
     assert overwrite_table(spark.range(5), plain).count() == 5
+    kept = [r.tableName for r in spark.sql(f"SHOW TABLES IN {project}__bronze LIKE 'plain__before*'").collect()]
+    assert spark.read.table(f"{project}__bronze.{kept[0]}").count() == 2
+    with pytest.raises(ValueError, match="plain__before"):
+        drop_project(spark, project)
     view = table_name(project, "bronze", "someview")
     spark.sql(f"CREATE VIEW {view} AS SELECT 1 AS id")
     assert overwrite_table(spark.range(3), view).count() == 3
+
+
+def _delivery(spark, tmp_path, name, rows):
+    path = str(tmp_path / f"{name}.parquet")
+    spark.createDataFrame(rows, "id bigint, date_added string").write.parquet(path)
+    return path
+
+
+def _rows(spark, table):
+    return sorted(tuple(r) for r in spark.read.table(table).collect())
+
+
+def test_an_upsert_rewrites_only_batches_that_hold_its_ids(spark, project, tmp_path):
+    table = table_name(project, "bronze", "t")
+    one, two, new = (_delivery(spark, tmp_path, n, rows) for n, rows in
+                     {"one": [(1, "a"), (1, "b")], "two": [(2, "a"), (None, "n")], "new": [(1, "c"), (1, "c")]}.items())
+    bronze_plan.load_bronze(spark, [one, two], table)
+    before = batch_folders(spark, table)
+    failing = str(tmp_path / "broken.parquet")
+    spark.createDataFrame([(1, "a", 1)], "id bigint, date_added string, more int").write.parquet(failing)
+    with pytest.raises(ValueError, match="more"):
+        bronze_plan.upsert_bronze(spark, failing, table)
+    assert batch_folders(spark, table) == before
+    for _ in range(2):
+        bronze_plan.upsert_bronze(spark, new, table)
+        assert spark.read.table(table).where("id = 1").count() == 2 and spark.read.table(table).count() == 4
+    after = batch_folders(spark, table)
+    kept = {b for b in before if after[b] == before[b]}
+    assert [b.rsplit("-", 1)[0] for b in kept] == ["two"]
+    # Batch one has no rows left, but it is still loaded.
+    bronze_plan.append_bronze(spark, one, table)
+    assert spark.read.table(table).count() == 4
+
+
+def test_a_withdrawn_batch_leaves_other_rows_and_can_return(spark, project, tmp_path):
+    bronze, silver = table_name(project, "bronze", "t"), table_name(project, "silver", "t")
+    good, faulty = _delivery(spark, tmp_path, "good", [(1, "2017"), (1, "2017")]), _delivery(spark, tmp_path, "faulty", [(1, "2017")])
+    silver_plan.bronze_to_silver(spark, [good, faulty], bronze, silver)
+    start = _rows(spark, bronze), _rows(spark, silver)
+    for _ in range(2):
+        bronze_plan.withdraw_delivery(spark, faulty, bronze, silver)
+        assert _rows(spark, bronze) == [(1, "2017")] * 2 and _rows(spark, silver) == [("1", "2017-01-01")] * 2
+    bronze_plan.append_bronze(spark, faulty, bronze)
+    silver_plan.refresh_silver(spark, bronze, silver)
+    assert (_rows(spark, bronze), _rows(spark, silver)) == start
+    bronze_plan.withdraw_batches(spark, bronze, loaded_batches(spark, bronze)[:1])
+    assert silver_plan.refresh_silver(spark, bronze, silver).count() == spark.read.table(bronze).count()
