@@ -7,6 +7,7 @@
 session and the folder of delivered tables.  The result is shown, or written
 as Parquet with ``--out`` to a folder that does not exist yet.  Jobs that write
 tables keep them in their default project, or in the one named by ``--project``.
+Stream jobs resume in the folder named by ``--sink``; without it they start anew.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--project", help="project whose tables the job writes")
+    parser.add_argument("--sink", help="folder for a stream job's rows and progress")
     args = parser.parse_args(argv)
 
     module_name, _, function_name = args.job.rpartition(".")
@@ -31,7 +33,8 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("job must look like <module>.<function>")
     job = getattr(importlib.import_module(f"strata.jobs.{module_name}"), function_name)
     spark = SparkSession.builder.appName(f"strata {args.job}").getOrCreate()
-    result = job(spark, args.data_dir, **({"project": args.project} if args.project else {}))
+    options = {k: v for k, v in (("project", args.project), ("sink", args.sink)) if v}
+    result = job(spark, args.data_dir, **options)
     if args.out:
         result.write.parquet(args.out)
     else:

@@ -137,21 +137,7 @@ CLEANING_IMPACT_SQL = f"WITH bronze AS ({_BRONZE}), silver AS ({duck_sql.SILVER}
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column: bronze nulls, silver sentinels, distinct values before and after cleaning."""
-    bronze = bronze_rows(spark, data_dir)
-    silver = silver_of_bronze(spark, data_dir)
-    before = profile.column_nulls_and_distincts(bronze).select(
-        "column_name",
-        F.col("null_count").alias("null_before"),
-        (F.col("distinct_count") + F.when(F.col("null_count") > 0, 1).otherwise(0))
-        .cast("bigint").alias("distinct_before"),
-    )
-    after = profile.sentinel_profile(silver, {"date_added": NO_DATE_SENTINEL}, MISSING_SENTINEL).select(
-        "column_name", F.col("sentinel_count").alias("sentinel_after"),
-        F.col("distinct_count").alias("distinct_after"),
-    )
-    # Both sides hold one row per column.
-    joined = before.join(F.broadcast(after), "column_name")
-    return joined.select("column_name", "null_before", "sentinel_after", "distinct_before", "distinct_after")
+    return profile.cleaning_figures(bronze_rows(spark, data_dir))
 
 
 SENTINEL_TOKENS = [MISSING_SENTINEL, NO_DATE_SENTINEL] + [t for t in NULL_TOKENS if t]

@@ -197,13 +197,19 @@ def filter_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_equals(rows, "date_added", NO_DATE_SENTINEL)
 
 
+def _raw_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw date_added values of both batches with their rows, so that each text is parsed once."""
+    return bronze_rows(spark, data_dir).groupBy("date_added").agg(F.count(F.lit(1)).alias("rows"))
+
+
 DISTINCT_CLEAN_DATES_SQL = f"SELECT date_added, count(*) AS rows FROM ({duck_sql.SILVER}) GROUP BY date_added"
 
 
 def distinct_clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct silver date_added values with their row counts."""
-    silver = silver_of_bronze(spark, data_dir)
-    return silver.groupBy("date_added").agg(F.count(F.lit(1)).alias("rows"))
+    cleaned = with_parsed_date(_raw_dates(spark, data_dir), "date_added", "date_added",
+                               as_text=True, sentinel=NO_DATE_SENTINEL)
+    return cleaned.groupBy("date_added").agg(F.sum("rows").alias("rows"))
 
 
 DATE_REJECTS_SQL = f"""
@@ -214,14 +220,8 @@ WHERE {duck_sql.date_sql('date_added')} IS NULL GROUP BY date_added
 
 def date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw date_added texts that cleaning turned into noIns, with their row counts."""
-    bronze = bronze_rows(spark, data_dir).select("date_added")
-    parsed = with_parsed_date(bronze, "date_added", "parsed")
-    # Rejections are counted per raw value and filtered after the aggregate, so
-    # the parser runs once per row instead of again inside a pushed-down filter.
-    per_raw = parsed.groupBy(F.col("date_added").alias("raw_date_added")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("parsed").isNull()).alias("rejected")
-    )
-    return per_raw.where(F.col("rejected") > 0).select("raw_date_added", "rows")
+    parsed = with_parsed_date(_raw_dates(spark, data_dir), "date_added", "parsed")
+    return parsed.where(F.col("parsed").isNull()).select(F.col("date_added").alias("raw_date_added"), "rows")
 
 
 def date_shape_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,11 +233,10 @@ def date_shape_census(spark: SparkSession, data_dir: str) -> DataFrame:
     or out-of-range dates.  ``padded_rows`` counts values with surrounding
     whitespace and ``distinct_values`` the distinct raw texts.
     """
-    bronze = bronze_rows(spark, data_dir).select("date_added")
-    staged = bronze.withColumn("_norm", normalise_date_text("date_added"))
+    staged = _raw_dates(spark, data_dir).withColumn("_norm", normalise_date_text("date_added"))
     staged = staged.withColumn("_marked", mark_month("_norm"))
     parsed = staged.select(
-        "date_added", date_shape("_marked").alias("_shape"),
+        "date_added", "rows", date_shape("_marked").alias("_shape"),
         date_from_canonical(canonical_date_text("_marked")).alias("_parsed"),
     )
     stripped = strip_unicode("date_added")
@@ -247,10 +246,10 @@ def date_shape_census(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.lit("unrecognised"))
     )
     return parsed.groupBy(shape.alias("shape")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count("_parsed").alias("parsed_rows"),
-        F.count_if(F.col("date_added").isNotNull() & (stripped != F.col("date_added"))).alias("padded_rows"),
-        F.count_distinct("date_added").alias("distinct_values"),
+        F.sum("rows").alias("rows"),
+        F.sum(F.when(F.col("_parsed").isNotNull(), F.col("rows")).otherwise(0)).alias("parsed_rows"),
+        F.sum(F.when(stripped != F.col("date_added"), F.col("rows")).otherwise(0)).alias("padded_rows"),
+        F.count("date_added").alias("distinct_values"),
     )
 
 
