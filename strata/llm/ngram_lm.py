@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import os
-import tempfile
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +22,8 @@ from strata.sources.storage import run_dir
 FILE_TOKENS = 2_000_000
 #: Documents that a worker splits into words at once, and n-grams that it counts before it sends them on.
 SLICE_DOCS, HELD_KEYS = 1_000, 6_000_000
+#: Files of a model that a worker holds in memory where it cannot map them.
+HELD_FILES = 64
 #: Words whose statistics share a file.
 WORD_BITS = 20
 
@@ -33,36 +35,46 @@ COUNTS = "file int, keys binary, counts binary"
 
 
 def write_array(folder: str, name: str, array: np.ndarray) -> None:
-    """``array`` as a .npy file in a shared folder; a repeated task replaces it by equal content."""
+    """``array`` as a .npy file in a shared folder.
+
+    A repeated task finds the file of its first attempt, which holds the same, and
+    leaves it: not every store lets a file take the place of another.
+    """
     store, path = fs.FileSystem.from_uri(folder)
+    target = f"{path}/{name}.npy"
+    if store.get_file_info(target).type != fs.FileType.NotFound:
+        return
     data = io.BytesIO()
     np.save(data, array)
-    part = f"{path}/{name}.{os.getpid()}.part"
+    part = f"{path}/{name}.{uuid.uuid4().hex}.part"
     with store.open_output_stream(part) as out:
         out.write(data.getbuffer())
-    store.move(part, f"{path}/{name}.npy")
+    store.move(part, target)
 
 
 class SharedArrays:
     """Arrays of a shared folder, memory-mapped when first read.
 
-    A folder that is no mounted path is copied file by file to the worker's own
-    temporary folder, which goes with this object.
+    Files of a folder that is no mounted path cannot be mapped.  They are read into
+    memory, where the HELD_FILES used last stay; nothing is copied to a local disk.
     """
 
     def __init__(self, folder: str):
-        self.folder, self.open, self.copies = folder, {}, None
+        self.folder, self.open = folder, {}
 
     def __getitem__(self, name: str) -> np.ndarray:
-        if name not in self.open:
+        array = self.open.pop(name, None)
+        if array is None:
             store, path = fs.FileSystem.from_uri(f"{self.folder}/{name}.npy")
-            if not isinstance(store, fs.LocalFileSystem):
-                self.copies = self.copies or tempfile.TemporaryDirectory()
-                local = os.path.join(self.copies.name, f"{name}.npy")
-                fs.copy_files(path, local, source_filesystem=store, destination_filesystem=fs.LocalFileSystem())
-                path = local
-            self.open[name] = np.load(path, mmap_mode="r")
-        return self.open[name]
+            if isinstance(store, fs.LocalFileSystem):
+                array = np.load(path, mmap_mode="r")
+            else:
+                while len(self.open) >= HELD_FILES:
+                    del self.open[next(iter(self.open))]
+                with store.open_input_file(path) as file:
+                    array = np.load(io.BytesIO(file.readall()))
+        self.open[name] = array
+        return array
 
 
 def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

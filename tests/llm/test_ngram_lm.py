@@ -1,10 +1,13 @@
 import math
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from pyarrow import fs
 
-from strata.llm.ngram_lm import SharedArrays, _discounts, score_documents, token_scores, train
+from strata.llm.ngram_lm import SharedArrays, _discounts, score_documents, token_scores, train, write_array
 
 TEXTS = ["a b a b c", "A b d", "c c c a b", "", None, "e a b", "d d a", "a c", "b a b", "\x0b f\n"]
 
@@ -77,6 +80,29 @@ def token_scores_with_default_files(model, texts, monkeypatch):
     return scores
 
 
+def test_a_folder_that_cannot_be_mapped(model, tmp_path, monkeypatch):
+    texts = pa.array(TEXTS)
+    mapped = token_scores(model, SharedArrays(model.folder), texts)[0]
+    from_uri = fs.FileSystem.from_uri
+
+    def unmounted(uri):
+        store, path = from_uri(uri)
+        return fs.SubTreeFileSystem("/", store), path.lstrip("/")
+
+    monkeypatch.setattr("strata.llm.ngram_lm.fs.FileSystem", SimpleNamespace(from_uri=unmounted))
+    monkeypatch.setattr("strata.llm.ngram_lm.HELD_FILES", 2)
+    arrays = SharedArrays(model.folder)
+    assert token_scores(model, arrays, texts)[0].tolist() == mapped.tolist()
+    assert len(arrays.open) == 2
+
+
+def test_a_repeated_task_leaves_its_first_file(tmp_path):
+    for _ in range(2):
+        write_array(f"file://{tmp_path}", "numbers", np.arange(3))
+    assert [p.name for p in tmp_path.iterdir()] == ["numbers.npy"]
+    assert SharedArrays(f"file://{tmp_path}")["numbers"].tolist() == [0, 1, 2]
+
+
 def test_empty_tables(documents):
     model = train(documents([]))
     rows = score_documents(documents([(1, "a b"), (None, None)]), model).collect()
