@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.jobs.common import BATCH_A, BATCH_B, BATCH_DRIFT, PROJECT, bronze_rows, path_of, read, titles_in
+from strata.jobs.common import BATCH_A, BATCH_B, BATCH_DRIFT, COUNTRY_CODES, PROJECT, bronze_rows, path_of, read, titles_in
 from strata.operators.combine import (
     merge_outer as merge_outer_rows,
     rows_in_both,
@@ -265,21 +265,26 @@ DRIFT_BATCH_CONFORM_SQL = """
 SELECT id, Title AS title, date_added,
        CASE WHEN TRY_CAST(trim(release_year) AS DOUBLE) = floor(TRY_CAST(trim(release_year) AS DOUBLE))
             THEN CAST(TRY_CAST(trim(release_year) AS DOUBLE) AS BIGINT) END AS release_year,
-       type, rating, director, cast_members, country_code AS country, duration,
+       type, rating, director, cast_members, coalesce(name, country_code) AS country, duration,
        CAST(NULL AS VARCHAR) AS listed_in, description
 FROM title_batch_drift
+LEFT JOIN (SELECT country_code, arg_min(country, country_id) AS name FROM country_codes GROUP BY 1) USING (country_code)
 """
 
 
 def drift_batch_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drifted batch mapped onto batch a's schema, checked to load with batch a.
 
-    ``Title`` becomes ``title``, ``country_code`` carries over into ``country``
-    (as the two-letter code it holds), ``release_year`` text becomes BIGINT,
-    and ``listed_in``, which the drifted batch lacks, is null.
+    ``Title`` becomes ``title``, ``release_year`` text becomes BIGINT, and
+    ``listed_in``, which the drifted batch lacks, is null.  ``country_code`` becomes
+    the country's name, of several the one with the least ``country_id``; a code
+    without a name stays.
     """
     a = read(spark, data_dir, BATCH_A)
     drift = read(spark, data_dir, BATCH_DRIFT)
     conformed = conform(drift, a.schema, {"country_code": "country"})
     union_strict_rows(a.limit(0), conformed)
-    return conformed
+    names = read(spark, data_dir, COUNTRY_CODES).groupBy(F.col("country_code").alias("country")).agg(
+        F.min_by("country", "country_id").alias("name"))
+    named = conformed.join(names, "country", "left").withColumn("country", F.coalesce("name", "country"))
+    return named.select(a.columns)

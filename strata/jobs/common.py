@@ -2,7 +2,7 @@
 
 A job takes a Spark session and a folder holding the delivered tables
 (``title_batch_a.parquet``, ``title_batch_b.parquet``, ``title_batch_drift.parquet``,
-``title_arrivals.parquet``, ``layer_plan.parquet``) and returns a DataFrame.
+``title_arrivals.parquet``, ``layer_plan.parquet``, ``country_codes.parquet``) and returns a DataFrame.
 Jobs that write tables take the name of a project to keep them in; a rerun replaces
 the tables of the run before.
 """
@@ -21,6 +21,7 @@ BATCH_B = "title_batch_b"
 BATCH_DRIFT = "title_batch_drift"
 ARRIVALS = "title_arrivals"
 LAYER_PLAN = "layer_plan"
+COUNTRY_CODES = "country_codes"
 
 # Project of the scheduled jobs.  Jobs that show one step of a load use one of their own.
 PROJECT = "title_catalogue"
