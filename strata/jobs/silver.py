@@ -221,7 +221,9 @@ WHERE {duck_sql.date_sql('date_added')} IS NULL GROUP BY date_added
 def date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw date_added texts that cleaning turned into noIns, with their row counts."""
     parsed = with_parsed_date(_raw_dates(spark, data_dir), "date_added", "parsed")
-    return parsed.where(F.col("parsed").isNull()).select(F.col("date_added").alias("raw_date_added"), "rows")
+    # As in filter_sentinel, the exploded row keeps the filter from copying the parser.
+    rows = parsed.select(F.inline(F.array(F.struct(F.col("date_added").alias("raw_date_added"), "rows", "parsed"))))
+    return rows.where(F.col("parsed").isNull()).drop("parsed")
 
 
 def date_shape_census(spark: SparkSession, data_dir: str) -> DataFrame:

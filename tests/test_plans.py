@@ -57,5 +57,11 @@ def test_union_of_batches_needs_no_shuffle(spark, small_dir):
 
 
 def test_a_filter_on_cleaned_dates_does_not_repeat_the_parser(spark, small_dir):
-    parses = _plan(silver_jobs.distinct_clean_dates(spark, small_dir)).count("regexp_replace")
+    parses = _plan(silver_rows(bronze_rows(spark, small_dir))).count("regexp_replace")
     assert _plan(silver_jobs.filter_sentinel(spark, small_dir)).count("regexp_replace") <= parses
+
+
+def test_date_reports_parse_each_distinct_text_once(spark, small_dir):
+    cleaning = _plan(silver_rows(bronze_rows(spark, small_dir))).count("regexp_replace")
+    for report in (silver_jobs.distinct_clean_dates, silver_jobs.date_rejects):
+        assert _plan(report(spark, small_dir)).count("regexp_replace") <= cleaning

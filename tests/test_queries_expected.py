@@ -188,9 +188,11 @@ def test_drift_batch_conform(spark, odd_dir):
     a = spark.read.parquet(f"{odd_dir}/title_batch_a.parquet")
     assert out.schema == a.schema
     drift = spark.read.parquet(f"{odd_dir}/title_batch_drift.parquet").collect()
+    codes = spark.read.parquet(f"{odd_dir}/country_codes.parquet").where("country_id is not null").collect()
+    names = {r.country_code: r.country for r in sorted(codes, key=lambda r: -r.country_id)}  # the least id wins
     got = sorted((tuple(r) for r in out.collect()), key=str)
     want = sorted(((r.id, r.Title, r.date_added, _whole_number(r.release_year), r.type, r.rating, r.director,
-                    r.cast_members, r.country_code, r.duration, None, r.description) for r in drift), key=str)
+                    r.cast_members, names.get(r.country_code, r.country_code), r.duration, None, r.description) for r in drift), key=str)
     assert got == want
 
 
