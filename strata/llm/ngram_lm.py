@@ -1,4 +1,4 @@
-"""A Kneser-Ney bigram model counted by Spark and read by workers from memory-mapped arrays."""
+"""A Kneser-Ney n-gram model counted by Spark and read by workers from memory-mapped arrays."""
 
 from __future__ import annotations
 
@@ -6,14 +6,14 @@ import io
 import os
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.sources.storage import run_dir
@@ -22,9 +22,11 @@ from strata.sources.storage import run_dir
 FILE_TOKENS = 2_000_000
 #: Documents that a worker splits into words at once, and n-grams that it counts before it sends them on.
 SLICE_DOCS, HELD_KEYS = 1_000, 6_000_000
-#: Files of a model that a worker holds in memory where it cannot map them.
-HELD_FILES = 64
-#: Words whose statistics share a file.
+#: Words of the longest n-grams.
+ORDER = 3
+#: Files of a model that a worker holds in memory where it cannot map them, and that it maps at once.
+HELD_FILES, MAPPED_FILES = 64, 800
+#: N-grams whose statistics share a file, as a power of two.
 WORD_BITS = 20
 
 #: An odd factor scatters keys evenly over 64 bits, and its inverse brings them back.
@@ -66,11 +68,12 @@ class SharedArrays:
         array = self.open.pop(name, None)
         if array is None:
             store, path = fs.FileSystem.from_uri(f"{self.folder}/{name}.npy")
-            if isinstance(store, fs.LocalFileSystem):
+            mapped = isinstance(store, fs.LocalFileSystem)
+            while len(self.open) >= (MAPPED_FILES if mapped else HELD_FILES):
+                del self.open[next(iter(self.open))]
+            if mapped:
                 array = np.load(path, mmap_mode="r")
             else:
-                while len(self.open) >= HELD_FILES:
-                    del self.open[next(iter(self.open))]
                 with store.open_input_file(path) as file:
                     array = np.load(io.BytesIO(file.readall()))
         self.open[name] = array
@@ -106,13 +109,30 @@ def _counted(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
     return all_keys[first], np.add.reduceat(all_counts, first)
 
 
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Sorted numbers as their differences, compressed byte by byte: high bytes are mostly zero."""
+    steps = np.diff(numbers.astype(np.uint64), prepend=np.uint64(0))
+    planes = np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unsqueezed(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd", asbytes=True), np.uint8).reshape(8, n)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _runs(files: np.ndarray | list[int], cuts: np.ndarray | list[int], keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """One row for each of ``files``, with its sorted keys and their counts."""
+    rows = [(int(f), _squeezed(keys[a:b]), counts[a:b].astype(np.uint32).tobytes()) for f, a, b in zip(files, cuts, cuts[1:]) if b > a]
+    f, k, c = zip(*rows, strict=True) if rows else ([], [], [])
+    return pa.RecordBatch.from_arrays([pa.array(f, pa.int32()), pa.array(k, pa.binary()), pa.array(c, pa.binary())], ["file", "keys", "counts"])
+
+
 def _by_file(keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch:
     """One row for each file, which holds the keys that share their first ``bits`` bits."""
     bounds = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else []
-    cuts = [0, *bounds, len(keys)]
-    rows = [(i, keys[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-    files, k, c = zip(*rows, strict=True) if rows else ([], [], [])
-    return pa.RecordBatch.from_arrays([pa.array(files, pa.int32()), pa.array(k, pa.binary()), pa.array(c, pa.binary())], ["file", "keys", "counts"])
+    return _runs(range(1 << bits), [0, *bounds, len(keys)], keys, counts)
 
 
 def _count(docs: DataFrame, keys_of, bits: int) -> DataFrame:
@@ -137,7 +157,7 @@ def _count(docs: DataFrame, keys_of, bits: int) -> DataFrame:
 
 def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return _counted(
-        [np.frombuffer(k.as_buffer(), np.uint64) for k in table.column("keys")],
+        [_unsqueezed(k.as_py()) for k in table.column("keys")],
         [np.frombuffer(c.as_buffer(), np.uint32).astype(np.int64) for c in table.column("counts")],
     )
 
@@ -158,26 +178,170 @@ def _tally(counts: np.ndarray) -> list[int]:
     return [int((counts == i).sum()) for i in (1, 2, 3, 4)]
 
 
+def _write_counts(folder: str, name: str, counts: np.ndarray) -> None:
+    """Counts as single bytes; those of 255 or more are listed with their places."""
+    large = np.flatnonzero(counts >= 255)
+    write_array(folder, name, np.minimum(counts, 255).astype(np.uint8))
+    write_array(folder, f"{name}-large", np.stack([large, counts[large]]))
+
+
+def _read_counts(arrays: SharedArrays, name: str, places: np.ndarray) -> np.ndarray:
+    counts = arrays[name][places].astype(np.int64)
+    large = np.flatnonzero(counts == 255)
+    if len(large):
+        listed = arrays[f"{name}-large"]
+        counts[large] = listed[1][np.searchsorted(listed[0], places[large])]
+    return counts
+
+
+def _write_stats(folder: str, name: str, stats: np.ndarray) -> None:
+    """Rows of five statistics in 16 bits each; rows with larger numbers are listed with their places."""
+    total, once, twice, more, left = stats.T
+    fits = (more == 0) & (once < 16) & (twice < 8) & (left < 256) & (total == once + 2 * twice)
+    write_array(folder, name, np.where(fits, left | once << 8 | twice << 12, 0xFFFF).astype(np.uint16))
+    listed = np.flatnonzero(~fits)
+    write_array(folder, f"{name}-large", np.column_stack([listed, stats[listed]]).astype(np.uint32))
+
+
+def _stats(arrays: SharedArrays, length: int, numbers: np.ndarray) -> np.ndarray:
+    """The five statistics of n-grams of ``length`` words by number; zeros for -1.
+
+    They are: the counts of all words that follow; how many words follow with a
+    count of 1, of 2 and of more; and how many words stand before.
+    """
+    distinct, back = np.unique(numbers, return_inverse=True)
+    out = np.zeros((len(distinct), 5), np.int64)
+    files = distinct >> WORD_BITS
+    cuts = np.flatnonzero(np.concatenate([[True], files[1:] != files[:-1], [True]])) if len(files) else []
+    for a, b in zip(cuts, cuts[1:]):
+        if files[a] < 0:
+            continue
+        name, places = f"stats{length}-{files[a]}", distinct[a:b] & ((1 << WORD_BITS) - 1)
+        try:
+            packed = arrays[name][places].astype(np.int64)
+        except FileNotFoundError:  # a model of no texts
+            continue
+        once, twice = packed >> 8 & 15, packed >> 12
+        rows = np.column_stack([once + 2 * twice, once, twice, np.zeros_like(once), packed & 255])
+        large = np.flatnonzero(packed == 0xFFFF)
+        if len(large):
+            listed = arrays[f"{name}-large"]
+            rows[large] = listed[np.searchsorted(listed[:, 0], places[large]), 1:]
+        out[a:b] = rows
+    return out[back]
+
+
+@dataclass
+class Grams:
+    """The n-grams of ``length`` words, each known by the number of all but its last word, and that word.
+
+    Both make up a key without loss, scattered over its bits.  The first ``bits``
+    bits name the file, the next ones a bucket in it, and only the others are
+    stored.  An n-gram's number is its place in all files; the number behind the
+    last stands for a text's start.
+    """
+
+    length: int
+    shorter: int  # n-grams of one word less
+    words: int
+    bits: int
+    offsets: list[int] = field(default_factory=lambda: [0])
+    off: list[float] = field(default_factory=list)
+
+    def __post_init__(self) -> None:
+        self.word_width = np.uint64(self.words.bit_length())
+        self.width = max(1, self.words.bit_length() + self.shorter.bit_length())
+        if self.width > 64:
+            raise ValueError("an n-gram's key must fit 64 bits")
+
+    @property
+    def size(self) -> int:
+        return self.offsets[-1]
+
+    def keys(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
+        both = before.astype(np.uint64) << self.word_width | words.astype(np.uint64)
+        return (both << np.uint64(64 - self.width)) * np.uint64(SCATTER)
+
+    def parts(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What :meth:`keys` was given."""
+        both = keys * np.uint64(GATHER) >> np.uint64(64 - self.width)
+        return (both >> self.word_width).astype(np.int64), (both & ((np.uint64(1) << self.word_width) - np.uint64(1))).astype(np.int64)
+
+    def _split(self, keys: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
+        rest = keys << np.uint64(self.bits)
+        stored = max(1, self.width - self.bits - bucket_bits)
+        low = rest << np.uint64(bucket_bits) >> np.uint64(64 - stored)
+        return (rest >> np.uint64(64 - bucket_bits)).astype(np.int64), low.astype(np.uint32 if stored <= 32 else np.uint64)
+
+    def write(self, folder: str, file: int, keys: np.ndarray) -> None:
+        bucket_bits = max(1, (len(keys) // 8).bit_length())
+        buckets, low = self._split(keys, bucket_bits)
+        write_array(folder, f"grams{self.length}-{file}", low)
+        write_array(folder, f"buckets{self.length}-{file}", np.searchsorted(buckets, np.arange((1 << bucket_bits) + 1)).astype(np.uint32))
+
+    def read(self, arrays: SharedArrays, file: int, places: np.ndarray) -> np.ndarray:
+        """The keys at ``places`` of a file."""
+        starts, low = arrays[f"buckets{self.length}-{file}"], arrays[f"grams{self.length}-{file}"]
+        bucket_bits = (len(starts) - 1).bit_length() - 1
+        stored = max(1, self.width - self.bits - bucket_bits)
+        buckets = np.searchsorted(starts, places, side="right").astype(np.uint64) - np.uint64(1)
+        rest = buckets << np.uint64(64 - bucket_bits) | low[places].astype(np.uint64) << np.uint64(64 - stored) >> np.uint64(bucket_bits)
+        return rest >> np.uint64(self.bits) | (np.uint64(file << 64 - self.bits) if self.bits else np.uint64(0))
+
+    def keys_at(self, arrays: SharedArrays, numbers: np.ndarray) -> np.ndarray:
+        distinct, back = np.unique(numbers, return_inverse=True)
+        out = np.zeros(len(distinct), np.uint64)
+        cuts = np.searchsorted(distinct, self.offsets)
+        for file in np.flatnonzero(np.diff(cuts)):
+            part = slice(cuts[file], cuts[file + 1])
+            out[part] = self.read(arrays, int(file), distinct[part] - self.offsets[file])
+        return out[back]
+
+    def find(self, arrays: SharedArrays, before: np.ndarray, words: np.ndarray, counted: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's number (-1: unknown) and, if ``counted``, its stored count."""
+        numbers, counts = np.full(len(words), -1, np.int64), np.zeros(len(words), np.int64)
+        known = np.flatnonzero((before >= 0) & (words >= 0))
+        keys, back = np.unique(self.keys(before[known], words[known]), return_inverse=True)
+        found, n = np.full(len(keys), -1, np.int64), np.zeros(len(keys), np.int64)
+        files = keys >> np.uint64(64 - self.bits) if self.bits else np.zeros(len(keys), np.uint64)
+        cuts = np.flatnonzero(np.concatenate([[True], files[1:] != files[:-1], [True]])) if len(keys) else []
+        for a, b in zip(cuts, cuts[1:]):
+            file = int(files[a])
+            if file + 1 >= len(self.offsets) or self.offsets[file] == self.offsets[file + 1]:
+                continue
+            starts, stored = arrays[f"buckets{self.length}-{file}"], arrays[f"grams{self.length}-{file}"]
+            buckets, low = self._split(keys[a:b], (len(starts) - 1).bit_length() - 1)
+            at, end = starts[buckets].astype(np.int64), starts[buckets + 1].astype(np.int64)
+            last, final = end, len(stored) - 1
+            for _ in range(int((end - at).max()).bit_length()):  # binary search in all buckets at once
+                middle = at + end >> 1
+                less = (stored[np.minimum(middle, final)] < low) & (at < end)
+                at, end = np.where(less, middle + 1, at), np.where(less, end, middle)
+            there = np.flatnonzero((at < last) & (stored[np.minimum(at, final)] == low))
+            found[a:b][there] = at[there] + self.offsets[file]
+            if counted:
+                n[a:b][there] = _read_counts(arrays, f"counts-{file}", at[there])
+        numbers[known], counts[known] = found[back], n[back]
+        return numbers, counts
+
+
 @dataclass
-class BigramModel:
+class NgramModel:
     """Where the arrays of a model are, and its totals.
 
     ``words-i`` has sorted word hashes, ``word-counts-i`` their counts; a word's
-    number is its place in all ``words`` files.  ``pairs-i`` has sorted scattered
-    keys (number of the word before, number of the word) and ``pair-counts-i``
-    their counts.  ``stats-i`` has for each word: how often a token follows it; how
-    many words follow it once, twice and more often; and how many stand before it.
+    number is its place in all ``words`` files.  ``grams`` has the n-grams of two
+    words and more.  The longest have counts; of all others ``stats`` files tell
+    what follows them and how many words stand before them (see :func:`_stats`).
     """
 
     folder: str
     word_bits: int
-    pair_bits: int
     offsets: list[int]
     tokens: int
-    pairs: int
-    off: list[float]
-    off_left: list[float]
-    left_tally: list[int]
+    grams: list[Grams] = field(default_factory=list)
+    off_left: list[float] = field(default_factory=list)
+    left_tally: list[int] = field(default_factory=list)
 
     @property
     def words(self) -> int:
@@ -210,21 +374,40 @@ def _numbers(arrays: SharedArrays, bits: int, offsets: list[int], hashes: np.nda
     return numbers, counts
 
 
-def _pair_keys(numbers: np.ndarray, ends: np.ndarray, start: int) -> np.ndarray:
-    """Scattered key of each token with the one before it; ``start`` stands before a text."""
+def _before(numbers: np.ndarray, ends: np.ndarray, start: int) -> np.ndarray:
+    """The number that stands one token earlier; ``start`` at the start of a text."""
     before = np.concatenate([[start], numbers[:-1]])
     before[ends[:-1]] = start
-    return (before.astype(np.uint64) << np.uint64(32) | numbers.astype(np.uint64)) * np.uint64(SCATTER)
-
-
-def train(docs: DataFrame) -> BigramModel:
-    """A model of all texts of ``docs``, counted in three passes of bounded tasks.
-
-    Every count covers every text; nothing is pruned.  Tasks send sorted runs of
-    keys, one for each file of the model, and one task merges a file's runs.
+    return before
+
+
+def _without_first(shorter: list[Grams], arrays: SharedArrays, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Numbers of n-grams less their first word; ``shorter`` has all lengths from two words to one less than theirs."""
+    words = [word]
+    for grams in reversed(shorter):
+        start = before == grams.size
+        earlier, last = grams.parts(grams.keys_at(arrays, np.where(start, 0, before)))
+        words.append(np.where(start, grams.words, last))
+        before = np.where(start, grams.shorter, earlier)
+    number = words.pop()
+    for grams in shorter:
+        word = words.pop()
+        start = word == grams.words  # only starts stand before a start
+        number = np.where(start, grams.size, grams.find(arrays, number, np.where(start, -1, word))[0])
+    return number
+
+
+def train(docs: DataFrame, order: int = ORDER) -> NgramModel:
+    """A model of all texts of ``docs`` with n-grams of up to ``order`` words (2 or more), counted by bounded tasks.
+
+    Every count covers every text; nothing is pruned.  There is one pass over the
+    texts for each length.  Tasks send sorted runs of keys, one for each file of the
+    model, and one task merges a file's runs.
     """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     spark = docs.sparkSession
-    folder = run_dir(spark, "llm", "bigrams")
+    folder = run_dir(spark, "llm", "ngrams")
     folder = folder if "://" in folder else f"file://{os.path.abspath(folder.removeprefix('file:'))}"
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
@@ -244,105 +427,123 @@ def train(docs: DataFrame) -> BigramModel:
     sizes = {f.file: f.words for f in files}
     offsets = np.cumsum([0, *(sizes.get(i, 0) for i in range(1 << word_bits))]).tolist()
     n_words, n_tokens = offsets[-1], sum(f.tokens for f in files)
-    if n_words >= (1 << 32) - 1:
-        raise ValueError("a word's number must fit 32 bits")
-    pair_bits = max(0, n_tokens // FILE_TOKENS).bit_length()
-
-    def pair_keys_of() -> object:
-        arrays = SharedArrays(folder)
-
-        def keys(texts: pa.Array) -> np.ndarray:
-            hashes, tokens, ends = words_of(texts)
-            return _pair_keys(_numbers(arrays, word_bits, offsets, hashes)[0][tokens], ends, n_words)
-
-        return keys
-
-    def save_pairs(key: tuple, table: pa.Table) -> pa.Table:
-        """Writes a file of pairs; returns what they add to the statistics of their words, by file of those."""
-        keys, counts = _merged(table)
-        write_array(folder, f"pairs-{key[0].as_py()}", keys)
-        write_array(folder, f"pair-counts-{key[0].as_py()}", counts.astype(np.uint32))
-        keys = keys * np.uint64(GATHER)
-        before, word = keys >> np.uint64(32), keys & np.uint64(0xFFFFFFFF)
-        kind = np.minimum(counts, 3).astype(np.uint64)  # followed once, twice, more often
-        three = np.uint64(3)
-        parts = [_counted([before << three], [counts]), _counted([before << three | kind], [np.ones_like(counts)]),
-                 _counted([word << three | np.uint64(4)], [np.ones_like(counts)])]
-        rows = []
-        for stat, n in parts:
-            file = stat >> np.uint64(WORD_BITS + 3)
-            cuts = np.flatnonzero(np.concatenate([[True], file[1:] != file[:-1], [True]]))
-            low = (stat & np.uint64((1 << WORD_BITS + 3) - 1)).astype(np.uint32)
-            rows += [(int(file[a]), low[a:b].tobytes(), n[a:b].astype(np.uint32).tobytes()) for a, b in zip(cuts, cuts[1:])]
-        rows.append((-1, np.array(_tally(counts), np.int64).tobytes(), np.array([len(keys)]).tobytes()))
-        f, k, c = zip(*rows, strict=True)
-        return pa.table({"file": pa.array(f, pa.int32()), "keys": pa.array(k, pa.binary()), "counts": pa.array(c, pa.binary())})
-
-    def save_stats(key: tuple, table: pa.Table) -> pa.Table:
+    model = NgramModel(folder, word_bits, offsets, n_tokens)
+    for length in range(2, order + 1):
+        shorter = model.grams[-1].size if model.grams else n_words
+        grams = Grams(length, shorter, n_words, max(0, n_tokens // FILE_TOKENS).bit_length())
+        _count_grams(docs, model, grams, length == order)
+        model.grams.append(grams)
+    tally = None
+    for grams in reversed(model.grams):
+        own, left = _save_stats(spark, model, grams, order)
+        grams.off = _discounts(tally or own)
+        tally = left[:4]
+    model.off_left, model.left_tally = _discounts(tally), [*left[:2], left[4]]
+    return model
+
+
+def _count_grams(docs: DataFrame, model: NgramModel, grams: Grams, longest: bool) -> None:
+    """Writes the files of ``grams``; ``model`` has all shorter ones."""
+    arrays = SharedArrays(model.folder)
+
+    def keys(texts: pa.Array) -> np.ndarray:
+        hashes, tokens, ends = words_of(texts)
+        words = _numbers(arrays, model.word_bits, model.offsets, hashes)[0][tokens]
+        numbers, start = words, model.words
+        for shorter in model.grams:
+            numbers, start = shorter.find(arrays, _before(numbers, ends, start), words)[0], shorter.size
+        return grams.keys(_before(numbers, ends, start), words)
+
+    def save(key: tuple, table: pa.Table) -> pa.Table:
+        file = key[0].as_py()
+        found, counts = _merged(table)
+        grams.write(model.folder, file, found)
+        if longest:
+            _write_counts(model.folder, f"counts-{file}", counts)
+        return pa.table({"file": [file], "size": [len(found)]})
+
+    files = _count(docs, keys, grams.bits).groupBy("file").applyInArrow(save, "file long, size long").collect()
+    sizes = {f["file"]: f["size"] for f in files}
+    grams.offsets = np.cumsum([0, *(sizes.get(i, 0) for i in range(1 << grams.bits))]).tolist()
+
+
+def _save_stats(spark: SparkSession, model: NgramModel, grams: Grams, order: int) -> tuple[list[int], list[int]]:
+    """Writes the statistics of the n-grams one word shorter than ``grams``.
+
+    Returns how many of ``grams`` have a count of 1, 2, 3 and 4, and how many of the
+    shorter ones have 1, 2, 3, 4 and more than 2 words before them.
+    """
+    arrays, shorter = SharedArrays(model.folder), model.grams[: grams.length - 2]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.column(0).to_pylist():
+                size = grams.offsets[file + 1] - grams.offsets[file]
+                if not size:
+                    continue
+                places = np.arange(size)
+                if grams.length == order:
+                    counts = _read_counts(arrays, f"counts-{file}", places)
+                else:
+                    counts = _stats(arrays, grams.length, places + grams.offsets[file])[:, 4]
+                before, word = grams.parts(grams.read(arrays, file, places))
+                ending = _without_first(shorter, arrays, before, word)
+                one = np.ones_like(counts)
+                # Statistics 0 to 4 of an n-gram have keys that follow each other.
+                stats, n = _counted([before << 3, before << 3 | np.minimum(counts, 3), ending << 3 | 4], [counts, one, one])
+                files = stats >> WORD_BITS + 3
+                cuts = np.flatnonzero(np.concatenate([[True], files[1:] != files[:-1], [True]]))
+                yield _runs(files[cuts[:-1]], cuts, stats & ((1 << WORD_BITS + 3) - 1), n)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([-1], pa.int32()), pa.array([b""], pa.binary()), pa.array([np.array(_tally(counts), np.int64).tobytes()], pa.binary())],
+                    ["file", "keys", "counts"])
+
+    def save(key: tuple, table: pa.Table) -> pa.Table:
         file = key[0].as_py()
         if file < 0:
-            tally = sum(np.frombuffer(k.as_buffer(), np.int64) for k in table.column("keys"))
-            total = sum(np.frombuffer(c.as_buffer(), np.int64) for c in table.column("counts"))
-            return pa.table({"file": [file], "tally": [tally.tolist()], "total": [int(total[0])]})
+            tally = sum(np.frombuffer(c.as_buffer(), np.int64) for c in table.column("counts"))
+            return pa.table({"file": [file], "tally": [tally.tolist()]})
         stats = np.zeros(8 << WORD_BITS, np.int64)
         for k, c in zip(table.column("keys"), table.column("counts"), strict=True):
-            stats[np.frombuffer(k.as_buffer(), np.uint32)] += np.frombuffer(c.as_buffer(), np.uint32)
-        stats = stats.reshape(-1, 8)[:, :5][: n_words + 1 - (file << WORD_BITS)]
-        write_array(folder, f"stats-{file}", stats)
-        return pa.table({"file": [file], "tally": [_tally(stats[:, 4])], "total": [int((stats[:, 4] > 2).sum())]})
-
-    keys = pair_keys_of()
-    paired = _count(docs, keys, pair_bits).groupBy("file").applyInArrow(save_pairs, COUNTS)
-    found = paired.groupBy("file").applyInArrow(save_stats, "file long, tally array<long>, total long").collect()
-    pair_tally, n_pairs = next(((f.tally, f.total) for f in found if f.file < 0), ([0] * 4, 0))
-    lefts = [f for f in found if f.file >= 0]
-    left_tally = [sum(f.tally[i] for f in lefts) for i in range(4)]
-    more = sum(f.total for f in lefts)
-    return BigramModel(folder, word_bits, pair_bits, offsets, n_tokens, n_pairs, _discounts(pair_tally),
-                       _discounts(left_tally), [*left_tally[:2], more])
-
-
-def _stats(arrays: SharedArrays, numbers: np.ndarray) -> np.ndarray:
-    """The five statistics of each word number; zeros for -1."""
-    out = np.zeros((len(numbers), 5))
-    files = np.where(numbers < 0, -1, numbers >> WORD_BITS)
-    for file in np.unique(files[files >= 0]):
-        at = np.flatnonzero(files == file)
-        out[at] = arrays[f"stats-{file}"][numbers[at] & ((1 << WORD_BITS) - 1)]
-    return out
-
-
-def token_scores(model: BigramModel, arrays: SharedArrays, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            stats[_unsqueezed(k.as_py()).astype(np.int64)] += np.frombuffer(c.as_buffer(), np.uint32)
+        stats = stats.reshape(-1, 8)[:, :5][: grams.shorter + 1 - (file << WORD_BITS)]
+        _write_stats(model.folder, f"stats{grams.length - 1}-{file}", stats)
+        return pa.table({"file": [file], "tally": [[*_tally(stats[:, 4]), int((stats[:, 4] > 2).sum())]]})
+
+    n_files = 1 << grams.bits
+    rows = spark.range(0, n_files, 1, n_files).mapInArrow(read, COUNTS).groupBy("file").applyInArrow(save, "file long, tally array<long>").collect()
+    own = next((r.tally for r in rows if r.file < 0), [0] * 4)
+    return own, [sum(r.tally[i] for r in rows if r.file >= 0) for i in range(5)]
+
+
+def token_scores(model: NgramModel, arrays: SharedArrays, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """log10 probability and training count of each token, and the place behind each text's last one."""
     hashes, tokens, ends = words_of(texts)
     numbers, counts = _numbers(arrays, model.word_bits, model.offsets, hashes)
     # A word alone: how many words it follows, less a discount that all words share evenly.
-    stats = _stats(arrays, numbers)
-    lefts, off = stats[:, 4], np.array(model.off_left)
-    spare = float(np.dot(off[1:], model.left_tally)) / max(1, model.pairs)
-    alone = (lefts - off[np.minimum(lefts, 3).astype(int)]) / max(1, model.pairs)
-    alone += (spare if model.pairs else 1.0) / (model.words + 1)
-    # What a word leaves to words that never followed it.
-    start = _stats(arrays, np.array([model.words if model.pairs else -1]))
-    followed = np.concatenate([stats, start])
-    seen = np.maximum(followed[:, 0], 1)
-    left_over = np.where(followed[:, 0] > 0, followed[:, 1:4] @ np.array(model.off[1:]) / seen, 1.0)
-    before = np.concatenate([[len(numbers)], tokens[:-1]])
-    before[ends[:-1]] = len(numbers)
-    with_start = np.concatenate([numbers, [model.words]])
-    known = (with_start[before] >= 0) & (numbers[tokens] >= 0)
-    keys = (with_start[before[known]].astype(np.uint64) << np.uint64(32) | numbers[tokens[known]].astype(np.uint64)) * np.uint64(SCATTER)
-    keys, back = np.unique(keys, return_inverse=True)
-    pair_counts = np.zeros(len(keys), np.int64)
-    for file, part, places, there in _find(arrays, "pairs", model.pair_bits, keys):
-        pair_counts[part][there] = arrays[f"pair-counts-{file}"][places[there]]
-    together = np.zeros(len(tokens))
-    n = pair_counts[back]
-    together[known] = (n - np.array(model.off)[np.minimum(n, 3)]) / seen[before[known]]
-    return np.log10(together + left_over[before] * alone[tokens]), counts[tokens], ends
-
-
-def score_documents(docs: DataFrame, model: BigramModel) -> DataFrame:
+    pairs = model.grams[0].size
+    lefts, off = _stats(arrays, 1, numbers)[:, 4], np.array(model.off_left)
+    spare = float(np.dot(off[1:], model.left_tally)) / max(1, pairs)
+    alone = (lefts - off[np.minimum(lefts, 3)]) / max(1, pairs)
+    alone += (spare if pairs else 1.0) / (model.words + 1)
+    # Each longer n-gram adds its share and leaves the rest to the shorter ones.
+    chance, words = alone[tokens], numbers[tokens]
+    shorter, start = words, model.words
+    for grams in model.grams:
+        before = _before(shorter, ends, start)
+        longest = grams is model.grams[-1]
+        shorter, n = grams.find(arrays, before, words, counted=longest)
+        if not longest:
+            n = _stats(arrays, grams.length, shorter)[:, 4]
+        followed, off = _stats(arrays, grams.length - 1, before), np.array(grams.off)
+        seen = np.maximum(followed[:, 0], 1)
+        left_over = np.where(followed[:, 0] > 0, followed[:, 1:4] @ off[1:] / seen, 1.0)
+        chance = (n - off[np.minimum(n, 3)]) / seen + left_over * chance
+        start = grams.size
+    return np.log10(chance), counts[tokens], ends
+
+
+def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     """Each document's log10 probability under ``model``, beside that of single words.
 
     Returns doc_id, n_tokens (words and one end), n_known (those that the model has

@@ -29,7 +29,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each text is under a bigram model of the documents that are not held out."""
+    """How likely each text is under a trigram model of the documents that are not held out."""
     docs = read_table(spark, data_dir, "documents")
     held_out = id_checksum(F.col("doc_id"), 7) == 2
     model = ngram_lm.train(docs.where(~held_out))

@@ -16,58 +16,69 @@ def tokens_of(text):
     return [w.decode() for w in (text or "").encode().lower().split()] + ["</s>"]
 
 
-def slow_model():
-    """Probability of a word after another by the published formula, from plain counts."""
-    pairs = Counter(p for t in TEXTS for p in zip(["<s>", *tokens_of(t)], tokens_of(t)))
+def slow_model(order):
+    """Probability of a word after others by the published formula, from plain counts."""
+    grams = {order: Counter()}
+    for text in TEXTS:
+        padded = ["<s>"] * (order - 1) + tokens_of(text)
+        grams[order].update(tuple(padded[i : i + order]) for i in range(len(padded) - order + 1))
+    for length in range(order - 1, 0, -1):
+        grams[length] = Counter(g[1:] for g in grams[length + 1])
     words = {w for t in TEXTS for w in tokens_of(t)}
-    off = _discounts([sum(n == k for n in pairs.values()) for k in (1, 2, 3, 4)])
-    left = Counter(w for _, w in pairs)
-    off_left = _discounts([sum(n == k for n in left.values()) for k in (1, 2, 3, 4)])
+    off = {k: _discounts([sum(n == i for n in g.values()) for i in (1, 2, 3, 4)]) for k, g in grams.items()}
 
-    def alone(w):
-        spare = sum(off_left[min(n, 3)] for n in left.values()) / len(pairs)
-        return (left[w] - off_left[min(left[w], 3)]) / len(pairs) + spare / (len(words) + 1)
-
-    def after(v, w):
-        total = sum(n for (a, _), n in pairs.items() if a == v)
-        if not total:
-            return alone(w)
-        kept = sum(off[min(n, 3)] for (a, _), n in pairs.items() if a == v) / total
-        return (pairs[v, w] - off[min(pairs[v, w], 3)]) / total + kept * alone(w)
+    def after(before, w):
+        k = len(before) + 1
+        followed = {g[-1]: n for g, n in grams[k].items() if g[:-1] == before}
+        shorter = after(before[1:], w) if before else 1 / (len(words) + 1)
+        if not followed:
+            return shorter
+        total, n = sum(followed.values()), followed.get(w, 0)
+        return (n - off[k][min(n, 3)] + sum(off[k][min(x, 3)] for x in followed.values()) * shorter) / total
 
     return after, words
 
 
-@pytest.fixture(scope="module")
-def model(documents):
-    return train(documents(enumerate(TEXTS)))
+@pytest.fixture(scope="module", params=[2, 3, 4])
+def model(documents, request):
+    return train(documents(enumerate(TEXTS)), request.param)
 
 
 def test_scores_match_the_formula(documents, model):
-    after, words = slow_model()
+    order = len(model.grams) + 1
+    after, words = slow_model(order)
     new = [*TEXTS, "unseen a b unseen", "c b a"]
     rows = {r.doc_id: r for r in score_documents(documents(enumerate(new)), model).collect()}
     total = sum(len(tokens_of(t)) for t in TEXTS)
     counts = Counter(w for t in TEXTS for w in tokens_of(t))
     for i, text in enumerate(new):
         tokens = tokens_of(text)
-        expected = sum(math.log10(after(v, w)) for v, w in zip(["<s>", *tokens], tokens))
+        padded = ["<s>"] * (order - 1) + tokens
+        expected = sum(math.log10(after(tuple(padded[j : j + order - 1]), w)) for j, w in enumerate(tokens))
         assert rows[i].score == pytest.approx(expected)
         assert rows[i].base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + len(words) + 1)) for w in tokens))
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(tokens), sum(w in words for w in tokens), total)
 
 
-def test_probabilities_add_up_to_one():
-    after, words = slow_model()
+def test_more_than_one_word_of_context_counts_by_default(documents):
+    model = train(documents(enumerate(["a b c", "d b e"] * 3)))
+    scores = {r.doc_id: r.score for r in score_documents(documents(enumerate(["a b c", "a b e"])), model).collect()}
+    assert scores[0] > scores[1] + 0.1
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_probabilities_add_up_to_one(order):
+    after, words = slow_model(order)
     for v in [*words, "<s>", "unseen"]:
-        assert sum(after(v, w) for w in [*words, "unseen"]) == pytest.approx(1)
+        for before in [(v,)] if order == 2 else [(u, v) for u in [*words, "<s>"]]:
+            assert sum(after(before, w) for w in [*words, "unseen"]) == pytest.approx(1)
 
 
 def test_many_files_give_the_same_scores(documents, model, monkeypatch):
     monkeypatch.setattr("strata.llm.ngram_lm.FILE_TOKENS", 2)
     monkeypatch.setattr("strata.llm.ngram_lm.WORD_BITS", 1)
     monkeypatch.setattr("strata.llm.ngram_lm.SLICE_DOCS", 3)
-    other = train(documents(enumerate(TEXTS)))
+    other = train(documents(enumerate(TEXTS)), len(model.grams) + 1)
     texts = pa.array(TEXTS)
     assert token_scores(other, SharedArrays(other.folder), texts)[0] == pytest.approx(
         token_scores_with_default_files(model, texts, monkeypatch))
