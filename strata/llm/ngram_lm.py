@@ -522,24 +522,29 @@ def token_scores(model: NgramModel, arrays: SharedArrays, texts: pa.Array) -> tu
     numbers, counts = _numbers(arrays, model.word_bits, model.offsets, hashes)
     # A word alone: how many words it follows, less a discount that all words share evenly.
     pairs = model.grams[0].size
-    lefts, off = _stats(arrays, 1, numbers)[:, 4], np.array(model.off_left)
+    stats, off = _stats(arrays, 1, np.append(numbers, model.words)), np.array(model.off_left)
+    lefts, start = stats[:-1, 4], stats[-1:]
     spare = float(np.dot(off[1:], model.left_tally)) / max(1, pairs)
     alone = (lefts - off[np.minimum(lefts, 3)]) / max(1, pairs)
     alone += (spare if pairs else 1.0) / (model.words + 1)
     # Each longer n-gram adds its share and leaves the rest to the shorter ones.
     chance, words = alone[tokens], numbers[tokens]
-    shorter, start = words, model.words
+    shorter, first, stats = words, model.words, stats[tokens]
     for grams in model.grams:
-        before = _before(shorter, ends, start)
         longest = grams is model.grams[-1]
-        shorter, n = grams.find(arrays, before, words, counted=longest)
+        shorter, n = grams.find(arrays, _before(shorter, ends, first), words, counted=longest)
+        followed, off = np.concatenate([start, stats[:-1]]), np.array(grams.off)
+        followed[ends[:-1]] = start
         if not longest:
-            n = _stats(arrays, grams.length, shorter)[:, 4]
-        followed, off = _stats(arrays, grams.length - 1, before), np.array(grams.off)
+            stats = _stats(arrays, grams.length, np.append(shorter, grams.size))
+            stats, start = stats[:-1], stats[-1:]
+            n = stats[:, 4]
         seen = np.maximum(followed[:, 0], 1)
-        left_over = np.where(followed[:, 0] > 0, followed[:, 1:4] @ off[1:] / seen, 1.0)
+        # Written out, as a matrix product would keep all cores busy from each task.
+        taken = followed[:, 1] * off[1] + followed[:, 2] * off[2] + followed[:, 3] * off[3]
+        left_over = np.where(followed[:, 0] > 0, taken / seen, 1.0)
         chance = (n - off[np.minimum(n, 3)]) / seen + left_over * chance
-        start = grams.size
+        first = grams.size
     return np.log10(chance), counts[tokens], ends
 
 
