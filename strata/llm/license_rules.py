@@ -41,7 +41,7 @@ LICENCES = (
     ("mit", "mit", "(?:the )?mit(?: x11)? licen[sc]e|(?:released|licensed|distributed) under (?:the )?(?:terms of the )?mit", "opensource org licenses mit"),
     ("mit-0", "no attribution", "mit no attribution(?: licen[sc]e)?", "opensource org license mit 0"),
     ("isc", "isc", "(?:the )?isc licen[sc]e", "opensource org licenses isc"),
-    ("bsd-4-clause", "bsd", "(?:original|old|4 clause|four clause)(?: bsd)? licen[sc]e|bsd 4 clause(?: licen[sc]e)?", None),
+    ("bsd-4-clause", "bsd", "(?:original|old|4 clause|four clause) bsd licen[sc]e|bsd 4 clause(?: licen[sc]e)?", None),
     ("bsd-3-clause", "bsd", "(?:new|modified|revised|3 clause|three clause) bsd licen[sc]e|bsd 3 clause(?: licen[sc]e)?", "opensource org licenses bsd 3 clause"),
     ("bsd-2-clause", "bsd", "(?:simplified|freebsd|2 clause|two clause) bsd licen[sc]e|bsd 2 clause(?: licen[sc]e)?", "opensource org licenses bsd 2 clause"),
     ("0bsd", "bsd", "(?:zero clause|0 clause|free public) bsd licen[sc]e|bsd zero clause licen[sc]e", "opensource org licenses 0bsd"),
@@ -69,7 +69,7 @@ LICENCES = (
     ("libpng-2.0", "png", f"png reference library licen[sc]e(?:{_V}2)?|libpng licen[sc]e{_V}2", None),
     ("unlicense", "unlicense", "(?:the )?unlicense", "unlicense org"),
     ("wtfpl", "wtfpl", "wtfpl public licen[sc]e|(?:released|licensed) under (?:the )?wtfpl", None),
-    ("python-2.0", "python", f"python software foundation licen[sc]e(?:{_V}2)?|psf licen[sc]e", "python org psf license"),
+    ("python-2.0", "python", f"python software foundation licen[sc]e(?:{_V}2)?", "python org psf license"),
     ("ruby", "ruby", "(?:the )?ruby licen[sc]e", "ruby lang org en about license"),
     ("php-3.01", "php", f"php licen[sc]e{_V}3 01", "php net license 3 01"),
     ("openssl", "openssl", "openssl licen[sc]e", "openssl org source license"),
@@ -91,6 +91,12 @@ LICENCES = (
     ("all-rights-reserved", "licen", "no licen[sc]e (?:is )?granted|unlicensed proprietary|proprietary licen[sc]e", None),
 )
 
+#: Further names, which lack the keyword above.
+OTHER_NAMES = (
+    ("bsd-4-clause", "clause licen", "(?:4|four) clause licen[sc]e"),
+    ("python-2.0", "psf", "psf licen[sc]e"),
+)
+
 #: Names without a version, found where no longer signature covers them.
 FAMILIES = (
     ("apache", "apache", "apache(?: software)? licen[sc]e"),
@@ -125,15 +131,37 @@ def _plain(label: str) -> str:
 def signatures() -> list[Signature]:
     """All signatures in order of priority: machine-readable tags, addresses, names with a version, names alone."""
     names = [*LICENCES]
+    others = [*OTHER_NAMES]
     for terms, wording in CC_TERMS.items():
         for version in CC_VERSIONS:
             short, v = f"cc {_plain(terms)}", _plain(version)
-            names.append((f"cc-{terms}-{version}", v, f"{short} {v}|creative commons {wording}(?: licen[sc]e)?(?: {v}| version {v})",
-                          f"creativecommons org licenses {_plain(terms)} {v}"))
+            names.append((f"cc-{terms}-{version}", f"{short} {v}", f"{short} {v}", f"creativecommons org licenses {_plain(terms)} {v}"))
+            others.append((f"cc-{terms}-{version}", "creative commons", f"creative commons {wording}(?: licen[sc]e)?(?: {v}| version {v})"))
     tags = [(x[0], f"identifier {_plain(x[0])}", f"spdx licen[sc]e identifier {_plain(x[0])}(?: only| or later)?", 1.0) for x in names]
     addresses = [(x[0], x[3], x[3], 0.95) for x in names if x[3]]
-    wordings = [(x[0], x[1], x[2], 0.9) for x in names]
-    bare = [(f"cc-{t}", f"cc {_plain(t)}", f"cc {_plain(t)}|creative commons {w}", 0.7) for t, w in reversed(CC_TERMS.items())]
+    wordings = [(x[0], x[1], x[2], 0.9) for x in [*names, *others]]
+    bare = []
+    for terms, wording in reversed(CC_TERMS.items()):
+        bare.append((f"cc-{terms}", f"cc {_plain(terms)}", f"cc {_plain(terms)}", 0.7))
+        bare.append((f"cc-{terms}", "creative commons", f"creative commons {wording}", 0.7))
     bare += [(*x, 0.7) for x in FAMILIES]
     every = [*tags, *addresses, *wordings, *bare]
     return [Signature(label, key, pattern, i, sure) for i, (label, key, pattern, sure) in enumerate(every)]
+
+
+def _needs_licence(pattern: str) -> bool:
+    """Whether "licen" stands in every text that ``pattern`` matches."""
+    group = re.compile(r"\((?:\?:|\?<=|\?!)?([^()]*)\)(\?|\{[^}]*\}\??)?")
+    while found := group.search(pattern):
+        sure = not found[2] and "(?!" not in found[0] and _everywhere(found[1])
+        pattern = pattern[: found.start()] + ("licen" if sure else "_") + pattern[found.end() :]
+    return _everywhere(pattern)
+
+
+def _everywhere(alternatives: str) -> bool:
+    return all("licen" in x for x in alternatives.split("|"))
+
+
+def gates(rules: list[Signature]) -> list[str]:
+    """Texts of which every find of ``rules`` holds one: "licen", and the keywords of those that do without it."""
+    return ["licen", *dict.fromkeys(f" {r.keyword} " for r in rules if not _needs_licence(r.pattern))]

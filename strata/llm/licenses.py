@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.common import lower_ascii
-from strata.llm.license_rules import signatures
-
-#: Every signature's text holds one of these; other documents are not searched further.
-ANCHORS = (
-    "licen", "cc by", "cc0", "gpl", "public domain", "creativecommons", "creative commons",
-    "org mpl", "org legal epl", "org ofl", "com bsl11",
-)
+from strata.llm.license_rules import gates, signatures
 
 #: Short names that are always reported and counted, by wording.
 PHRASES = {
@@ -97,8 +91,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     phrase = F.lit("(?<= )(?:" + "|".join(PHRASES) + ")(?= )")
     words = F.col("words")
     anchored = F.lit(False)
-    for anchor in ANCHORS:
-        anchored = anchored | F.contains(words, F.lit(anchor))
+    for gate in gates(signatures()):
+        anchored = anchored | F.contains(words, F.lit(gate))
     named = F.lit(False)
     for text in PHRASES:
         named = named | F.contains(words, F.lit(f" {text} "))

@@ -1,7 +1,9 @@
 import re
+from re import _constants as c
+from re import _parser
 
-from strata.llm.license_rules import signatures
-from strata.llm.licenses import ANCHORS, PHRASES, find_licenses
+from strata.llm.license_rules import gates, signatures
+from strata.llm.licenses import PHRASES, find_licenses
 
 TEXTS = {
     1: "Licensed under CC BY-NC 4.0.",
@@ -35,13 +37,53 @@ def test_signatures(documents):
     }
 
 
-def test_every_address_and_tag_passes_the_gates():
+def samples(pattern):
+    """Texts that ``pattern`` matches, with each of its alternatives and optional parts in one at least."""
+
+    def of(tree):
+        parts = [one(op, value) for op, value in tree]
+        first = [p[0] for p in parts]
+        yield "".join(first)
+        for i, part in enumerate(parts):
+            for other in part[1:]:
+                yield "".join([*first[:i], other, *first[i + 1 :]])
+
+    def one(op, value):
+        if op is c.LITERAL:
+            return [chr(value)]
+        if op is c.IN:
+            return [chr(v) if o is c.LITERAL else "x" for o, v in value]
+        if op is c.BRANCH:
+            return [x for tree in value[1] for x in of(tree)]
+        if op is c.SUBPATTERN:
+            return list(of(value[3]))
+        if op in (c.MAX_REPEAT, c.MIN_REPEAT):
+            least, most, tree = value
+            return [x * n for n in dict.fromkeys((least, min(most, least + 1))) for x in of(tree)]
+        return [""]
+
+    return [x for x in dict.fromkeys(of(_parser.parse(pattern))) if re.fullmatch(pattern, x)]
+
+
+def test_every_alternative_passes_the_gates(documents):
     rules = signatures()
     assert len(rules) > 200
+    texts = {}
     for rule in rules:
-        re.compile(rule.pattern)
-        if rule.keyword == rule.pattern:  # an address is searched as it is
-            assert any(anchor in f" {rule.pattern} " for anchor in ANCHORS), rule
+        found = samples(rule.pattern)
+        assert found, rule
+        for text in found:
+            assert rule.keyword in text, rule
+            assert any(gate in f" {text} " for gate in gates(rules)), (rule, text)
+            texts[text] = rule.label
+    names = list(texts)
+    assert all(r.score > 0 and r.labels for r in find_licenses(documents(enumerate(names))).collect())
+
+
+def test_notices_without_the_word_licence(documents):
+    texts = ["BSD-3-Clause", "BSD 2-Clause", "released under the MIT", "MIT No Attribution", "released under the WTFPL"]
+    found = {r.doc_id: r.labels for r in find_licenses(documents(enumerate(texts))).collect()}
+    assert found == {0: "bsd-3-clause", 1: "bsd-2-clause", 2: "mit", 3: "mit-0", 4: "wtfpl"}
 
 
 def test_odd_rows_and_empty_table(documents, odd_rows):
