@@ -113,6 +113,27 @@ FAMILIES = (
     ("cc", "creative commons", "creative commons(?: public)? licen[sc]e"),
 )
 
+#: Characteristic clauses of licence texts that may stand without the licence's name.
+_GRANT = "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files(?: the software)? to deal"
+_USE = "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+CLAUSES = (
+    ("mit-0", "permission is hereby granted", f"{_GRANT} in the software (?:[^ ]+ ){{1,40}}?furnished to do so the software is provided"),
+    ("mit", "permission is hereby granted", f"{_GRANT} in the software(?! (?:[^ ]+ ){{1,40}}?furnished to do so the software is provided)"),
+    ("ncsa", "permission is hereby granted", f"{_GRANT} with the software"),
+    ("bsl-1.0", "permission is hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("0bsd", "with or without fee", f"{_USE} the software is provided"),
+    ("isc", "with or without fee", f"{_USE} provided that the above copyright notice and this permission notice appear in all copies"),
+    ("bsd-4-clause", "all advertising materials", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("bsd-3-clause", "neither the name", "provided with the distribution (?:3 |c )?neither the name"),
+    ("bsd-2-clause", "provided with the distribution", "provided with the distribution this software is provided by"),
+    ("bsd", "redistribution and use", "redistribution and use in source and binary forms"),
+    ("apache-2.0", "unless required by applicable law", "unless required by applicable law or agreed to in writing software distributed under the licen[sc]e is distributed on an as is basis"),
+    ("zlib", "in no event will the authors", "without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("postgresql", "without a written agreement", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("unlicense", "unencumbered software", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "do what the fuck", "do what the fuck you want to(?: public licen[sc]e)?"),
+)
+
 CC_TERMS = {
     "by": "attribution",
     "by-sa": "attribution share ?alike",
@@ -129,7 +150,7 @@ def _plain(label: str) -> str:
 
 
 def signatures() -> list[Signature]:
-    """All signatures in order of priority: machine-readable tags, addresses, names with a version, names alone."""
+    """All signatures in order of priority: machine-readable tags, addresses, names with a version, names alone, clauses."""
     names = [*LICENCES]
     others = [*OTHER_NAMES]
     for terms, wording in CC_TERMS.items():
@@ -145,7 +166,8 @@ def signatures() -> list[Signature]:
         bare.append((f"cc-{terms}", f"cc {_plain(terms)}", f"cc {_plain(terms)}", 0.7))
         bare.append((f"cc-{terms}", "creative commons", f"creative commons {wording}", 0.7))
     bare += [(*x, 0.7) for x in FAMILIES]
-    every = [*tags, *addresses, *wordings, *bare]
+    clauses = [(*x, 0.6) for x in CLAUSES]
+    every = [*tags, *addresses, *wordings, *bare, *clauses]
     return [Signature(label, key, pattern, i, sure) for i, (label, key, pattern, sure) in enumerate(every)]
 
 

@@ -51,6 +51,8 @@ def samples(pattern):
     def one(op, value):
         if op is c.LITERAL:
             return [chr(value)]
+        if op is c.NOT_LITERAL:
+            return ["x"]
         if op is c.IN:
             return [chr(v) if o is c.LITERAL else "x" for o, v in value]
         if op is c.BRANCH:
@@ -86,6 +88,25 @@ def test_notices_without_the_word_licence(documents):
     assert found == {0: "bsd-3-clause", 1: "bsd-2-clause", 2: "mit", 3: "mit-0", 4: "wtfpl"}
 
 
+def test_texts_without_a_name(documents):
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted
+        * Redistributions in binary form must reproduce the above copyright notice in the documentation
+        * and/or other materials provided with the distribution.
+        """
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+        // of this software and associated documentation files (the "Software"), to deal
+        // in the Software without restriction, and to permit persons to whom the Software is
+        // furnished to do so"""
+    texts = [
+        f"{bsd} * Neither the name of the holder nor the names of its contributors", f"{bsd} THIS SOFTWARE IS PROVIDED BY THE AUTHOR",
+        f"{mit}, subject to the following conditions:", f"{mit}. THE SOFTWARE IS PROVIDED", mit,
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ]
+    found = {r.doc_id: (r.labels, r.score) for r in find_licenses(documents(enumerate(texts))).collect()}
+    assert found == dict(enumerate((x, 0.6) for x in ("bsd,bsd-3-clause", "bsd,bsd-2-clause", "mit", "mit-0", "mit", "isc")))
+
+
 def test_odd_rows_and_empty_table(documents, odd_rows):
     rows = find_licenses(documents(odd_rows)).collect()
     assert len(rows) == len(odd_rows) and all(r.labels == "" and r.score == 0 for r in rows)
