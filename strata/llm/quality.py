@@ -10,9 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents of each mark that the network is fitted on, at most, and the characters read of each.
+#: Labelled documents of each mark that the network is fitted on, at most.
 SAMPLE_DOCS = 1_500
-SAMPLE_CHARS = 32_768
 ACCEPT_AT = 0.3
 
 #: A chunk is two blocks of this many bytes, and the next chunk starts one block later.
@@ -72,6 +71,23 @@ class QualityNetwork:
         out[:-1] += rows[1:] @ self.filters[1]
         return out
 
+    def strongest(self, data: np.ndarray, repeats: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's strongest response in each text, and the block where its chunk begins."""
+        values = np.full((len(starts) - 1, FILTERS), -np.inf, "f4")
+        places = np.zeros(values.shape, np.int64)
+        # Long texts go through in parts that overlap by a block.
+        step = 2 * AT_ONCE // BLOCK
+        for at in range(0, len(data), step):
+            out = self.responses(data[at : at + step + 1], repeats[at : at + step + 1])[:step]
+            for i in range(np.searchsorted(starts, at, side="right") - 1, np.searchsorted(starts, at + len(out))):
+                begin = max(starts[i] - at, 0)
+                part = out[begin : starts[i + 1] - at]
+                place = part.argmax(axis=0)
+                value = np.take_along_axis(part, place[None], axis=0)[0]
+                places[i] = np.where(value > values[i], at + begin + place, places[i])
+                values[i] = np.maximum(value, values[i])
+        return values, places
+
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """Probability of mark 1 for each whole text."""
         scores, part, size = [], [], 0
@@ -109,9 +125,8 @@ def train(texts: Sequence[bytes], marks: np.ndarray, epochs: int = 12, batch: in
         order = rng.permutation(len(texts))
         for chosen in np.array_split(order, max(1, len(order) // batch)):
             data, repeats, starts = net.blocks([texts[i] for i in chosen])
-            responses = net.responses(data, repeats)
-            best = np.stack([a + responses[a:b].argmax(axis=0) for a, b in zip(starts, starts[1:])])
-            pooled = np.maximum(np.take_along_axis(responses, best, axis=0), 0)
+            strongest, best = net.strongest(data, repeats, starts)
+            pooled = np.maximum(strongest, 0)
             wrong = (1 / (1 + np.exp(-(pooled @ net.weights + net.offset))) - marks[chosen]) / len(chosen)
             back = (wrong[:, None] * net.weights) * (pooled > 0)
             slopes = {n: np.zeros_like(getattr(net, n)) for n in names}
@@ -135,14 +150,13 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Q
     """A network from the documents that ``labels`` (doc_id, quality) marks 0 or 1.
 
     Of each mark at most ``sample_docs`` documents are used, chosen by a checksum of
-    the id, and of each its first SAMPLE_CHARS characters.  Rows without id or mark
-    are left out; if marks differ for one id, 0 wins.  None if a mark has no document.
+    the id, each with its whole text.  Rows without id or mark are left out; if marks differ for one id, 0 wins.  None if a mark has no document.
     """
     marked = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     order = [F.xxhash64("doc_id"), "doc_id"]
     chosen = marked.where("quality = 0").orderBy(*order).limit(sample_docs).union(
         marked.where("quality = 1").orderBy(*order).limit(sample_docs))
-    texts = docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_CHARS).cast("binary").alias("body"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("body"))
     rows = texts.join(F.broadcast(chosen), "doc_id").select("body", "quality", F.xxhash64("body").alias("place")).toArrow()
     rows = rows.sort_by([("place", "ascending"), ("quality", "ascending")])
     marks = rows.column("quality").to_numpy().astype("f4")

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,3 +78,20 @@ def test_long_text_scores_as_its_parts_do():
         assert network.scores([text, b"short"]) == pytest.approx(whole)
     finally:
         quality.AT_ONCE = usual
+
+
+def test_quality_is_learnt_from_whole_texts(spark, documents, monkeypatch):
+    texts = ["a good word " * 5_000, "a good word " * 5_000 + "and a bad end"]
+    seen = []
+    monkeypatch.setattr(quality, "train", lambda bodies, marks: seen.extend(zip(bodies, marks)))
+    quality.fit(documents(enumerate(texts)), spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int"))
+    assert sorted(seen) == sorted((t.encode(), 1 - i) for i, t in enumerate(texts))
+
+
+def test_parts_of_long_texts_train_the_same_network(monkeypatch):
+    texts = [b"some words and others " * n + mark * 40 for n, mark in ((1, b"A"), (300, b"B"), (2, b"C"), (150, b"D"))]
+    marks = np.array([1, 0, 1, 0], "f4")
+    whole = quality.train(texts, marks, epochs=2)
+    monkeypatch.setattr(quality, "AT_ONCE", 512)
+    parts = quality.train(texts, marks, epochs=2)
+    assert parts.scores(texts) == pytest.approx(whole.scores(texts), abs=1e-3)
