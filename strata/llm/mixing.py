@@ -83,11 +83,17 @@ def leaf_budgets(
     return down(sorted(tokens, key=repr), 0, budget)
 
 
+def leaf_targets(tokens: Mapping[tuple, int], weights: Sequence[Mapping[str | None, float]]) -> dict[tuple, float]:
+    """What each leaf would hold if all ``tokens`` were spread by ``weights``, or all it has where that is less."""
+    total = sum(tokens.values())
+    return {p: min(x, tokens[p]) for p, x in leaf_budgets(tokens, total, weights, total + 1).items()}
+
+
 def mix(
     docs: DataFrame,
     levels: Mapping[str, Column],
     weights: Mapping[str, Mapping[str | None, float]],
-    budget_share: float = 1.0,
+    budget_share: float | None = 1.0,
     max_epochs: int = MAX_EPOCHS,
     seed: int = SEED,
 ) -> DataFrame:
@@ -96,7 +102,9 @@ def mix(
     ``levels`` names the levels of the tree, from the top, and gives each one's
     column; null is a value of its own.  ``weights`` has the weights of a level's
     values (see :func:`leaf_budgets`).  The budget is ``budget_share`` times all
-    tokens (words between ASCII white space) of ``docs``.
+    tokens (words between ASCII white space) of ``docs``.  Without a share no
+    document is repeated, and a leaf loses only what exceeds its target (see
+    :func:`leaf_targets`).
 
     A leaf puts its documents in a new seeded order for each epoch.  It gives whole
     epochs while its budget lasts, then the longest run from the start of the next
@@ -111,7 +119,11 @@ def mix(
     if len(sizes) > MAX_LEAVES:
         raise ValueError(f"the tree has more than {MAX_LEAVES} leaves; group its sources first")
     tokens = {tuple(r["__path"]): r.n for r in sizes}
-    budgets = leaf_budgets(tokens, budget_share * sum(tokens.values()), [weights.get(x, {}) for x in levels], max_epochs)
+    by_level = [weights.get(x, {}) for x in levels]
+    if budget_share is None:
+        budgets = leaf_targets(tokens, by_level)
+    else:
+        budgets = leaf_budgets(tokens, budget_share * sum(tokens.values()), by_level, max_epochs)
     plan = [(list(p), *map(int, divmod(round(b), tokens[p]) if tokens[p] else (1, 0))) for p, b in budgets.items()]
     spark = docs.sparkSession
     whole = F.broadcast(spark.createDataFrame(plan, "__path array<string>, __whole int, __rest long"))
