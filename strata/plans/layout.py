@@ -14,9 +14,11 @@ pasted into SQL text.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,17 +162,28 @@ def drop_project(spark: SparkSession, project: str) -> None:
     """Drop every layer of ``project`` with all its tables; absent projects are fine.
 
     Layers are matched by exact project name, so ``shop_eu`` survives dropping ``shop``.
-    Layer tables leave the catalog and their files stay.  A project that holds other
-    tables, whose files would go with them, is refused.
+    All tables leave the catalog, those that other tools made too.  Their files stay.
     """
     schemas = [schema for p, _, schema, _ in _layer_schemas(spark) if p == project]
-    owned = [f"{s}.{t.name}" for s in schemas for t in spark.catalog.listTables(s) if t.tableType == "MANAGED"]
-    if owned:
-        raise ValueError(f"drop these tables first, which would lose their files: {', '.join(owned)}")
+    for schema in schemas:
+        _keep_files(spark, schema)
     for schema in schemas:
         spark.sql("DROP SCHEMA IF EXISTS IDENTIFIER(:n) CASCADE", args={"n": schema})
 
 
+def _keep_files(spark: SparkSession, schema: str) -> None:
+    """Point a schema and its managed tables at folders that don't exist, as their own would be deleted with them."""
+    managed = [f"`{schema}`.`{t.name}`" for t in spark.catalog.listTables(schema) if t.tableType == "MANAGED"]
+    nowhere = f"{spark.catalog.getDatabase(schema).locationUri.rstrip('/')}-dropped-{uuid.uuid4().hex}"
+    try:
+        spark.sql(f"ALTER SCHEMA `{schema}` SET LOCATION '{nowhere}'")
+    except PySparkException as error:  # older Hive catalogs can't
+        if managed:
+            raise ValueError(f"this catalog would delete the files of {', '.join(managed)}; drop them first") from error
+    for i, table in enumerate(managed):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{nowhere}/{i}'")
+
+
 @contextmanager
 def use_layer(spark: SparkSession, project: str, layer: str) -> Iterator[str]:
     """Resolve unqualified table names in one layer; the previous schema is restored on exit."""

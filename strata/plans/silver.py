@@ -17,14 +17,13 @@ from strata.operators.clean import clean_silver
 from strata.plans.bronze import load_bronze
 from strata.sources.tables import (
     BATCH_COLUMN,
-    append_batches,
-    built_from_current,
-    loaded_batches,
+    batch_folders,
+    batch_sources,
+    change_batches,
     overwrite_table,
     physical_table,
-    record_source,
+    record_run,
     replace_batches,
-    withdraw_batches,
 )
 
 DATE_COLUMNS = ("date_added",)
@@ -48,48 +47,46 @@ def build_silver(spark: SparkSession, bronze_table: str, silver_table: str, *,
 
     The previous silver table stays intact if the rebuild fails.
     """
-    batches = loaded_batches(spark, bronze_table)
-    if not batches:
-        rows = overwrite_table(silver_rows(spark.read.table(bronze_table), date_columns),
-                               silver_table, format=format)
-    else:
-        bronze = physical_table(spark, bronze_table)
-        cleaned = {b: _cleaned_batch(bronze, b, date_columns) for b in batches}
-        schema_of = silver_rows(bronze.drop(BATCH_COLUMN), date_columns)
-        rows = replace_batches(spark, silver_table, cleaned, schema_of, format=format)
-    record_source(spark, silver_table, bronze_table)
-    return rows
+    folders = batch_folders(spark, bronze_table)
+    if not folders:
+        return overwrite_table(silver_rows(spark.read.table(bronze_table), date_columns), silver_table, format=format)
+    bronze = physical_table(spark, bronze_table)
+    cleaned = {b: _cleaned_batch(bronze, b, date_columns) for b in folders}
+    schema_of = silver_rows(bronze.drop(BATCH_COLUMN), date_columns)
+    return replace_batches(spark, silver_table, cleaned, schema_of, sources=folders, format=format)
 
 
 def refresh_silver(spark: SparkSession, bronze_table: str, silver_table: str, *,
                    date_columns: tuple[str, ...] = DATE_COLUMNS, format: str = "parquet") -> DataFrame:
     """Bring silver up to date with bronze.
 
-    After appends, only the bronze batches that silver does not hold yet are read
-    and cleaned; progress is the set of batch partitions in silver, so a stopped
-    refresh is simply rerun and adds nothing twice.  Batches withdrawn from bronze
-    leave silver too.  After a reload or an upsert, which replace bronze's rows,
-    silver is rebuilt.
+    Silver records from which folder of bronze each batch was cleaned.  Only batches
+    that are new, or that an upsert or a reload has rewritten since, are read and
+    cleaned; batches withdrawn from bronze leave silver too.  The change is one catalog
+    update, so a stopped refresh is simply rerun.  Where columns differ, or a table was
+    not written by batch, silver is rebuilt.
     """
-    done = set(loaded_batches(spark, silver_table))
-    if not done or not built_from_current(spark, silver_table, bronze_table):
+    held, made = batch_folders(spark, bronze_table), batch_sources(spark, silver_table)
+    if not held or not made or set(spark.read.table(bronze_table).columns) != set(spark.read.table(silver_table).columns):
         return build_silver(spark, bronze_table, silver_table, date_columns=date_columns, format=format)
-    held = loaded_batches(spark, bronze_table)
-    withdraw_batches(spark, silver_table, done - set(held))
-    todo = [b for b in held if b not in done]
-    if todo:
+    changed = {b: folder for b, folder in held.items() if made.get(b) != folder}
+    if changed or made.keys() - held.keys():
         bronze = physical_table(spark, bronze_table)
-        append_batches(spark, silver_table, {b: _cleaned_batch(bronze, b, date_columns) for b in todo},
-                       format=format)
+        cleaned = {b: _cleaned_batch(bronze, b, date_columns) for b in changed}
+        change_batches(spark, silver_table, cleaned, made.keys() - held.keys(), sources=changed, format=format)
     return spark.read.table(silver_table)
 
 
 def bronze_to_silver(spark: SparkSession, batch_paths: list[str], bronze_table: str,
-                     silver_table: str, *, format: str = "parquet") -> DataFrame:
+                     silver_table: str, *, run: str | None = None, format: str = "parquet") -> DataFrame:
     """Delivery batches to bronze to silver in one rerunnable call.
 
     If the batches fail the column check nothing is written.  Both tables are
-    replaced on every run; the silver table is returned as read back.
+    replaced on every run; the silver table is returned as read back.  Under the name
+    ``run``, if given, both can be restored later (:func:`strata.sources.tables.restore_run`).
     """
     load_bronze(spark, batch_paths, bronze_table, format=format)
-    return build_silver(spark, bronze_table, silver_table, format=format)
+    rows = build_silver(spark, bronze_table, silver_table, format=format)
+    if run is not None:
+        record_run(spark, run, [bronze_table, silver_table])
+    return rows

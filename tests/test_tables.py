@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import bronze as bronze_plan
 from strata.plans import silver as silver_plan
-from strata.plans.layout import create_layer, drop_project, table_name
+from strata.plans.layout import create_layer, table_name
 from strata.sources.tables import (
     append_batches,
     batch_folders,
@@ -47,6 +47,25 @@ def test_failed_replacement_keeps_previous_rows(spark, project):
     assert len([t for t in tables if t.startswith("t__v")]) == 2  # the current version and the one before
 
 
+def test_other_tables_survive_a_replacement(spark, project, tmp_path):
+    schema = f"{project}__bronze"
+    overwrite_table(spark.range(2), f"{schema}.titles__vip")
+    spark.range(4).write.option("path", str(tmp_path / "verified")).saveAsTable(f"{schema}.titles__verified")
+    spark.range(5).write.option("path", str(tmp_path / "other")).saveAsTable(f"{schema}.titles__v{'0' * 16}")
+    for rows in range(4):
+        overwrite_table(spark.range(rows), f"{schema}.titles")
+    drop_table(spark, f"{schema}.titles")
+    assert spark.read.table(f"{schema}.titles__vip").count() == 2
+    assert spark.read.table(f"{schema}.titles__verified").count() == 4
+    assert spark.read.table(f"{schema}.titles__v{'0' * 16}").count() == 5
+
+
+def test_names_in_other_catalogs_are_refused(spark, project):
+    assert overwrite_table(spark.range(2), f"spark_catalog.{project}__bronze.t").count() == 2
+    with pytest.raises(ValueError, match="spark_catalog"):
+        overwrite_table(spark.range(2), f"lake.{project}__bronze.t")
+
+
 def test_appends_are_idempotent(spark, project):
     name = table_name(project, "bronze", "t")
     schema = "id bigint, v string"
@@ -141,8 +160,6 @@ def test_replacing_a_plain_table_or_view(spark, project):
     assert overwrite_table(spark.range(5), plain).count() == 5
     kept = [r.tableName for r in spark.sql(f"SHOW TABLES IN {project}__bronze LIKE 'plain__before*'").collect()]
     assert spark.read.table(f"{project}__bronze.{kept[0]}").count() == 2
-    with pytest.raises(ValueError, match="plain__before"):
-        drop_project(spark, project)
     view = table_name(project, "bronze", "someview")
     spark.sql(f"CREATE VIEW {view} AS SELECT 1 AS id")
     assert overwrite_table(spark.range(3), view).count() == 3
