@@ -16,6 +16,8 @@ from strata.jobs.common import (
 )
 from strata.jobs import duck_sql
 from strata.operators import profile
+from strata.operators.overlap import value_overlap
+from strata.operators.sampling import sample_per_group
 
 TABLE_SHAPE_SQL = """
 SELECT count(*) AS row_count, CAST(12 AS INTEGER) AS column_count,
@@ -206,3 +208,13 @@ def misplaced_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.where(looks_like_duration).groupBy("rating").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("distinct_ids")
     )
+
+
+def delivery_value_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct values of each column in batch a, in batch b and in both."""
+    return value_overlap(read(spark, data_dir, BATCH_A), read(spark, data_dir, BATCH_B))
+
+
+def sample_rows_per_type(spark: SparkSession, data_dir: str, rows: int = 100, seed: int = 42) -> DataFrame:
+    """An equal-chance sample of the bronze rows of every type."""
+    return sample_per_group(bronze_rows(spark, data_dir), "type", rows, seed)

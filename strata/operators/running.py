@@ -33,6 +33,15 @@ def highest_before(df: DataFrame, key: str, value: str, rows_per_range: int = RO
     return joined.select(*df.columns, F.greatest("_inside", "_before").alias("_seen"))
 
 
+def flag_late(df: DataFrame, order_column: str = "arrival_id", time_column: str = "arrived_at",
+              threshold_us: int = 3_600_000_000, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """``df`` with ``late``: whether a row is one of :func:`late_rows`."""
+    timed = df.withColumn("_us", F.unix_micros(F.col(time_column)))
+    seen = highest_before(timed, order_column, "_us", rows_per_range)
+    late = F.coalesce(F.col("_seen") - F.col("_us") > threshold_us, F.lit(False))
+    return seen.withColumn("late", late).select(*df.columns, "late")
+
+
 def late_rows(df: DataFrame, order_column: str = "arrival_id", time_column: str = "arrived_at",
               threshold_us: int = 3_600_000_000, rows_per_range: int = ROWS_PER_RANGE,
               label_column: str = "file_name") -> DataFrame:

@@ -12,7 +12,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SAFE_PART = re.compile(r"^[A-Za-z0-9_.=-]+$")
 
@@ -44,3 +44,10 @@ def run_dir(spark: SparkSession, *parts: str) -> str:
         if not _SAFE_PART.match(part):
             raise ValueError(f"unsafe path part: {part!r}")
     return "/".join([work_root(spark), *parts, uuid.uuid4().hex])
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under :func:`work_root` and read from there, where several steps need it."""
+    path = run_dir(df.sparkSession, "steps", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
