@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs import duck_sql
 from strata.jobs.common import BATCH_A, BATCH_B, PROJECT, path_of, titles_in
+from strata.jobs.titles import CURRENT_TITLES_SQL, current_titles
+from strata.operators.subtotals import titles_by_country_and_genre
 from strata.plans import gold as gold_plan
 from strata.plans import silver as silver_plan
 from strata.plans.layout import create_layer, table_name
@@ -27,3 +29,22 @@ def gold_refresh(spark: SparkSession, data_dir: str, project: str = PROJECT) ->
     paths = [path_of(data_dir, BATCH_A), path_of(data_dir, BATCH_B)]
     silver = silver_plan.bronze_to_silver(spark, paths, *titles_in(spark, project, "bronze", "silver"))
     return gold_plan.refresh_gold(silver, table_name(project, "gold", "titles_added"))
+
+
+def _listed_sql(column: str) -> str:
+    parts = f"list_distinct(list_transform(string_split({column}, ','), lambda p: {duck_sql.strip_sql('p')}))"
+    given = f"list_filter({parts}, lambda p: p <> '' AND p <> 'notIns')"
+    return f"CASE WHEN len({given}) > 0 THEN {given} ELSE [NULL] END"
+
+
+GOLD_SUBTOTALS_SQL = f"""
+WITH listed AS (SELECT id, unnest({_listed_sql('country')}) AS country, {_listed_sql('listed_in')} AS genres FROM ({CURRENT_TITLES_SQL})),
+pairs AS (SELECT id, country, unnest(genres) AS genre FROM listed)
+SELECT ['country_genre', 'country', 'genre', 'all'][grouping(country, genre) + 1] AS level, country, genre, count(DISTINCT id) AS titles
+FROM pairs GROUP BY GROUPING SETS ((country, genre), (country), (genre), ())
+"""
+
+
+def gold_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current titles counted by country and genre, with subtotals."""
+    return titles_by_country_and_genre(current_titles(spark, data_dir))

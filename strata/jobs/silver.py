@@ -20,12 +20,27 @@ from strata.functions.text import (
     strip_unicode,
 )
 from strata.jobs import duck_sql
-from strata.jobs.common import BATCH_A, BATCH_B, PROJECT, bronze_rows, path_of, read, silver_of_bronze, titles_in
+from strata.jobs.common import (
+    BATCH_A,
+    BATCH_B,
+    BATCH_DRIFT,
+    COUNTRY_CODES,
+    PROJECT,
+    bronze_rows,
+    path_of,
+    read,
+    silver_of_bronze,
+    titles_in,
+)
 from strata.operators.clean import fill_missing as fill_missing_rows
 from strata.operators.profile import filter_equals
 from strata.plans import bronze as bronze_plan
 from strata.plans import silver as silver_plan
+from strata.plans.audit import audited_refresh
+from strata.plans.drift import load_drifted
+from strata.plans.layout import table_name
 from strata.plans.layout import use_layer as use_layer_schema
+from strata.sources.tables import restore_run
 
 
 STRIP_TEXT_SQL = f"SELECT id, date_added, {duck_sql.strip_sql('date_added')} AS stripped FROM title_batch_a"
@@ -163,6 +178,50 @@ def configured_refresh(spark: SparkSession, data_dir: str, bronze_table: str | N
     return spark.read.table(silver_table)
 
 
+OBSERVED_LOAD_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{b}' AS delivery, '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE {duck_sql.date_text_sql(c) if c == 'date_added' else duck_sql.fill_sql(c)} = "
+    f"'{'noIns' if c == 'date_added' else 'notIns'}') AS sentinels FROM {b}"
+    for b in (BATCH_A, BATCH_B) for c in duck_sql.COLUMNS)
+
+
+def observed_load_report(spark: SparkSession, data_dir: str, project: str = f"{PROJECT}_audited") -> DataFrame:
+    """A refresh of bronze and silver that reports rows, nulls and sentinels of each delivery's columns."""
+    paths = [path_of(data_dir, BATCH_A), path_of(data_dir, BATCH_B)]
+    return audited_refresh(spark, paths, *titles_in(spark, project, "bronze", "silver"))
+
+
+RESTORE_REFRESH_SQL = duck_sql.SILVER
+
+
+def restore_refresh(spark: SparkSession, data_dir: str, project: str = f"{PROJECT}_restored") -> DataFrame:
+    """Silver after a refresh that left out a delivery by mistake was undone."""
+    tables = titles_in(spark, project, "bronze", "silver")
+    a, b = path_of(data_dir, BATCH_A), path_of(data_dir, BATCH_B)
+    for run, delivered in {"first": [a], "second": [a, b], "mistaken": [b]}.items():
+        silver_plan.bronze_to_silver(spark, delivered, *tables, run=run)
+    restore_run(spark, "second", tables)
+    return spark.read.table(tables[1])
+
+
+LOAD_DRIFTED_DELIVERY_SQL = f"""
+SELECT {duck_sql.silver_select(duck_sql.COLUMNS)} FROM (
+  SELECT id, Title AS title, date_added,
+         TRY_CAST(nullif(regexp_extract({duck_sql.strip_sql('release_year')}, '^([0-9]+)(\\.0)?$', 1), '') AS BIGINT) AS release_year,
+         type, rating, director, cast_members, name AS country, duration, CAST(NULL AS VARCHAR) AS listed_in, description
+  FROM title_batch_drift
+  LEFT JOIN (SELECT country_code, arg_min(country, country_id) AS name FROM country_codes GROUP BY 1) USING (country_code))
+"""
+
+
+def load_drifted_delivery(spark: SparkSession, data_dir: str, project: str = f"{PROJECT}_drifted") -> DataFrame:
+    """The silver rows that a drifted delivery adds to those of batch a; what can't be mapped is listed in bronze."""
+    bronze, silver = titles_in(spark, project, "bronze", "silver")
+    silver_plan.bronze_to_silver(spark, [path_of(data_dir, BATCH_A)], bronze, silver)
+    return load_drifted(spark, path_of(data_dir, BATCH_DRIFT), read(spark, data_dir, COUNTRY_CODES), bronze, silver,
+                        table_name(project, "bronze", "unmapped_values"))
+
+
 USE_LAYER_SQL = duck_sql.SILVER
 
 

@@ -8,6 +8,8 @@ reload, an append and a rerun after a failure all safe.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,19 +35,22 @@ def _batch_ids(paths: list[str]) -> list[str]:
 
 
 def load_bronze(spark: SparkSession, batch_paths: list[str], table: str, *,
-                format: str = "parquet") -> DataFrame:
+                watch: Callable[[str, DataFrame], DataFrame] | None = None, format: str = "parquet") -> DataFrame:
     """Replace bronze table ``table`` with the given delivery batches.
 
     Each batch is read with its own stored schema; the column-name sets must
     agree (types may widen, e.g. INT to BIGINT) or ``ValueError`` names the
     offending columns before anything is written.  Columns follow the first
     batch's order.  A failed write leaves the previous table as it was, and a
-    rerun replaces rather than adds rows.  Returns the table as read back.
+    rerun replaces rather than adds rows.  ``watch`` gets each batch's id and rows and
+    returns the rows, perhaps observed, to write.  Returns the table as read back.
     """
     frames = scan_batches(spark, batch_paths)
     combined = union_strict(*frames)
-    ids = _batch_ids(batch_paths)
-    return replace_batches(spark, table, dict(zip(ids, frames)), combined, format=format)
+    batches = dict(zip(_batch_ids(batch_paths), frames))
+    if watch:
+        batches = {b: watch(b, df.select(*combined.columns)) for b, df in batches.items()}
+    return replace_batches(spark, table, batches, combined, format=format)
 
 
 def _check_fits(table: str, held: DataFrame, new: DataFrame) -> None:
@@ -64,8 +69,11 @@ def append_bronze(spark: SparkSession, batch_path: str, table: str, *,
     already loaded adds nothing, also where an upsert has since replaced its
     rows; an append that was stopped half-way is redone in full by a rerun.
     """
-    new = scan_parquet(spark, batch_path)
-    batch_id = batch_id_of(batch_path)
+    return append_rows(spark, batch_id_of(batch_path), scan_parquet(spark, batch_path), table, format=format)
+
+
+def append_rows(spark: SparkSession, batch_id: str, new: DataFrame, table: str, *, format: str = "parquet") -> DataFrame:
+    """:func:`append_bronze` for a delivery whose rows were read, and perhaps changed, by the caller."""
     if current_version(spark, table) is not None:
         _check_fits(table, spark.read.table(table), new)
         if batch_id in loaded_batches(spark, table):

@@ -9,6 +9,8 @@ only the bronze batches it does not hold yet.  The cleaning is one projection
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,16 +44,20 @@ def _cleaned_batch(bronze_physical: DataFrame, batch_id: str,
 
 
 def build_silver(spark: SparkSession, bronze_table: str, silver_table: str, *,
-                 date_columns: tuple[str, ...] = DATE_COLUMNS, format: str = "parquet") -> DataFrame:
+                 date_columns: tuple[str, ...] = DATE_COLUMNS,
+                 watch: Callable[[str, DataFrame], DataFrame] | None = None, format: str = "parquet") -> DataFrame:
     """Rebuild ``silver_table`` from ``bronze_table`` and return it as read back.
 
-    The previous silver table stays intact if the rebuild fails.
+    The previous silver table stays intact if the rebuild fails.  ``watch`` gets the id
+    and cleaned rows of each batch and returns the rows, perhaps observed, to write.
     """
     folders = batch_folders(spark, bronze_table)
     if not folders:
         return overwrite_table(silver_rows(spark.read.table(bronze_table), date_columns), silver_table, format=format)
     bronze = physical_table(spark, bronze_table)
     cleaned = {b: _cleaned_batch(bronze, b, date_columns) for b in folders}
+    if watch:
+        cleaned = {b: watch(b, rows) for b, rows in cleaned.items()}
     schema_of = silver_rows(bronze.drop(BATCH_COLUMN), date_columns)
     return replace_batches(spark, silver_table, cleaned, schema_of, sources=folders, format=format)
 
