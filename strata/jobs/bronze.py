@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.jobs import duck_sql
 from strata.jobs.common import BATCH_A, BATCH_B, BATCH_DRIFT, COUNTRY_CODES, PROJECT, bronze_rows, path_of, read, titles_in
 from strata.operators.combine import (
     merge_outer as merge_outer_rows,
@@ -18,11 +19,12 @@ from strata.operators.combine import (
     schema_mismatches,
     union_strict as union_strict_rows,
 )
+from strata.operators.census import table_census
 from strata.operators.conform import conform
 from strata.operators.profile import top_keys
 from strata.operators.versions import distinct_rows, repeated_rows, rows_and_versions, shared_versions
 from strata.plans import bronze as bronze_plan
-from strata.plans.layout import create_layer
+from strata.plans.layout import create_layer, table_name
 from strata.sources.batches import scan_parquet
 from strata.sources.landing import land_parquet
 from strata.sources.tables import overwrite_table as overwrite_layer_table
@@ -178,6 +180,33 @@ def merge_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_outer_rows(read(spark, data_dir, BATCH_A), read(spark, data_dir, BATCH_B), "id")
 
 
+BUCKETED_TITLE_MERGE_SQL = MERGE_OUTER_SQL
+
+
+def bucketed_title_merge(spark: SparkSession, data_dir: str, project: str = f"{PROJECT}_bucketed", buckets: int = 32) -> DataFrame:
+    """The outer merge of both batches on id, from tables that keep them bucketed by id.
+
+    Stored once, the tables can be merged any number of times without a shuffle.
+    """
+    create_layer(spark, project, "bronze")
+    stored = [overwrite_layer_table(read(spark, data_dir, b), table_name(project, "bronze", b), bucket_by="id", buckets=buckets)
+              for b in (BATCH_A, BATCH_B)]
+    # A broadcast would copy a whole table that lies in the right places already.
+    return merge_outer_rows(*[table.hint("merge") for table in stored])
+
+
+LAYER_CENSUS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM ({BRONZE_SQL})"
+    for c in duck_sql.COLUMNS)
+
+
+def layer_census(spark: SparkSession, data_dir: str, project: str = PROJECT) -> DataFrame:
+    """Rows and nulls of every bronze column, from the table's file footers alone."""
+    (bronze,) = titles_in(spark, project, "bronze")
+    bronze_plan.load_bronze(spark, [path_of(data_dir, BATCH_A), path_of(data_dir, BATCH_B)], bronze)
+    return table_census(spark, bronze)
+
+
 BATCH_OVERLAP_IDS_SQL = """
 SELECT a.id, a.rows_a, b.rows_b
 FROM (SELECT id, count(*) AS rows_a FROM title_batch_a GROUP BY id) a

@@ -131,15 +131,22 @@ def _forget_versions(spark: SparkSession, db: str, table: str, keep: set[str | N
             spark.sql(f"DROP TABLE IF EXISTS {full_name(db, name)}")
 
 
-def overwrite_table(df: DataFrame, name: str, *, format: str = "parquet") -> DataFrame:
+def overwrite_table(df: DataFrame, name: str, *, bucket_by: str | None = None, buckets: int = 200,
+                    format: str = "parquet") -> DataFrame:
     """Replace all rows and the schema of layer table ``name`` with ``df``.
 
-    Returns the table as read back.  If the write fails the previous rows stay.
+    Returns the table as read back.  If the write fails the previous rows stay.  With
+    ``bucket_by``, rows are dealt by that column to as many sorted files as there are
+    ``buckets``; tables with equal buckets join on it without a shuffle.
     """
     spark = df.sparkSession
     db, table = split_name(spark, name)
     version = _new_version(table)
-    df.write.format(format).option("path", _new_folder(spark, db, table)).saveAsTable(full_name(db, version))
+    writer = df.write
+    if bucket_by:
+        # Dealt as the buckets are, each task writes one file.
+        writer = df.repartition(buckets, F.col(quote(bucket_by))).write.bucketBy(buckets, bucket_by).sortBy(bucket_by)
+    writer.format(format).option("path", _new_folder(spark, db, table)).saveAsTable(full_name(db, version))
     spark.sql(f"ALTER TABLE {full_name(db, version)} SET TBLPROPERTIES ({_listed({OWNER_PROPERTY: table})})")
     return _publish(spark, db, table, version)
 

@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from strata.jobs import bronze as bronze_jobs
 from strata.jobs import silver as silver_jobs
 from strata.jobs.common import bronze_rows
 from strata.plans import bronze as bronze_plan
@@ -65,3 +66,14 @@ def test_date_reports_parse_each_distinct_text_once(spark, small_dir):
     cleaning = _plan(silver_rows(bronze_rows(spark, small_dir))).count("regexp_replace")
     for report in (silver_jobs.distinct_clean_dates, silver_jobs.date_rejects):
         assert _plan(report(spark, small_dir)).count("regexp_replace") <= cleaning
+
+
+def test_bucketed_tables_merge_without_a_shuffle(spark, small_dir):
+    project = f"plan_{uuid.uuid4().hex[:10]}"
+    plan = _plan(bronze_jobs.bucketed_title_merge(spark, small_dir, project, buckets=4))
+    assert plan.count("SortMergeJoin") == 3 and "Exchange" not in plan
+
+
+def test_a_census_reads_footers_only(spark, small_dir):
+    plan = _plan(bronze_jobs.layer_census(spark, small_dir, f"plan_{uuid.uuid4().hex[:10]}"))
+    assert "PushedAggregation: [COUNT(*), COUNT(id)" in plan
