@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import os
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,6 +29,8 @@ ORDER = 3
 HELD_FILES, MAPPED_FILES = 64, 800
 #: N-grams whose statistics share a file, as a power of two.
 WORD_BITS = 20
+#: Bits of an n-gram that make up its key; what more there are choose its files.
+KEY_BITS = 64
 
 #: An odd factor scatters keys evenly over 64 bits, and its inverse brings them back.
 SCATTER = 0x9E3779B97F4A7C15
@@ -88,11 +91,11 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
     encoded = lists.flatten().dictionary_encode()
-    words = encoded.dictionary.cast(pa.binary()).to_pylist()
+    words = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.array([xxhash.xxh64_intdigest(w) for w in words] + [xxhash.xxh64_intdigest(b"")], dtype=np.uint64)
     tokens = encoded.indices.to_numpy()
     text = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-    real = np.array([bool(w) for w in words], dtype=bool)[tokens]  # outer white space leaves empty words
+    real = pc.binary_length(encoded.dictionary).to_numpy()[tokens] > 0  # outer white space leaves empty words
     tokens, text = tokens[real], text[real]
     ends = np.cumsum(np.bincount(text, minlength=len(lists)) + 1)
     all_tokens = np.full(len(tokens) + len(lists), len(words), dtype=np.int64)
@@ -100,6 +103,23 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, all_tokens, ends
 
 
+def _distinct(keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of ``width`` bits, sorted by their leading bits, and the place of each one given among them.
+
+    Places are sorted with their keys, in the bits that these leave free or in the last
+    ones, which is faster than np.unique.  Equal keys may then come more than once.
+    """
+    place_bits = max(1, len(keys).bit_length())
+    free = np.uint64(min(64 - width, place_bits))
+    places = np.uint64((1 << place_bits) - 1)
+    order = (np.sort(keys.astype(np.uint64) << free & ~places | np.arange(len(keys), dtype=np.uint64)) & places).astype(np.int64)
+    ordered = keys[order]
+    first = np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(keys)]
+    back = np.empty(len(keys), np.int64)
+    back[order] = np.cumsum(first) - 1
+    return ordered[first], back
+
+
 def _counted(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct keys with the sums of their counts."""
     all_keys, all_counts = np.concatenate(keys), np.concatenate(counts)
@@ -122,35 +142,48 @@ def _unsqueezed(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def _narrow(counts: np.ndarray) -> bytes:
+    """Counts in as many bytes as the greatest one needs, and that number before them."""
+    kind = np.min_scalar_type(int(counts.max()))
+    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
+
+
+def _wide(data: pa.Scalar) -> np.ndarray:
+    data = data.as_buffer()
+    return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64)
+
+
 def _runs(files: np.ndarray | list[int], cuts: np.ndarray | list[int], keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     """One row for each of ``files``, with its sorted keys and their counts."""
-    rows = [(int(f), _squeezed(keys[a:b]), counts[a:b].astype(np.uint32).tobytes()) for f, a, b in zip(files, cuts, cuts[1:]) if b > a]
+    rows = [(int(f), _squeezed(keys[a:b]), _narrow(counts[a:b])) for f, a, b in zip(files, cuts, cuts[1:]) if b > a]
     f, k, c = zip(*rows, strict=True) if rows else ([], [], [])
     return pa.RecordBatch.from_arrays([pa.array(f, pa.int32()), pa.array(k, pa.binary()), pa.array(c, pa.binary())], ["file", "keys", "counts"])
 
 
-def _by_file(keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch:
-    """One row for each file, which holds the keys that share their first ``bits`` bits."""
-    bounds = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else []
-    return _runs(range(1 << bits), [0, *bounds, len(keys)], keys, counts)
+def _by_file(lane: int, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch:
+    """One row for each file of a lane, which holds the keys that share their first ``bits`` bits."""
+    files = keys >> np.uint64(64 - bits) if bits else np.zeros(len(keys), np.uint64)
+    cuts = np.flatnonzero(np.concatenate([[True], files[1:] != files[:-1], [True]]))
+    return _runs(files[cuts[:-1]].astype(np.int64) + (lane << bits), cuts, keys, counts)
 
 
 def _count(docs: DataFrame, keys_of, bits: int) -> DataFrame:
-    """Counts of the keys that ``keys_of`` finds in texts, summed within each task and dealt to files."""
+    """Counts of the keys that ``keys_of`` finds in texts, by lane, summed within each task and dealt to files."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, held = [], [], 0
+        found, held = defaultdict(lambda: ([], [])), 0
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_DOCS):
-                found, n = np.unique(keys_of(batch.column(0).slice(at, SLICE_DOCS)), return_counts=True)
-                keys.append(found)
-                counts.append(n)
-                held += len(found)
+                for lane, keys in keys_of(batch.column(0).slice(at, SLICE_DOCS)):
+                    distinct, n = np.unique(keys, return_counts=True)
+                    found[lane][0].append(distinct)
+                    found[lane][1].append(n)
+                    held += len(distinct)
                 if held > HELD_KEYS:
-                    yield _by_file(*_counted(keys, counts), bits)
-                    keys, counts, held = [], [], 0
-        if keys:
-            yield _by_file(*_counted(keys, counts), bits)
+                    yield from (_by_file(lane, *_counted(*runs), bits) for lane, runs in found.items())
+                    found.clear()
+                    held = 0
+        yield from (_by_file(lane, *_counted(*runs), bits) for lane, runs in found.items())
 
     return docs.select("text").mapInArrow(run, COUNTS)
 
@@ -158,7 +191,7 @@ def _count(docs: DataFrame, keys_of, bits: int) -> DataFrame:
 def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return _counted(
         [_unsqueezed(k.as_py()) for k in table.column("keys")],
-        [np.frombuffer(c.as_buffer(), np.uint32).astype(np.int64) for c in table.column("counts")],
+        [_wide(c) for c in table.column("counts")],
     )
 
 
@@ -200,7 +233,8 @@ def _write_stats(folder: str, name: str, stats: np.ndarray) -> None:
     fits = (more == 0) & (once < 16) & (twice < 8) & (left < 256) & (total == once + 2 * twice)
     write_array(folder, name, np.where(fits, left | once << 8 | twice << 12, 0xFFFF).astype(np.uint16))
     listed = np.flatnonzero(~fits)
-    write_array(folder, f"{name}-large", np.column_stack([listed, stats[listed]]).astype(np.uint32))
+    large = np.column_stack([listed, stats[listed]])
+    write_array(folder, f"{name}-large", large.astype(np.min_scalar_type(int(large.max(initial=0)))))
 
 
 def _stats(arrays: SharedArrays, length: int, numbers: np.ndarray) -> np.ndarray:
@@ -209,7 +243,8 @@ def _stats(arrays: SharedArrays, length: int, numbers: np.ndarray) -> np.ndarray
     They are: the counts of all words that follow; how many words follow with a
     count of 1, of 2 and of more; and how many words stand before.
     """
-    distinct, back = np.unique(numbers, return_inverse=True)
+    distinct, back = _distinct(numbers + 1, int(numbers.max(initial=0) + 1).bit_length())
+    distinct = distinct - 1
     out = np.zeros((len(distinct), 5), np.int64)
     files = distinct >> WORD_BITS
     cuts = np.flatnonzero(np.concatenate([[True], files[1:] != files[:-1], [True]])) if len(files) else []
@@ -235,37 +270,54 @@ def _stats(arrays: SharedArrays, length: int, numbers: np.ndarray) -> np.ndarray
 class Grams:
     """The n-grams of ``length`` words, each known by the number of all but its last word, and that word.
 
-    Both make up a key without loss, scattered over its bits.  The first ``bits``
-    bits name the file, the next ones a bucket in it, and only the others are
-    stored.  An n-gram's number is its place in all files; the number behind the
-    last stands for a text's start.
+    Both make up a key without loss, scattered over its bits.  Where they have more
+    than KEY_BITS bits, the last ones of the word name a lane of files instead.  In
+    a lane the first bits of a key name the file, the next ones a bucket in it, and only
+    the others are stored.  An n-gram's number is its place in all files; the number
+    behind the last stands for a text's start.
     """
 
     length: int
     shorter: int  # n-grams of one word less
     words: int
-    bits: int
+    file_bits: int
     offsets: list[int] = field(default_factory=lambda: [0])
     off: list[float] = field(default_factory=list)
 
     def __post_init__(self) -> None:
-        self.word_width = np.uint64(self.words.bit_length())
-        self.width = max(1, self.words.bit_length() + self.shorter.bit_length())
-        if self.width > 64:
-            raise ValueError("an n-gram's key must fit 64 bits")
+        width = max(1, self.words.bit_length() + self.shorter.bit_length())
+        self.lane_bits = max(0, width - KEY_BITS)
+        self.width = width - self.lane_bits
+        self.word_width = np.uint64(self.words.bit_length() - self.lane_bits)
+        self.bits = max(0, self.file_bits - self.lane_bits)  # that name a file of a lane
+
+    @property
+    def files(self) -> int:
+        return 1 << self.bits + self.lane_bits
 
     @property
     def size(self) -> int:
         return self.offsets[-1]
 
     def keys(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
-        both = before.astype(np.uint64) << self.word_width | words.astype(np.uint64)
+        """Keys within the lanes of their words."""
+        both = before.astype(np.uint64) << self.word_width | words.astype(np.uint64) >> np.uint64(self.lane_bits)
         return (both << np.uint64(64 - self.width)) * np.uint64(SCATTER)
 
-    def parts(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def by_lane(self, before: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        keys = self.keys(before, words)
+        if not self.lane_bits:
+            yield 0, keys
+            return
+        lanes = words & (1 << self.lane_bits) - 1
+        for lane in np.unique(lanes).tolist():
+            yield lane, keys[lanes == lane]
+
+    def _parts(self, lane: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What :meth:`keys` was given."""
         both = keys * np.uint64(GATHER) >> np.uint64(64 - self.width)
-        return (both >> self.word_width).astype(np.int64), (both & ((np.uint64(1) << self.word_width) - np.uint64(1))).astype(np.int64)
+        words = (both & ((np.uint64(1) << self.word_width) - np.uint64(1))).astype(np.int64)
+        return (both >> self.word_width).astype(np.int64), words << self.lane_bits | lane
 
     def _split(self, keys: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
         rest = keys << np.uint64(self.bits)
@@ -279,34 +331,43 @@ class Grams:
         write_array(folder, f"grams{self.length}-{file}", low)
         write_array(folder, f"buckets{self.length}-{file}", np.searchsorted(buckets, np.arange((1 << bucket_bits) + 1)).astype(np.uint32))
 
-    def read(self, arrays: SharedArrays, file: int, places: np.ndarray) -> np.ndarray:
-        """The keys at ``places`` of a file."""
+    def read(self, arrays: SharedArrays, file: int, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams at ``places`` of a file: number of all but the last word, and that word."""
         starts, low = arrays[f"buckets{self.length}-{file}"], arrays[f"grams{self.length}-{file}"]
         bucket_bits = (len(starts) - 1).bit_length() - 1
         stored = max(1, self.width - self.bits - bucket_bits)
         buckets = np.searchsorted(starts, places, side="right").astype(np.uint64) - np.uint64(1)
         rest = buckets << np.uint64(64 - bucket_bits) | low[places].astype(np.uint64) << np.uint64(64 - stored) >> np.uint64(bucket_bits)
-        return rest >> np.uint64(self.bits) | (np.uint64(file << 64 - self.bits) if self.bits else np.uint64(0))
+        lane, first = divmod(file, 1 << self.bits)
+        return self._parts(lane, rest >> np.uint64(self.bits) | (np.uint64(first << 64 - self.bits) if self.bits else np.uint64(0)))
 
-    def keys_at(self, arrays: SharedArrays, numbers: np.ndarray) -> np.ndarray:
+    def parts_at(self, arrays: SharedArrays, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         distinct, back = np.unique(numbers, return_inverse=True)
-        out = np.zeros(len(distinct), np.uint64)
+        before, words = np.zeros((2, len(distinct)), np.int64)
         cuts = np.searchsorted(distinct, self.offsets)
         for file in np.flatnonzero(np.diff(cuts)):
             part = slice(cuts[file], cuts[file + 1])
-            out[part] = self.read(arrays, int(file), distinct[part] - self.offsets[file])
-        return out[back]
+            before[part], words[part] = self.read(arrays, int(file), distinct[part] - self.offsets[file])
+        return before[back], words[back]
 
     def find(self, arrays: SharedArrays, before: np.ndarray, words: np.ndarray, counted: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Each n-gram's number (-1: unknown) and, if ``counted``, its stored count."""
         numbers, counts = np.full(len(words), -1, np.int64), np.zeros(len(words), np.int64)
-        known = np.flatnonzero((before >= 0) & (words >= 0))
-        keys, back = np.unique(self.keys(before[known], words[known]), return_inverse=True)
+        known = (before >= 0) & (words >= 0)
+        lanes = words & (1 << self.lane_bits) - 1
+        for lane in np.unique(lanes[known]).tolist() if self.lane_bits else [0]:
+            self._find(arrays, lane, before, words, np.flatnonzero(known & (lanes == lane)), numbers, counts if counted else None)
+        return numbers, counts
+
+    def _find(self, arrays: SharedArrays, lane: int, before: np.ndarray, words: np.ndarray, known: np.ndarray,
+              numbers: np.ndarray, counts: np.ndarray | None) -> None:
+        """Fills in ``numbers`` and ``counts`` at the places ``known``, whose words are of one lane."""
+        keys, back = _distinct(self.keys(before[known], words[known]), 64)
         found, n = np.full(len(keys), -1, np.int64), np.zeros(len(keys), np.int64)
         files = keys >> np.uint64(64 - self.bits) if self.bits else np.zeros(len(keys), np.uint64)
         cuts = np.flatnonzero(np.concatenate([[True], files[1:] != files[:-1], [True]])) if len(keys) else []
         for a, b in zip(cuts, cuts[1:]):
-            file = int(files[a])
+            file = int(files[a]) + (lane << self.bits)
             if file + 1 >= len(self.offsets) or self.offsets[file] == self.offsets[file + 1]:
                 continue
             starts, stored = arrays[f"buckets{self.length}-{file}"], arrays[f"grams{self.length}-{file}"]
@@ -319,10 +380,11 @@ class Grams:
                 at, end = np.where(less, middle + 1, at), np.where(less, end, middle)
             there = np.flatnonzero((at < last) & (stored[np.minimum(at, final)] == low))
             found[a:b][there] = at[there] + self.offsets[file]
-            if counted:
+            if counts is not None:
                 n[a:b][there] = _read_counts(arrays, f"counts-{file}", at[there])
-        numbers[known], counts[known] = found[back], n[back]
-        return numbers, counts
+        numbers[known] = found[back]
+        if counts is not None:
+            counts[known] = n[back]
 
 
 @dataclass
@@ -386,7 +448,7 @@ def _without_first(shorter: list[Grams], arrays: SharedArrays, before: np.ndarra
     words = [word]
     for grams in reversed(shorter):
         start = before == grams.size
-        earlier, last = grams.parts(grams.keys_at(arrays, np.where(start, 0, before)))
+        earlier, last = grams.parts_at(arrays, np.where(start, 0, before))
         words.append(np.where(start, grams.words, last))
         before = np.where(start, grams.shorter, earlier)
     number = words.pop()
@@ -419,9 +481,9 @@ def train(docs: DataFrame, order: int = ORDER) -> NgramModel:
         write_array(folder, f"word-counts-{key[0].as_py()}", counts)
         return pa.table({"file": [key[0].as_py()], "words": [len(hashes)], "tokens": [int(counts.sum())]})
 
-    def word_keys(texts: pa.Array) -> np.ndarray:
+    def word_keys(texts: pa.Array) -> list[tuple[int, np.ndarray]]:
         hashes, tokens, _ = words_of(texts)
-        return hashes[tokens]
+        return [(0, hashes[tokens])]
 
     files = _count(docs, word_keys, word_bits).groupBy("file").applyInArrow(save_words, "file long, words long, tokens long").collect()
     sizes = {f.file: f.words for f in files}
@@ -446,13 +508,13 @@ def _count_grams(docs: DataFrame, model: NgramModel, grams: Grams, longest: bool
     """Writes the files of ``grams``; ``model`` has all shorter ones."""
     arrays = SharedArrays(model.folder)
 
-    def keys(texts: pa.Array) -> np.ndarray:
+    def keys(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         hashes, tokens, ends = words_of(texts)
         words = _numbers(arrays, model.word_bits, model.offsets, hashes)[0][tokens]
         numbers, start = words, model.words
         for shorter in model.grams:
             numbers, start = shorter.find(arrays, _before(numbers, ends, start), words)[0], shorter.size
-        return grams.keys(_before(numbers, ends, start), words)
+        return grams.by_lane(_before(numbers, ends, start), words)
 
     def save(key: tuple, table: pa.Table) -> pa.Table:
         file = key[0].as_py()
@@ -464,7 +526,7 @@ def _count_grams(docs: DataFrame, model: NgramModel, grams: Grams, longest: bool
 
     files = _count(docs, keys, grams.bits).groupBy("file").applyInArrow(save, "file long, size long").collect()
     sizes = {f["file"]: f["size"] for f in files}
-    grams.offsets = np.cumsum([0, *(sizes.get(i, 0) for i in range(1 << grams.bits))]).tolist()
+    grams.offsets = np.cumsum([0, *(sizes.get(i, 0) for i in range(grams.files))]).tolist()
 
 
 def _save_stats(spark: SparkSession, model: NgramModel, grams: Grams, order: int) -> tuple[list[int], list[int]]:
@@ -486,7 +548,7 @@ def _save_stats(spark: SparkSession, model: NgramModel, grams: Grams, order: int
                     counts = _read_counts(arrays, f"counts-{file}", places)
                 else:
                     counts = _stats(arrays, grams.length, places + grams.offsets[file])[:, 4]
-                before, word = grams.parts(grams.read(arrays, file, places))
+                before, word = grams.read(arrays, file, places)
                 ending = _without_first(shorter, arrays, before, word)
                 one = np.ones_like(counts)
                 # Statistics 0 to 4 of an n-gram have keys that follow each other.
@@ -505,12 +567,12 @@ def _save_stats(spark: SparkSession, model: NgramModel, grams: Grams, order: int
             return pa.table({"file": [file], "tally": [tally.tolist()]})
         stats = np.zeros(8 << WORD_BITS, np.int64)
         for k, c in zip(table.column("keys"), table.column("counts"), strict=True):
-            stats[_unsqueezed(k.as_py()).astype(np.int64)] += np.frombuffer(c.as_buffer(), np.uint32)
+            stats[_unsqueezed(k.as_py()).astype(np.int64)] += _wide(c)
         stats = stats.reshape(-1, 8)[:, :5][: grams.shorter + 1 - (file << WORD_BITS)]
         _write_stats(model.folder, f"stats{grams.length - 1}-{file}", stats)
         return pa.table({"file": [file], "tally": [[*_tally(stats[:, 4]), int((stats[:, 4] > 2).sum())]]})
 
-    n_files = 1 << grams.bits
+    n_files = grams.files
     rows = spark.range(0, n_files, 1, n_files).mapInArrow(read, COUNTS).groupBy("file").applyInArrow(save, "file long, tally array<long>").collect()
     own = next((r.tally for r in rows if r.file < 0), [0] * 4)
     return own, [sum(r.tally[i] for r in rows if r.file >= 0) for i in range(5)]

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyarrow import fs
 
-from strata.llm.ngram_lm import SharedArrays, _discounts, score_documents, token_scores, train, write_array
+from strata.llm.ngram_lm import SharedArrays, _discounts, _narrow, _wide, score_documents, token_scores, train, write_array
 
 TEXTS = ["a b a b c", "A b d", "c c c a b", "", None, "e a b", "d d a", "a c", "b a b", "\x0b f\n"]
 
@@ -84,6 +84,18 @@ def test_many_files_give_the_same_scores(documents, model, monkeypatch):
         token_scores_with_default_files(model, texts, monkeypatch))
 
 
+def test_wide_keys_and_large_counts(documents, model, monkeypatch):
+    """N-grams that need more bits than a key has, and counts that need more than four bytes."""
+    texts = pa.array(TEXTS)
+    expected = token_scores(model, SharedArrays(model.folder), texts)[0].tolist()
+    monkeypatch.setattr("strata.llm.ngram_lm.KEY_BITS", 5)
+    other = train(documents(enumerate(TEXTS)), len(model.grams) + 1)
+    assert all(grams.lane_bits > 0 for grams in other.grams)
+    assert token_scores(other, SharedArrays(other.folder), texts)[0].tolist() == pytest.approx(expected)
+    for counts in ([1, 2, 5_000_000_000], [3, 255], [2**16, 7]):
+        assert _wide(pa.scalar(_narrow(np.array(counts)))).tolist() == counts
+
+
 def token_scores_with_default_files(model, texts, monkeypatch):
     monkeypatch.setattr("strata.llm.ngram_lm.WORD_BITS", 20)
     scores = token_scores(model, SharedArrays(model.folder), texts)[0]
