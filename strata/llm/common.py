@@ -36,6 +36,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+#: Keys that may be sent to all tasks, as each holds more than this fraction of the rows.
+HOT_KEYS = 1000
+
+
+def with_facts(rows: DataFrame, facts: DataFrame, key: str, total: int) -> DataFrame:
+    """``rows`` with what ``facts`` (one row per ``key``) tells of their key; null where it tells nothing.
+
+    Column __rows of ``facts`` has the number of rows with the key, of ``total`` in all.
+    Keys with very many rows, of which there are fewer than HOT_KEYS, are looked up
+    where the rows are.  Only the others are brought together by key.
+    """
+    values = [c for c in facts.columns if c not in (key, "__rows")]
+    many = total // HOT_KEYS + 1
+    told = F.struct(*values)
+    hot = facts.where(F.col("__rows") > many).select(F.col(key).alias("__hot"), told.alias("__told"))
+    cold = facts.where(F.col("__rows") <= many).select(F.col(key).alias("__key"), F.lit(-1).cast("long").alias("__place"), told.alias("__more"))
+    looked_up = rows.join(F.broadcast(hot), F.col(key) == F.col("__hot"), "left")
+    # Rows that are done take part under numbers that match nothing, which spreads them evenly.
+    open_ = F.col("__told").isNull() & F.col(key).isNotNull()
+    keyed = looked_up.withColumns({"__key": F.when(open_, F.col(key)), "__place": F.when(open_, -1).otherwise(F.monotonically_increasing_id())})
+    found = keyed.join(cold, ["__key", "__place"], "left")
+    return found.select(*rows.columns, *[F.coalesce(f"__told.{c}", f"__more.{c}").alias(c) for c in values])
+
+
 def with_row_ids(docs: DataFrame) -> DataFrame:
     """``docs`` with __row, a long that no two rows share.
 

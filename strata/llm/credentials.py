@@ -19,7 +19,8 @@ class Rule:
     """A credential is ``head`` and then all following characters of the set ``chars``.
 
     It is a match from ``need`` such characters on, and a credential from ``least`` on.
-    Shorter matches are dropped, with what they cover.
+    Shorter matches are dropped, with what they cover.  A ``tail`` that follows belongs
+    to the credential.
     """
 
     kind: str
@@ -27,14 +28,17 @@ class Rule:
     chars: str
     least: int = 1
     need: int = 1
+    tail: str = ""
 
 
+_KEY_NAME = r"(?:[A-Z]+ )*PRIVATE KEY(?: BLOCK)?"
+
 #: Forms of credentials as their issuers document them, and assignments to tell-tale names.
 RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", r"[A-Za-z0-9+/_.=-]", 6),
     Rule("access", r"AKIA", r"[A-Z0-9]", 16),
     Rule("hex", r"", r"[0-9a-f]", 24, need=24),
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY", r"-", 5),
+    Rule("private_key", rf"-----BEGIN {_KEY_NAME}", r"-", 5, tail=rf"(?:-?[\t\r\n\x20-,.-~])*-----END {_KEY_NAME}-----"),
     Rule("github", r"(?:gh[opusr]|github_pat)_", r"[A-Za-z0-9_]", 22),
     Rule("gitlab", r"glpat-", r"[A-Za-z0-9_-]", 20),
     Rule("slack", r"xox[abprs]-", r"[A-Za-z0-9-]", 10),
@@ -212,7 +216,7 @@ class Scanner:
         shortest = [f"{r.head}{r.chars}{{{r.need}}}" for r in rules]
         self.all = compile_patterns(shortest, anywhere=True)
         self.back = [compile_patterns([p], backwards=True) for p in shortest]
-        self.on = [compile_patterns([p + r.chars + "*"]) for p, r in zip(shortest, rules, strict=True)]
+        self.on = [compile_patterns([f"{p}{r.chars}*(?:{r.tail})?"]) for p, r in zip(shortest, rules, strict=True)]
         self.head = [compile_patterns([r.head]) for r in rules]
 
     def spans(self, text: bytes) -> list[tuple[int, int, int]]:

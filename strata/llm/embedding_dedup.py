@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import saved
+from strata.llm.common import saved, with_facts
 from strata.llm.components import connected_components
 
 MIN_COSINE = 0.9
@@ -22,6 +22,9 @@ MAX_PIVOTS = 4096
 #: Room for rounding where distances are compared with bounds.
 SLACK = 1e-9
 
+#: Rows that a task sends on at once.
+SENT_ROWS = 20_000
+
 VECTOR = "array<double>"
 NO_LINKS = pd.DataFrame({"node": [], "degree": [], "peer": []}, dtype=np.int64)
 
@@ -108,11 +111,12 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_rows:
     named = named.withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     names = named.join(smallest, "component").select(
-        F.col("vector").alias("__vector"), (F.coalesce("degree", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
+        "vector", (F.coalesce("degree", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id",
+        F.col("copies").alias("__rows")
     )
     names = saved(names, "vector_groups")
     return (
-        rows.join(names, F.col("vector") == F.col("__vector"), "left")
+        with_facts(rows, names, "vector", rows.count())
         .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                 F.coalesce("component_id", "vec_id").alias("component_id"))
         .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
@@ -157,6 +161,13 @@ def _links(distinct: DataFrame, n_rows: int, reach: float, min_cosine: float, ce
             away = batch.column(4).to_numpy()[:, None]
             near = (angles <= away + 2 * reach + SLACK) & (angles <= radius[None, :] + reach + SLACK)
             picked, low, high, own = [], [], [], []
+
+            def sent() -> pa.RecordBatch:
+                rows = batch.select(["node", "copies", "unit"]).take(pa.array(picked, pa.int64()))
+                return pa.RecordBatch.from_arrays(
+                    [*rows.columns, *(pa.array(x, pa.int32()) for x in (low, high, own))],
+                    ["node", "copies", "unit", "low", "high", "own"])
+
             for i, (node, home) in enumerate(zip(nodes.tolist(), homes.tolist(), strict=True)):
                 mine = first[home] + node % parts[home]
                 for cell in np.flatnonzero(near[i]).tolist():
@@ -165,11 +176,10 @@ def _links(distinct: DataFrame, n_rows: int, reach: float, min_cosine: float, ce
                         low.append(min(mine, part))
                         high.append(max(mine, part))
                         own.append(mine)
-            sent = batch.select(["node", "copies", "unit"]).take(pa.array(picked, pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [*sent.columns, *(pa.array(x, pa.int32()) for x in (low, high, own))],
-                ["node", "copies", "unit", "low", "high", "own"],
-            )
+                        if len(picked) == SENT_ROWS:
+                            yield sent()
+                            picked, low, high, own = [], [], [], []
+            yield sent()
 
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         low, high = key

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import lower_ascii, saved, with_row_ids, without_rows
+from strata.llm.common import lower_ascii, saved, with_facts, with_row_ids, without_rows
 
 SALTS = 32
 
@@ -40,14 +40,17 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
     when identical after lower-casing A-Z; null counts as empty.  Of equal texts
     the largest doc_id stays.  Rows that repeat a doc_id are all counted and share
     its verdict; a null doc_id stays only where its whole group has none.
+
+    Groups are formed by whole text.  Rows are then told theirs by SHA-256 alone, as
+    the texts would have to be shuffled once more.
     """
     # Only texts that occur more than once need their group; the others are their own.
-    repeated = saved(duplicate_groups(docs).where("group_size > 1"), "duplicate_groups")
+    repeated = saved(duplicate_groups(docs).where("group_size > 1").withColumn("__rows", F.col("group_size")), "duplicate_groups")
+    copies = repeated.agg(F.sum("__rows")).first()[0] or 0
     digest = F.sha2(lower_ascii(F.coalesce("text", F.lit(""))), 256)
     alone = F.col("group_size").isNull()
     return (
-        docs.select("doc_id", digest.alias("text_sha256"))
-        .join(repeated, "text_sha256", "left")
+        with_facts(docs.select("doc_id", digest.alias("text_sha256")), repeated, "text_sha256", copies)
         .select(
             "doc_id",
             F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),

@@ -103,16 +103,22 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, all_tokens, ends
 
 
-def _distinct(keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of ``width`` bits, sorted by their leading bits, and the place of each one given among them.
+def _order(keys: np.ndarray, width: int, exact: bool = True) -> np.ndarray:
+    """Places of keys of ``width`` bits in their order; if not ``exact``, perhaps by their leading bits only.
 
-    Places are sorted with their keys, in the bits that these leave free or in the last
-    ones, which is faster than np.unique.  Equal keys may then come more than once.
+    A key's place is sorted with it, in the bits that keys leave free or in their last
+    ones, which is much faster than np.argsort.
     """
     place_bits = max(1, len(keys).bit_length())
-    free = np.uint64(min(64 - width, place_bits))
-    places = np.uint64((1 << place_bits) - 1)
-    order = (np.sort(keys.astype(np.uint64) << free & ~places | np.arange(len(keys), dtype=np.uint64)) & places).astype(np.int64)
+    if exact and width + place_bits > 64:
+        return np.argsort(keys, kind="stable")
+    free, places = np.uint64(min(64 - width, place_bits)), np.uint64((1 << place_bits) - 1)
+    return (np.sort(keys.astype(np.uint64) << free & ~places | np.arange(len(keys), dtype=np.uint64)) & places).astype(np.int64)
+
+
+def _distinct(keys: np.ndarray, width: int, exact: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in :func:`_order`, and the place of each one given among them.  If not ``exact``, some may repeat."""
+    order = _order(keys, width, exact)
     ordered = keys[order]
     first = np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(keys)]
     back = np.empty(len(keys), np.int64)
@@ -120,10 +126,10 @@ def _distinct(keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return ordered[first], back
 
 
-def _counted(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _counted(keys: list[np.ndarray], counts: list[np.ndarray], width: int = 64) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct keys with the sums of their counts."""
     all_keys, all_counts = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(all_keys, kind="stable")
+    order = _order(all_keys, width)
     all_keys, all_counts = all_keys[order], all_counts[order]
     first = np.flatnonzero(np.concatenate([[True], all_keys[1:] != all_keys[:-1]]))
     return all_keys[first], np.add.reduceat(all_counts, first)
@@ -342,7 +348,7 @@ class Grams:
         return self._parts(lane, rest >> np.uint64(self.bits) | (np.uint64(first << 64 - self.bits) if self.bits else np.uint64(0)))
 
     def parts_at(self, arrays: SharedArrays, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        distinct, back = np.unique(numbers, return_inverse=True)
+        distinct, back = _distinct(numbers, self.size.bit_length())
         before, words = np.zeros((2, len(distinct)), np.int64)
         cuts = np.searchsorted(distinct, self.offsets)
         for file in np.flatnonzero(np.diff(cuts)):
@@ -362,7 +368,7 @@ class Grams:
     def _find(self, arrays: SharedArrays, lane: int, before: np.ndarray, words: np.ndarray, known: np.ndarray,
               numbers: np.ndarray, counts: np.ndarray | None) -> None:
         """Fills in ``numbers`` and ``counts`` at the places ``known``, whose words are of one lane."""
-        keys, back = _distinct(self.keys(before[known], words[known]), 64)
+        keys, back = _distinct(self.keys(before[known], words[known]), 64, exact=False)
         found, n = np.full(len(keys), -1, np.int64), np.zeros(len(keys), np.int64)
         files = keys >> np.uint64(64 - self.bits) if self.bits else np.zeros(len(keys), np.uint64)
         cuts = np.flatnonzero(np.concatenate([[True], files[1:] != files[:-1], [True]])) if len(keys) else []
@@ -552,7 +558,8 @@ def _save_stats(spark: SparkSession, model: NgramModel, grams: Grams, order: int
                 ending = _without_first(shorter, arrays, before, word)
                 one = np.ones_like(counts)
                 # Statistics 0 to 4 of an n-gram have keys that follow each other.
-                stats, n = _counted([before << 3, before << 3 | np.minimum(counts, 3), ending << 3 | 4], [counts, one, one])
+                stats, n = _counted([before << 3, before << 3 | np.minimum(counts, 3), ending << 3 | 4], [counts, one, one],
+                                    grams.shorter.bit_length() + 3)
                 files = stats >> WORD_BITS + 3
                 cuts = np.flatnonzero(np.concatenate([[True], files[1:] != files[:-1], [True]]))
                 yield _runs(files[cuts[:-1]], cuts, stats & ((1 << WORD_BITS + 3) - 1), n)

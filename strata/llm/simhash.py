@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import saved, with_row_ids, without_rows
+from strata.llm.common import saved, with_facts, with_row_ids, without_rows
 from strata.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -59,8 +59,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 def spanning_links(prints: np.ndarray, max_bits: int = MAX_BITS) -> list[tuple[int, int]]:
     """Links that connect what fingerprints within ``max_bits`` of each other connect, and no more.
 
-    Bytes that agree at the same position are counted first: a pair within
-    ``max_bits`` has 8 - max_bits of them at least.  A fingerprint that is linked
+    Bytes that agree at the same position are counted first.  A pair within ``max_bits``
+    has 8 - max_bits of them at least, and only such pairs are verified.  A fingerprint that is linked
     once is not compared again, so a dense group costs about its own length.
     """
     rest, links = np.unique(prints), []
@@ -71,11 +71,12 @@ def spanning_links(prints: np.ndarray, max_bits: int = MAX_BITS) -> list[tuple[i
         one = waiting.pop()
         apart = rest ^ one
         shared = (apart.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
-        near = (shared >= 8 - max_bits) & (np.bitwise_count(apart) <= max_bits)
-        if near.any():
+        near = np.flatnonzero(shared >= 8 - max_bits)
+        near = near[np.bitwise_count(apart[near]) <= max_bits]
+        if len(near):
             links += [(int(one), int(x)) for x in rest[near]]
             waiting.extend(rest[near])
-            rest = rest[~near]
+            rest = np.delete(rest, near)
     return links
 
 
@@ -90,7 +91,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     Each fingerprint is entered in the index under the four bytes of each position
     set.  Long entries are divided by each further byte and its position, of which
-    linked pairs share one at least: five of eight bytes agree.
+    linked pairs share one at least: five of eight bytes agree.  What is left of an
+    entry differs in three bytes, so it has 2**24 fingerprints at most.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("the byte index finds pairs that differ in 0 to 3 bits")
@@ -136,15 +138,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 def _grouped(prints: DataFrame, max_bits: int) -> DataFrame:
     """``prints`` with component_id.  Copies share a fingerprint, so only distinct ones are compared."""
-    distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
+    distinct = saved(prints.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("__rows")), "distinct_fingerprints")
     joined = connected_components(fingerprint_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
     named = joined.join(distinct, "fingerprint")
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     linked = named.join(smallest, "component").select("fingerprint", "component_id")
     names = distinct.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
+        "fingerprint", "__rows", F.coalesce("component_id", "first_id").alias("component_id")
     )
-    return prints.join(saved(names, "fingerprint_groups"), "fingerprint", "left")
+    return with_facts(prints, saved(names, "fingerprint_groups"), "fingerprint", prints.count())
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

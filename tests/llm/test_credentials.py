@@ -36,6 +36,16 @@ def test_issuers_forms(documents):
         assert [tuple(s) for s in row.secrets if s.kind == kind] == [(kind, 2, 2 + len(text))]
 
 
+def test_private_keys_end_with_their_last_line():
+    """The keys are made up; one has no last line."""
+    whole = ["-----BEGIN {0}PRIVATE KEY{1}-----\nProc-Type: 4,ENCRYPTED\n\nMIIabc+/=\n9x==\n-----END {0}PRIVATE KEY{1}-----".format(*names)
+             for names in (("", ""), ("RSA ", ""), ("PGP ", " BLOCK"))]
+    begun = "-----BEGIN EC PRIVATE KEY-----"
+    text = f"{whole[0]} a-b {whole[1]}\n{begun} more text - {whole[2]} -----END PRIVATE KEY-----".encode()
+    found = [text[a:b].decode() for a, b, r in Scanner().spans(text) if Scanner().rules[r].kind == "private_key"]
+    assert found == [whole[0], whole[1], begun, whole[2]]
+
+
 def test_odd_rows_and_empty_table(documents, odd_rows):
     assert [r.secrets for r in find_secrets(documents(odd_rows)).collect()] == [[]] * len(odd_rows)
     assert find_secrets(documents([])).count() == 0
