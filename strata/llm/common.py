@@ -51,12 +51,14 @@ def with_facts(rows: DataFrame, facts: DataFrame, key: str, total: int) -> DataF
     many = total // HOT_KEYS + 1
     told = F.struct(*values)
     hot = facts.where(F.col("__rows") > many).select(F.col(key).alias("__hot"), told.alias("__told"))
-    cold = facts.where(F.col("__rows") <= many).select(F.col(key).alias("__key"), F.lit(-1).cast("long").alias("__place"), told.alias("__more"))
+    # A single join key, so that no partitioning by the first part alone can serve.
+    cold = facts.where(F.col("__rows") <= many).select(F.struct(F.col(key).alias("k"), F.lit(-1).cast("long").alias("place")).alias("__key"), told.alias("__more"))
     looked_up = rows.join(F.broadcast(hot), F.col(key) == F.col("__hot"), "left")
     # Rows that are done take part under numbers that match nothing, which spreads them evenly.
     open_ = F.col("__told").isNull() & F.col(key).isNotNull()
-    keyed = looked_up.withColumns({"__key": F.when(open_, F.col(key)), "__place": F.when(open_, -1).otherwise(F.monotonically_increasing_id())})
-    found = keyed.join(cold, ["__key", "__place"], "left")
+    place = F.when(open_, -1).otherwise(F.monotonically_increasing_id())
+    keyed = looked_up.withColumn("__key", F.struct(F.when(open_, F.col(key)).alias("k"), place.alias("place")))
+    found = keyed.join(cold, "__key", "left")
     return found.select(*rows.columns, *[F.coalesce(f"__told.{c}", f"__more.{c}").alias(c) for c in values])
 
 
