@@ -34,6 +34,28 @@ def titles_added_report(silver: DataFrame) -> DataFrame:
     )
 
 
+# What decides where a title counts in the table of titles by month.
+GROUP = ["added_month", "type", "rating"]
+
+
+def title_groups(silver: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` of silver rows, with the group each title counts in and its release year, if that is a number.
+
+    ``added_month`` is yyyy-MM, or the sentinel of rows without a readable date.
+    """
+    month = F.when(F.col("date_added") == NO_DATE_SENTINEL, F.lit(NO_DATE_SENTINEL)).otherwise(F.substring("date_added", 1, 7))
+    return silver.select(*keep, month.alias("added_month"), "type", "rating", F.col("release_year").try_cast("bigint").alias("release_year"))
+
+
+def titles_by_month(counts: DataFrame) -> DataFrame:
+    """Titles and release-year span per group, from titles counted (``n``) by group and release year."""
+    return counts.groupBy(*GROUP).agg(
+        F.sum("n").cast("bigint").alias("titles"),
+        F.min("release_year").alias("first_release_year"),
+        F.max("release_year").alias("last_release_year"),
+    )
+
+
 def refresh_gold(silver: DataFrame, gold_table: str, *, format: str = "parquet") -> DataFrame:
     """Rebuild the gold report table from silver rows; returns it as read back."""
     return overwrite_table(titles_added_report(silver), gold_table, format=format)
