@@ -7,11 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import saved
+from strata.llm.common import saved, with_facts
+from strata.llm.tree_shares import spread_budget
 
 SEED = 17
 MAX_EPOCHS = 4
-#: The plan of all leaves is sent to every task; more leaves than this are refused.
+#: Up to this many leaves are planned at once and the plan is sent to every task; more are planned by Spark jobs.
 MAX_LEAVES = 100_000
 #: Parts of the hash order of a leaf; the exact end of its selection is sought in one of them.
 PART_BITS = 12
@@ -110,28 +111,50 @@ def mix(
     epochs while its budget lasts, then the longest run from the start of the next
     epoch that fits what is left.  A document taken in several epochs has as many
     rows.  Null and empty texts have no tokens and go with the run they stand in.
+    Rows that share a doc_id (or have none) stand at one place of the order, so a leaf
+    takes all of them or none; repeated rows each count.  Columns of ``docs`` named
+    __epoch or __tokens give way to the new ones, and other names are free.
     """
     path = F.array(*[c.cast("string") for c in levels.values()])
     counted = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")
-    rows = docs.withColumns({"__path": path, "__tokens": counted})
+    # The columns of docs travel under numbers, so their names can't meet those used here.
+    own = {f"__column{i}": c for i, c in enumerate(docs.columns) if c not in ("__epoch", "__tokens")}
+    rows = docs.select("doc_id", path.alias("__path"), counted.alias("__tokens"), *[F.col(f"`{c}`").alias(x) for x, c in own.items()])
     narrow = saved(rows.select("doc_id", "__path", "__tokens"), "leaf_tokens")
-    sizes = narrow.groupBy("__path").agg(F.sum("__tokens").alias("n")).limit(MAX_LEAVES + 1).collect()
-    if len(sizes) > MAX_LEAVES:
-        raise ValueError(f"the tree has more than {MAX_LEAVES} leaves; group its sources first")
-    tokens = {tuple(r["__path"]): r.n for r in sizes}
+    spark = docs.sparkSession
     by_level = [weights.get(x, {}) for x in levels]
-    if budget_share is None:
-        budgets = leaf_targets(tokens, by_level)
+    leaves = narrow.groupBy("__path").agg(F.sum("__tokens").alias("n"), F.count(F.lit(1)).alias("__rows"))
+    sizes = leaves.limit(MAX_LEAVES + 1).collect()
+    few = len(sizes) <= MAX_LEAVES
+    if few:
+        tokens = {tuple(r["__path"]): r.n for r in sizes}
+        if budget_share is None:
+            budgets = leaf_targets(tokens, by_level)
+        else:
+            budgets = leaf_budgets(tokens, budget_share * sum(tokens.values()), by_level, max_epochs)
+        plan = [(list(p), *map(int, divmod(round(b), tokens[p]) if tokens[p] else (1, 0))) for p, b in budgets.items()]
+        whole = spark.createDataFrame(plan, "__path array<string>, __whole int, __rest long")
     else:
-        budgets = leaf_budgets(tokens, budget_share * sum(tokens.values()), by_level, max_epochs)
-    plan = [(list(p), *map(int, divmod(round(b), tokens[p]) if tokens[p] else (1, 0))) for p, b in budgets.items()]
-    spark = docs.sparkSession
-    whole = F.broadcast(spark.createDataFrame(plan, "__path array<string>, __whole int, __rest long"))
+        leaves = saved(leaves, "leaves")
+        total, n_rows = leaves.agg(F.sum("n"), F.sum("__rows")).first()
+        if budget_share is None:
+            spread = spread_budget(leaves, total, by_level, total + 1).withColumn("__budget", F.least("__budget", "n"))
+        else:
+            spread = spread_budget(leaves, budget_share * total, by_level, max_epochs)
+        spread = spread.withColumn("__budget", F.bround("__budget").cast("long"))
+        whole = saved(spread.selectExpr(
+            "__path", "if(n > 0, __budget div n, 1L)::int as __whole", "if(n > 0, __budget % n, 0L) as __rest"), "leaf_plan")
+
+    def told(df: DataFrame, facts: DataFrame) -> DataFrame:
+        """``df`` with what ``facts`` tells of each row's leaf."""
+        if few:
+            return df.join(F.broadcast(facts), "__path", "left")
+        return with_facts(df, facts.join(leaves.select("__path", "__rows"), "__path"), "__path", n_rows)
 
     # The order of an epoch is that of a hash, so its selection ends at one hash value.
     def ordered(df: DataFrame) -> DataFrame:
         place = F.xxhash64("doc_id", F.lit(seed), "__whole")
-        return df.join(whole, "__path").withColumn("__place", place).withColumn(
+        return told(df, whole).withColumn("__place", place).withColumn(
             "__part", F.shiftright("__place", 64 - PART_BITS)
         )
 
@@ -141,15 +164,15 @@ def mix(
         F.min("__part").alias("__last"), F.min(F.struct("__part", (F.col("__rest") - F.col("upto") + F.col("n")).alias("left"))).alias("at")
     )
     last_part = last_part.select("__path", "__last", F.col("at.left").alias("__left"))
-    last_part = F.broadcast(saved(last_part, "last_parts"))
-    inside = ordered(narrow).join(last_part, "__path").where("__part = __last")
+    last_part = saved(last_part, "last_parts")
+    inside = told(ordered(narrow), last_part).where("__part = __last")
     ends = (
         inside.groupBy("__path", "__place", "__left").agg(F.sum("__tokens").alias("n"))
         .withColumn("upto", F.expr("sum(n) over (partition by __path order by __place)"))
         .where("upto <= __left").groupBy("__path").agg(F.max("__place").alias("__end"))
     )
-    ends = F.broadcast(saved(last_part.join(ends, "__path", "left").select("__path", "__last", "__end"), "selection_ends"))
+    ends = saved(last_part.join(ends, "__path", "left").select("__path", "__last", "__end"), "selection_ends")
     chosen = F.expr("__last is null or __part < __last or (__part = __last and __place <= __end)")
     times = F.col("__whole") + F.when((F.col("__rest") > 0) & chosen, 1).otherwise(0)
-    mixed = ordered(rows).join(ends, "__path", "left").withColumn("__times", times).where("__times > 0")
-    return mixed.select(*docs.columns, F.explode(F.expr("sequence(0, __times - 1)")).alias("__epoch"), "__tokens")
+    mixed = told(ordered(rows), ends).withColumn("__times", times).where("__times > 0")
+    return mixed.select(*[F.col(x).alias(c) for x, c in own.items()], F.explode(F.expr("sequence(0, __times - 1)")).alias("__epoch"), "__tokens")
