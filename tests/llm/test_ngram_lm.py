@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyarrow import fs
 
-from strata.llm.ngram_lm import SharedArrays, _discounts, _narrow, _wide, score_documents, token_scores, train, write_array
+from strata.llm.ngram_lm import Grams, SharedArrays, _discounts, _narrow, _wide, score_documents, token_scores, train, write_array
 
 TEXTS = ["a b a b c", "A b d", "c c c a b", "", None, "e a b", "d d a", "a c", "b a b", "\x0b f\n"]
 
@@ -84,6 +84,23 @@ def test_many_files_give_the_same_scores(documents, model, monkeypatch):
         token_scores_with_default_files(model, texts, monkeypatch))
 
 
+def test_parts_that_share_a_file_give_the_same_scores(documents, model, monkeypatch):
+    texts = pa.array(TEXTS)
+    expected = token_scores(model, SharedArrays(model.folder), texts)[0].tolist()
+    monkeypatch.setattr("strata.llm.ngram_lm.FILE_TOKENS", 1)
+    monkeypatch.setattr("strata.llm.ngram_lm.SUMMED_BITS", 2)
+    monkeypatch.setattr("strata.llm.ngram_lm.LONE_PARTS", 1)
+    other = train(documents(enumerate(TEXTS)), len(model.grams) + 1)
+    assert all(grams.shared == 2 and grams.files > 1 for grams in other.grams)
+    assert token_scores(other, SharedArrays(other.folder), texts)[0].tolist() == pytest.approx(expected)
+
+
+def test_a_large_model_has_few_files():
+    """Each slice of texts looks into all files, so they must not be as many as the parts that are merged."""
+    assert Grams(3, 10**9, 10**7, 10).files <= 256
+    assert Grams(3, 10**5, 10**4, 5).files == 32
+
+
 def test_wide_keys_and_large_counts(documents, model, monkeypatch):
     """N-grams that need more bits than a key has, and counts that need more than four bytes."""
     texts = pa.array(TEXTS)
