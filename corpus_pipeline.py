@@ -31,9 +31,12 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leaves out only what a source has beyond its target; no document is taken twice."""
-    mixed = mixing.mix(docs, mixing.corpus_levels(), mixing.CORPUS_WEIGHTS, budget_share=None)
-    return mixed.select(docs.columns)
+    """Brings all sources to their targets within as many tokens as ``docs`` has.
+
+    A source gives up what it has beyond its target.  One that falls short repeats its
+    documents in further epochs, a row for each.
+    """
+    return mixing.mix(docs, mixing.corpus_levels(), mixing.CORPUS_WEIGHTS).select(docs.columns)
 
 
 def into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
