op5_embedding_near_dedup: tell rows their links by hashes, not by whole vectors

Symptom: the last join of the near-duplicate vector search took a large share of its CPU time, although it only tells each row the links of its vector.
Evidence: that join shuffled and sorted whole vectors on both sides; over 51,282 vectors its stage used 6 of the query's CPU seconds and read 41 MB. The joins before it moved the vectors too.
Fix: two 64-bit hashes stand for a vector once equal vectors have been grouped by their numbers, and all later joins use them.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 318 -> 241 s, shuffle 1.15 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.14 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 105 -> 68 MB; at 6 GB of input CPU 4588 -> 1898 s, shuffle 62.15 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 1.37 GB, longest task 279 -> 30 s, peak JVM execution memory of a task 738 -> 185 MB; with hot keys, at 0.6 GB of input CPU 277 -> 243 s, shuffle 0.70 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.12 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 71 -> 68 MB.

@@ -97,8 +97,10 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_rows:
     value = F.col("embedding").cast(VECTOR)
     sound = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(value, lambda x: x != 0)
     rows = vectors.select("vec_id", F.when(sound, value).alias("vector"))
+    # Two hashes of 64 bits stand for a vector where its numbers are not needed.
+    hashes = F.struct(F.xxhash64("vector").alias("node"), F.xxhash64(F.lit(1), "vector").alias("more"))
     groups = rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    distinct = saved(groups.withColumn("node", F.xxhash64("vector")), "distinct_vectors")
+    distinct = saved(groups.withColumn("hashes", hashes).withColumn("node", F.col("hashes.node")), "distinct_vectors")
     every_size = distinct.groupBy(F.size("vector").alias("size")).count().collect()
     found = [_links(distinct.where(F.size("vector") == r["size"]), r["count"], reach, min_cosine, cell_rows) for r in every_size]
     links = found[0] if found else vectors.sparkSession.createDataFrame([], "node long, degree long, peer long")
@@ -107,16 +109,17 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_rows:
     links = saved(links, "vector_links")
     joined = connected_components(links.select(F.col("node").alias("a"), F.col("peer").alias("b")))
     degrees = links.groupBy("node").agg(F.sum("degree").alias("degree"))
-    named = distinct.select("node", "vector", "first_id", "copies").join(joined, "node", "left").join(degrees, "node", "left")
+    named = distinct.select("node", "hashes", "first_id", "copies").join(joined, "node", "left").join(degrees, "node", "left")
     named = named.withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     names = named.join(smallest, "component").select(
-        "vector", (F.coalesce("degree", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id",
+        "hashes", (F.coalesce("degree", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id",
         F.col("copies").alias("__rows")
     )
     names = saved(names, "vector_groups")
+    hashed = rows.select("vec_id", F.when(F.col("vector").isNotNull(), hashes).alias("hashes"))
     return (
-        with_facts(rows, names, "vector", rows.count())
+        with_facts(hashed, names, "hashes", rows.count())
         .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                 F.coalesce("component_id", "vec_id").alias("component_id"))
         .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

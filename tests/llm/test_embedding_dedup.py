@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from strata.llm.embedding_dedup import near_vectors
+from tests.test_plans import _plan
 
 ODD = [(900, None), (901, []), (902, [0.0] * 8), (903, [1.0] * 7 + [None]), (904, [float("nan")] + [1.0] * 7),
        (905, [float("inf")] + [1.0] * 7), (906, [1.0, 2.0]), (None, [5.0] * 8)]
@@ -36,3 +37,16 @@ def test_links_match_brute_force(spark, cell_rows):
 
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_signed_zeros_are_equal(spark):
+    rows = [(1, [0.0, 1.0]), (2, [-0.0, 1.0]), (3, [0.0, 1.0]), (3, [1.0, -0.0]), (4, None), (4, None)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True), (3, 2, 1, False), (4, 0, 4, True), (4, 0, 4, True)]
+
+
+def test_rows_find_their_links_without_moving_vectors(spark):
+    table = spark.range(50).selectExpr("id as vec_id", "array(cos(id), sin(id)) as embedding")
+    joined = [line for line in _plan(near_vectors(table)).splitlines() if "FileScan parquet" in line]
+    assert joined and not any("array<" in line for line in joined)
