op5_embedding_near_dedup: send a vector once to several cells

Symptom: shuffle of the near-duplicate vector search grew with the number of vectors to the power 1.54: 27 MB over 10,256 vectors and 323 MB over 51,282.
Evidence: each vector was sent once for every cell that may hold a link of it, 20 times over 51,282 vectors; that stage wrote 296 of the 323 MB. The size of a task was limited by the table of all cosines of two cells, not by the vectors.
Fix: neighbouring cells form groups, and a vector goes once to each pair of groups with the list of cells to compare it with. The same cells are compared as before. Cosines are computed a few rows at a time, so larger groups fit in less memory.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 318 -> 241 s, shuffle 1.15 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.14 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 105 -> 68 MB; at 6 GB of input CPU 4588 -> 1898 s, shuffle 62.15 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 1.37 GB, longest task 279 -> 30 s, peak JVM execution memory of a task 738 -> 185 MB; with hot keys, at 0.6 GB of input CPU 277 -> 243 s, shuffle 0.70 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.12 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 71 -> 68 MB.

@@ -15,14 +15,18 @@ from strata.llm.common import saved, with_facts
 from strata.llm.components import connected_components
 
 MIN_COSINE = 0.9
-#: Vectors of one cell that meet in a task; fuller cells are divided.
+#: Vectors of one cell that are compared at once; fuller cells are divided.
 CELL_ROWS = 4096
+#: Rows of a cell whose cosines are in memory at once.
+COSINE_ROWS = 512
+#: Numbers in the vectors of neighbouring cells that go to tasks as one group.
+GROUP_NUMBERS = 2**20
 #: Pivots at most; they are sent to every task.
 MAX_PIVOTS = 4096
 #: Room for rounding where distances are compared with bounds.
 SLACK = 1e-9
 
-#: Rows that a task sends on at once.
+#: Vectors, counted for each part that they are compared with, that a task sends on at once.
 SENT_ROWS = 20_000
 
 VECTOR = "array<double>"
@@ -51,7 +55,7 @@ def linked_in_cell(one: pd.DataFrame, other: pd.DataFrame | None, min_cosine: fl
     """
     a = np.stack(one["unit"])
     b = a if other is None else np.stack(other["unit"])
-    near = a @ b.T >= min_cosine
+    near = np.concatenate([a[i:i + COSINE_ROWS] @ b.T >= min_cosine for i in range(0, len(a), COSINE_ROWS)])
     ids_a = one["node"].to_numpy()
     ids_b = ids_a if other is None else other["node"].to_numpy()
     if other is None:
@@ -62,18 +66,27 @@ def linked_in_cell(one: pd.DataFrame, other: pd.DataFrame | None, min_cosine: fl
     copies_b = copies_a if other is None else other["copies"].to_numpy()[columns]
     if not near.size:
         return NO_LINKS
+
+    # With where=, nothing of the size of all pairs is made.
+    def by_row(values: np.ndarray) -> np.ndarray:
+        return np.broadcast_to(values[:, None], near.shape)
+
+    def by_column(values: np.ndarray) -> np.ndarray:
+        return np.broadcast_to(values, near.shape)
+
     # The smallest name spreads along the links until each component has one.
     last = np.iinfo(np.int64).max
     names_a, names_b = ids_a.copy(), ids_b.copy()
     while True:
-        new_b = np.minimum(names_b, np.where(near, names_a[:, None], last).min(axis=0))
-        new_a = np.minimum(names_a, np.where(near, new_b[None, :], last).min(axis=1))
+        new_b = np.minimum(names_b, np.min(by_row(names_a), axis=0, where=near, initial=last))
+        new_a = np.minimum(names_a, np.min(by_column(new_b), axis=1, where=near, initial=last))
         if (new_a == names_a).all() and (new_b == names_b).all():
             break
         names_a, names_b = (new_a, new_b) if other is not None else (np.minimum(new_a, new_b),) * 2
-    found = pd.DataFrame({"node": ids_a, "degree": near @ copies_b, "peer": names_a})
+    found = pd.DataFrame({"node": ids_a, "degree": np.sum(by_column(copies_b), axis=1, where=near), "peer": names_a})
     if other is not None:
-        found = pd.concat([found, pd.DataFrame({"node": ids_b, "degree": copies_a @ near, "peer": names_b})])
+        degrees_b = np.sum(by_row(copies_a), axis=0, where=near)
+        found = pd.concat([found, pd.DataFrame({"node": ids_b, "degree": degrees_b, "peer": names_b})])
     return found
 
 
@@ -90,8 +103,9 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_rows:
     Vectors lie in the cell of their nearest pivot.  Angles obey the triangle
     inequality, so a vector can only have links in cells whose pivot is at most
     twice the search angle further away than its own, and at most the search angle
-    beyond the cell's radius.  It is sent to those cells, and each pair of cells is
-    compared on its own.
+    beyond the cell's radius.  Each pair of cells is compared on its own.  Several
+    cells form a group, and a vector is sent once to each pair of groups that holds
+    such cells, not once to each pair of cells.
     """
     reach = math.acos(min_cosine)
     value = F.col("embedding").cast(VECTOR)
@@ -126,8 +140,32 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_rows:
     )
 
 
+def compared(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
+    """Links within and between the cells of two groups (see :func:`_meetings`), each pair of cells on its own."""
+    rows = rows.explode("parts").astype({"parts": "int64"})
+    sides = rows[["own", "parts"]]
+    found = [NO_LINKS]
+    for (low, high), met in rows.groupby([sides.min(axis=1), sides.max(axis=1)]):
+        if low == high:
+            found.append(linked_in_cell(met, None, min_cosine))
+            continue
+        one, other = met[met.own == low], met[met.own == high]
+        if len(one) and len(other):
+            found.append(linked_in_cell(one, other, min_cosine))
+    return pd.concat(found)
+
+
 def _links(distinct: DataFrame, n_rows: int, reach: float, min_cosine: float, cell_rows: int) -> DataFrame:
     """node, degree and peer (see :func:`linked_in_cell`) for distinct vectors of one length."""
+    meetings = _meetings(distinct, n_rows, reach, cell_rows).groupBy("low", "high")
+    return meetings.applyInPandas(lambda rows: compared(rows, min_cosine), "node long, degree long, peer long")
+
+
+def _meetings(distinct: DataFrame, n_rows: int, reach: float, cell_rows: int) -> DataFrame:
+    """Distinct vectors of one length, once for each pair of groups (low, high) in which they can have links.
+
+    Column own has the part of a cell that the vector lies in, and parts those that it is compared with there.
+    """
     n_pivots = min(MAX_PIVOTS, max(1, n_rows // cell_rows))
     sample = distinct.orderBy("node").limit(n_pivots).select("vector").toArrow()
     pivots = _matrix(sample.column(0).combine_chunks())
@@ -149,47 +187,40 @@ def _links(distinct: DataFrame, n_rows: int, reach: float, min_cosine: float, ce
         "placed_vectors",
     )
     cells = placed.groupBy("home").agg(F.count("*").alias("n"), F.max("away").alias("radius")).collect()
-    parts = {c.home: -(-c.n // cell_rows) for c in cells}
-    radius = np.full(len(pivots), -np.inf)
+    counts, radius = np.zeros(len(pivots), np.int64), np.full(len(pivots), -np.inf)
     for c in cells:
-        radius[c.home] = c.radius
-    first = dict(zip(parts, np.cumsum([0, *parts.values()])[:-1].tolist(), strict=True))
+        counts[c.home], radius[c.home] = c.n, c.radius
+    # Cells are divided into parts, which have their numbers in the order of the cells.
+    n_parts = -(-counts // cell_rows)
+    first = np.cumsum(n_parts) - n_parts
+    cell_of = np.repeat(np.arange(len(pivots)), n_parts)
+    part_rows = counts[cell_of] / n_parts[cell_of]
+    # Small tables make at least about two pairs of groups for each core.
+    n_groups = 2 * math.sqrt(distinct.sparkSession.sparkContext.defaultParallelism)
+    group_rows = min(GROUP_NUMBERS / pivots.shape[1], n_rows / n_groups)
+    group_of = ((np.cumsum(part_rows) - part_rows) // group_rows).astype(np.int64)
+    rows_at_once = max(1, SENT_ROWS // len(cell_of))
+
+    def sent(batch: pa.RecordBatch) -> pa.RecordBatch:
+        nodes, homes = batch.column(0).to_numpy(), batch.column(3).to_numpy()
+        angles = _angles(np.stack(batch.column(2).to_numpy(zero_copy_only=False)), pivots)
+        away = batch.column(4).to_numpy()[:, None]
+        near = (angles <= away + 2 * reach + SLACK) & (angles <= radius[None, :] + reach + SLACK)
+        own = first[homes] + nodes % n_parts[homes]
+        row, part = np.nonzero(near[:, cell_of])
+        # The parts of one group follow each other, so each run of them makes a row.
+        starts = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(group_of[part], prepend=-1) != 0))
+        picked, there = row[starts], group_of[part[starts]]
+        here = group_of[own[picked]]
+        parts = pa.ListArray.from_arrays(pa.array(np.append(starts, len(part)), pa.int32()), pa.array(part, pa.int32()))
+        vectors = batch.select(["node", "copies", "unit"]).take(pa.array(picked))
+        keys = [pa.array(x, pa.int32()) for x in (np.minimum(here, there), np.maximum(here, there), own[picked])]
+        return pa.RecordBatch.from_arrays([*vectors.columns, *keys, parts], ["node", "copies", "unit", "low", "high", "own", "parts"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each vector to its own cell, and to every pair of cells in which it can have a link."""
+        """Each vector to every pair of groups in which it can have a link, with the parts to compare it with there."""
         for batch in batches:
-            nodes, homes = batch.column(0).to_numpy(), batch.column(3).to_numpy()
-            units = np.stack(batch.column(2).to_numpy(zero_copy_only=False))
-            angles = _angles(units, pivots)
-            away = batch.column(4).to_numpy()[:, None]
-            near = (angles <= away + 2 * reach + SLACK) & (angles <= radius[None, :] + reach + SLACK)
-            picked, low, high, own = [], [], [], []
-
-            def sent() -> pa.RecordBatch:
-                rows = batch.select(["node", "copies", "unit"]).take(pa.array(picked, pa.int64()))
-                return pa.RecordBatch.from_arrays(
-                    [*rows.columns, *(pa.array(x, pa.int32()) for x in (low, high, own))],
-                    ["node", "copies", "unit", "low", "high", "own"])
-
-            for i, (node, home) in enumerate(zip(nodes.tolist(), homes.tolist(), strict=True)):
-                mine = first[home] + node % parts[home]
-                for cell in np.flatnonzero(near[i]).tolist():
-                    for part in range(first[cell], first[cell] + parts[cell]):
-                        picked.append(i)
-                        low.append(min(mine, part))
-                        high.append(max(mine, part))
-                        own.append(mine)
-                        if len(picked) == SENT_ROWS:
-                            yield sent()
-                            picked, low, high, own = [], [], [], []
-            yield sent()
-
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        low, high = key
-        if low == high:
-            return linked_in_cell(rows, None, min_cosine)
-        one, other = rows[rows.own == low], rows[rows.own == high]
-        return linked_in_cell(one, other, min_cosine) if len(one) and len(other) else NO_LINKS
+            for start in range(0, batch.num_rows, rows_at_once):
+                yield sent(batch.slice(start, rows_at_once))
 
-    sent = placed.mapInArrow(send, f"node long, copies long, unit {VECTOR}, low int, high int, own int")
-    return sent.groupBy("low", "high").applyInPandas(compare, "node long, degree long, peer long")
+    return placed.mapInArrow(send, f"node long, copies long, unit {VECTOR}, low int, high int, own int, parts array<int>")

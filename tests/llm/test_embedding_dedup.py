@@ -1,7 +1,12 @@
+import math
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from strata.llm.embedding_dedup import near_vectors
+from strata.llm.embedding_dedup import _meetings, linked_in_cell, near_vectors
 from tests.test_plans import _plan
 
 ODD = [(900, None), (901, []), (902, [0.0] * 8), (903, [1.0] * 7 + [None]), (904, [float("nan")] + [1.0] * 7),
@@ -50,3 +55,24 @@ def test_rows_find_their_links_without_moving_vectors(spark):
     table = spark.range(50).selectExpr("id as vec_id", "array(cos(id), sin(id)) as embedding")
     joined = [line for line in _plan(near_vectors(table)).splitlines() if "FileScan parquet" in line]
     assert joined and not any("array<" in line for line in joined)
+
+
+def test_vectors_go_once_to_a_pair_of_groups(spark):
+    rng = np.random.default_rng(4)
+    table = spark.createDataFrame([(i, rng.normal(size=16).tolist(), 1) for i in range(2000)], "node long, vector array<double>, copies long")
+    sent = _meetings(table, 2000, math.acos(0.9), 50).cache()
+    assert sent.select("node", "low", "high").distinct().count() == sent.count()
+    # Unrelated directions have to be compared with every part, which is far more often than they are sent.
+    assert sent.count() < sent.select(F.explode("parts")).count() / 4
+
+
+def test_full_cells_are_compared_in_little_memory():
+    units = np.tile([1.0, 0.0], (4096, 1))
+    cell = pd.DataFrame({"node": range(4096), "copies": 1, "unit": list(units)})
+    tracemalloc.start()
+    found = linked_in_cell(cell, None, 0.9)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found["degree"] == 4095).all() and (found["peer"] == 0).all()
+    # A number of eight bytes for each pair would take 134 MB.
+    assert peak < 80e6
