op5_embedding_near_dedup: find candidate links in single precision

Symptom: most of the near-duplicate vector search's Python time goes into cosines of all pairs of two cells, which grow faster than the input where cells can't be excluded.
Evidence: over 51,282 vectors, Python used 589 CPU seconds a GB, almost all of it in double-precision products for pairs of which hardly any are linked.
Fix: a first product in single precision, with a bound lowered by its largest rounding error, picks the vectors that may have a link. Only these are compared in double precision, so links are decided as before.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 318 -> 241 s, shuffle 1.15 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.14 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 105 -> 68 MB; at 6 GB of input CPU 4588 -> 1898 s, shuffle 62.15 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 1.37 GB, longest task 279 -> 30 s, peak JVM execution memory of a task 738 -> 185 MB; with hot keys, at 0.6 GB of input CPU 277 -> 243 s, shuffle 0.70 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.12 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 71 -> 68 MB.

@@ -47,6 +47,25 @@ def _angles(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(a @ b.T, -1.0, 1.0))
 
 
+def may_link(a: np.ndarray, b: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which unit vectors of ``a`` and of ``b`` may have a link; those of one array (``b is a``) are not linked to themselves.
+
+    Cosines have single precision, which takes half the time.  The bound is lowered by
+    their largest error, so none with a link is missing, and a few may have none.
+    """
+    single_a = a.astype(np.float32)
+    single_b = single_a if b is a else b.astype(np.float32)
+    least = min_cosine - (a.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    rows, columns = np.zeros(len(a), bool), np.zeros(len(b), bool)
+    for i in range(0, len(a), COSINE_ROWS):
+        near = single_a[i:i + COSINE_ROWS] @ single_b.T >= least
+        if b is a:
+            np.fill_diagonal(near[:, i:], False)
+        rows[i:i + COSINE_ROWS] = near.any(axis=1)
+        columns |= near.any(axis=0)
+    return (rows | columns,) * 2 if b is a else (rows, columns)
+
+
 def linked_in_cell(one: pd.DataFrame, other: pd.DataFrame | None, min_cosine: float) -> pd.DataFrame:
     """Links among the rows of ``one``, or between ``one`` and ``other``.
 
@@ -55,17 +74,18 @@ def linked_in_cell(one: pd.DataFrame, other: pd.DataFrame | None, min_cosine: fl
     """
     a = np.stack(one["unit"])
     b = a if other is None else np.stack(other["unit"])
+    rows, columns = may_link(a, b, min_cosine)
+    a, ids_a, copies_a = a[rows], one["node"].to_numpy()[rows], one["copies"].to_numpy()[rows]
+    if other is None:
+        b, ids_b, copies_b = a, ids_a, copies_a
+    else:
+        b, ids_b, copies_b = b[columns], other["node"].to_numpy()[columns], other["copies"].to_numpy()[columns]
+    if not len(a) or not len(b):
+        return NO_LINKS
     near = np.concatenate([a[i:i + COSINE_ROWS] @ b.T >= min_cosine for i in range(0, len(a), COSINE_ROWS)])
-    ids_a = one["node"].to_numpy()
-    ids_b = ids_a if other is None else other["node"].to_numpy()
     if other is None:
+        near |= near.T  # rounding may differ between the two
         np.fill_diagonal(near, False)
-    rows, columns = near.any(axis=1), near.any(axis=0)
-    near, ids_a, ids_b = near[np.ix_(rows, columns)], ids_a[rows], ids_b[columns]
-    copies_a = one["copies"].to_numpy()[rows]
-    copies_b = copies_a if other is None else other["copies"].to_numpy()[columns]
-    if not near.size:
-        return NO_LINKS
 
     # With where=, nothing of the size of all pairs is made.
     def by_row(values: np.ndarray) -> np.ndarray:
@@ -87,7 +107,7 @@ def linked_in_cell(one: pd.DataFrame, other: pd.DataFrame | None, min_cosine: fl
     if other is not None:
         degrees_b = np.sum(by_row(copies_a), axis=0, where=near)
         found = pd.concat([found, pd.DataFrame({"node": ids_b, "degree": degrees_b, "peer": names_b})])
-    return found
+    return found[found["degree"] > 0]
 
 
 def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_rows: int = CELL_ROWS) -> DataFrame:

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm.embedding_dedup import _meetings, linked_in_cell, near_vectors
+from strata.llm.embedding_dedup import _meetings, linked_in_cell, may_link, near_vectors
 from tests.test_plans import _plan
 
 ODD = [(900, None), (901, []), (902, [0.0] * 8), (903, [1.0] * 7 + [None]), (904, [float("nan")] + [1.0] * 7),
@@ -76,3 +76,23 @@ def test_full_cells_are_compared_in_little_memory():
     assert (found["degree"] == 4095).all() and (found["peer"] == 0).all()
     # A number of eight bytes for each pair would take 134 MB.
     assert peak < 80e6
+
+
+def test_single_precision_misses_no_link():
+    rng = np.random.default_rng(6)
+    a = rng.normal(size=(700, 32))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    aside = rng.normal(size=a.shape)
+    aside -= (aside * a).sum(axis=1, keepdims=True) * a
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    # Every second pair has a cosine just above the bound, the others are clearly below it.
+    cosine = np.where(np.arange(700) % 2, 0.9 + 1e-12, 0.89)[:, None]
+    b = cosine * a + np.sqrt(1 - cosine**2) * aside
+    for found in may_link(a, b, 0.9):
+        assert (found == (np.arange(700) % 2 == 1)).all()
+    assert not any(found.any() for found in may_link(a, a, 0.9))
+    frames = [pd.DataFrame({"node": np.arange(700) + start, "copies": 1, "unit": list(x)}) for start, x in ((0, a), (1000, b))]
+    both = pd.concat(frames)
+    for found in (linked_in_cell(*frames, 0.9), linked_in_cell(both, None, 0.9)):
+        assert sorted(found["node"]) == [*range(1, 700, 2), *range(1001, 1700, 2)]
+        assert (found["peer"] == found["node"] % 1000).all() and (found["degree"] == 1).all()
