op5_embedding_near_dedup: move vectors as they are stored, in larger groups

Symptom: beyond about 50,000 vectors, shuffle of the near-duplicate vector search still grew much faster than the input: 137 MB over 51,282 vectors and 1,496 MB over 205,128.
Evidence: groups of cells were full at 16,384 vectors of 64 numbers, and vectors stored in single precision were moved in double precision.
Fix: vectors keep their stored precision while they are moved and are brought to unit length, in double precision, where they are compared. Groups hold twice as many numbers.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 318 -> 241 s, shuffle 1.15 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.14 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 105 -> 68 MB; at 6 GB of input CPU 4588 -> 1898 s, shuffle 62.15 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 1.37 GB, longest task 279 -> 30 s, peak JVM execution memory of a task 738 -> 185 MB; with hot keys, at 0.6 GB of input CPU 277 -> 243 s, shuffle 0.70 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.12 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 71 -> 68 MB.

@@ -20,7 +20,7 @@ CELL_ROWS = 4096
 #: Rows of a cell whose cosines are in memory at once.
 COSINE_ROWS = 512
 #: Numbers in the vectors of neighbouring cells that go to tasks as one group.
-GROUP_NUMBERS = 2**20
+GROUP_NUMBERS = 2**21
 #: Pivots at most; they are sent to every task.
 MAX_PIVOTS = 4096
 #: Room for rounding where distances are compared with bounds.
@@ -29,14 +29,16 @@ SLACK = 1e-9
 #: Vectors, counted for each part that they are compared with, that a task sends on at once.
 SENT_ROWS = 20_000
 
-VECTOR = "array<double>"
 NO_LINKS = pd.DataFrame({"node": [], "degree": [], "peer": []}, dtype=np.int64)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
     """Unit vectors of a column of equally long arrays without nulls."""
-    flat = column.flatten().to_numpy(zero_copy_only=False)
-    rows = flat.reshape(len(column), -1).astype(np.float64)
+    return _units(column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1))
+
+
+def _units(rows: np.ndarray) -> np.ndarray:
+    rows = rows.astype(np.float64)
     # The largest component is taken out first, so that squares neither vanish nor overflow.
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
@@ -72,8 +74,8 @@ def linked_in_cell(one: pd.DataFrame, other: pd.DataFrame | None, min_cosine: fl
     Per linked row: node, degree (vectors linked to it here, counting ``copies``)
     and peer, such that node-peer links connect what the links connect.
     """
-    a = np.stack(one["unit"])
-    b = a if other is None else np.stack(other["unit"])
+    a = _units(np.stack(one["vector"]))
+    b = a if other is None else _units(np.stack(other["vector"]))
     rows, columns = may_link(a, b, min_cosine)
     a, ids_a, copies_a = a[rows], one["node"].to_numpy()[rows], one["copies"].to_numpy()[rows]
     if other is None:
@@ -128,7 +130,9 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_rows:
     such cells, not once to each pair of cells.
     """
     reach = math.acos(min_cosine)
-    value = F.col("embedding").cast(VECTOR)
+    # Numbers of single precision stay so while they are moved.
+    single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    value = F.col("embedding").cast("array<float>" if single else "array<double>")
     sound = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(value, lambda x: x != 0)
     rows = vectors.select("vec_id", F.when(sound, value).alias("vector"))
     # Two hashes of 64 bits stand for a vector where its numbers are not needed.
@@ -162,15 +166,13 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_rows:
 
 def compared(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     """Links within and between the cells of two groups (see :func:`_meetings`), each pair of cells on its own."""
-    rows = rows.explode("parts").astype({"parts": "int64"})
-    sides = rows[["own", "parts"]]
+    pairs = rows[["own", "parts"]].reset_index(drop=True).explode("parts").astype("int32")
     found = [NO_LINKS]
-    for (low, high), met in rows.groupby([sides.min(axis=1), sides.max(axis=1)]):
+    for (low, high), met in pairs.groupby([pairs.min(axis=1), pairs.max(axis=1)]):
+        one, other = (rows.iloc[met.index[met.own == part]] for part in (low, high))
         if low == high:
-            found.append(linked_in_cell(met, None, min_cosine))
-            continue
-        one, other = met[met.own == low], met[met.own == high]
-        if len(one) and len(other):
+            found.append(linked_in_cell(one, None, min_cosine))
+        elif len(one) and len(other):
             found.append(linked_in_cell(one, other, min_cosine))
     return pd.concat(found)
 
@@ -189,20 +191,20 @@ def _meetings(distinct: DataFrame, n_rows: int, reach: float, cell_rows: int) ->
     n_pivots = min(MAX_PIVOTS, max(1, n_rows // cell_rows))
     sample = distinct.orderBy("node").limit(n_pivots).select("vector").toArrow()
     pivots = _matrix(sample.column(0).combine_chunks())
+    kind = distinct.schema["vector"].dataType.simpleString()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = _matrix(batch.column(1))
-            angles = _angles(units, pivots)
+            angles = _angles(_matrix(batch.column(1)), pivots)
             home = angles.argmin(axis=1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(list(units)), pa.array(home, pa.int32()), pa.array(angles.min(axis=1))],
-                ["node", "copies", "unit", "home", "away"],
+                [batch.column(0), batch.column(2), batch.column(1), pa.array(home, pa.int32()), pa.array(angles.min(axis=1))],
+                ["node", "copies", "vector", "home", "away"],
             )
 
     placed = saved(
         distinct.select("node", "vector", "copies").mapInArrow(
-            place, f"node long, copies long, unit {VECTOR}, home int, away double"
+            place, f"node long, copies long, vector {kind}, home int, away double"
         ),
         "placed_vectors",
     )
@@ -223,7 +225,7 @@ def _meetings(distinct: DataFrame, n_rows: int, reach: float, cell_rows: int) ->
 
     def sent(batch: pa.RecordBatch) -> pa.RecordBatch:
         nodes, homes = batch.column(0).to_numpy(), batch.column(3).to_numpy()
-        angles = _angles(np.stack(batch.column(2).to_numpy(zero_copy_only=False)), pivots)
+        angles = _angles(_matrix(batch.column(2)), pivots)
         away = batch.column(4).to_numpy()[:, None]
         near = (angles <= away + 2 * reach + SLACK) & (angles <= radius[None, :] + reach + SLACK)
         own = first[homes] + nodes % n_parts[homes]
@@ -233,9 +235,9 @@ def _meetings(distinct: DataFrame, n_rows: int, reach: float, cell_rows: int) ->
         picked, there = row[starts], group_of[part[starts]]
         here = group_of[own[picked]]
         parts = pa.ListArray.from_arrays(pa.array(np.append(starts, len(part)), pa.int32()), pa.array(part, pa.int32()))
-        vectors = batch.select(["node", "copies", "unit"]).take(pa.array(picked))
+        vectors = batch.select(["node", "copies", "vector"]).take(pa.array(picked))
         keys = [pa.array(x, pa.int32()) for x in (np.minimum(here, there), np.maximum(here, there), own[picked])]
-        return pa.RecordBatch.from_arrays([*vectors.columns, *keys, parts], ["node", "copies", "unit", "low", "high", "own", "parts"])
+        return pa.RecordBatch.from_arrays([*vectors.columns, *keys, parts], ["node", "copies", "vector", "low", "high", "own", "parts"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each vector to every pair of groups in which it can have a link, with the parts to compare it with there."""
@@ -243,4 +245,4 @@ def _meetings(distinct: DataFrame, n_rows: int, reach: float, cell_rows: int) ->
             for start in range(0, batch.num_rows, rows_at_once):
                 yield sent(batch.slice(start, rows_at_once))
 
-    return placed.mapInArrow(send, f"node long, copies long, unit {VECTOR}, low int, high int, own int, parts array<int>")
+    return placed.mapInArrow(send, f"node long, copies long, vector {kind}, low int, high int, own int, parts array<int>")

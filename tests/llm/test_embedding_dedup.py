@@ -68,7 +68,7 @@ def test_vectors_go_once_to_a_pair_of_groups(spark):
 
 def test_full_cells_are_compared_in_little_memory():
     units = np.tile([1.0, 0.0], (4096, 1))
-    cell = pd.DataFrame({"node": range(4096), "copies": 1, "unit": list(units)})
+    cell = pd.DataFrame({"node": range(4096), "copies": 1, "vector": list(units)})
     tracemalloc.start()
     found = linked_in_cell(cell, None, 0.9)
     peak = tracemalloc.get_traced_memory()[1]
@@ -91,8 +91,18 @@ def test_single_precision_misses_no_link():
     for found in may_link(a, b, 0.9):
         assert (found == (np.arange(700) % 2 == 1)).all()
     assert not any(found.any() for found in may_link(a, a, 0.9))
-    frames = [pd.DataFrame({"node": np.arange(700) + start, "copies": 1, "unit": list(x)}) for start, x in ((0, a), (1000, b))]
+    frames = [pd.DataFrame({"node": np.arange(700) + start, "copies": 1, "vector": list(x)}) for start, x in ((0, a), (1000, b))]
     both = pd.concat(frames)
     for found in (linked_in_cell(*frames, 0.9), linked_in_cell(both, None, 0.9)):
         assert sorted(found["node"]) == [*range(1, 700, 2), *range(1001, 1700, 2)]
         assert (found["peer"] == found["node"] % 1000).all() and (found["degree"] == 1).all()
+
+
+def test_single_precision_is_kept_while_vectors_are_moved(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, (np.eye(8)[i % 8] + rng.normal(scale=0.2, size=8)).astype(np.float32).tolist(), 1) for i in range(200)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, copies long")
+    sent = _meetings(table.withColumnsRenamed({"vec_id": "node", "embedding": "vector"}), 200, math.acos(0.9), 50)
+    assert dict(sent.dtypes)["vector"] == "array<float>"
+    found = near_vectors(table, cell_rows=50).collect()
+    assert sorted(str(tuple(r)[:3]) for r in found) == sorted(map(str, brute_force([r[:2] for r in rows])))
